@@ -23,7 +23,7 @@ PAYABLE = "liability_payable"
 COMPANY_CURRENCIES = {1: 1, 2: 2, 3: 1}
 
 
-def _not_section() -> Column:
+def not_section() -> Column:
     return F.col("display_type").isNull() | (F.col("display_type") != "line_section")
 
 
@@ -43,7 +43,7 @@ def ledger_lines(
     ``where``, projects ``cols`` (plus ``id``) and removes repeated ids. Adds
     ``balance = debit - credit`` when debit and credit are projected.
     """
-    cond = _not_section()
+    cond = not_section()
     if states is not None:
         cond = cond & F.col("state").isin(list(states))
     if exclude_states:
@@ -83,7 +83,7 @@ def open_receivables(move_lines: DataFrame, accounts: DataFrame, cols: Sequence[
     receivable = accounts_of_types(accounts, [RECEIVABLE])
     need = list(dict.fromkeys([*cols, "account_id", "debit", "credit", "date", "date_maturity"]))
     lines = move_lines.filter(
-        _not_section() & (F.col("state") != "cancel") & F.col("full_reconcile_id").isNull()
+        not_section() & (F.col("state") != "cancel") & F.col("full_reconcile_id").isNull()
     ).select("id", *need)
     lines = on_accounts(lines, receivable).dropDuplicates(["id"])
     return lines.withColumn("balance", signed_balance()).withColumn(
