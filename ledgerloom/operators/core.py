@@ -113,3 +113,34 @@ def dunning_levels(spark: SparkSession, companies: Iterable[int] = (1, 2, 3), de
             nxt = 10 * c + rank + 1 if rank < len(delays) else None
             rows.append((10 * c + rank, c, rank, int(delay), nxt))
     return spark.createDataFrame(rows, "level_id bigint, company_id bigint, level_rank int, delay int, next_level_id bigint")
+
+
+def sequence_numbers(rows: DataFrame, order: Sequence[str], out: str = "seq") -> DataFrame:
+    """Numbers rows 1..n in ``order`` (which must be a total order) without one global task.
+
+    The rows are range-sorted, each partition counts its rows, the small table of
+    per-partition counts gives each partition its offset, and every row adds its
+    position inside its partition. The sorted rows are checkpointed to the shared
+    checkpoint folder first, so counts and rows come from the same materialisation.
+    """
+    from pyspark.sql import Window
+
+    from ..session import checkpoint_root
+
+    checkpoint_root(rows.sparkSession)
+    tagged = (
+        rows.orderBy(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+        .checkpoint()
+    )
+    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return tagged.join(F.broadcast(offsets), "_pid").withColumn(out, F.col("_off") + F.col("_pos") + 1).drop("_pid", "_pos", "_off")
+
+
+def format_number(prefix: str, n: Column, padding: int) -> Column:
+    """``prefix`` followed by ``n`` left-padded with zeros to at least ``padding`` digits."""
+    digits = n.cast("string")
+    return F.concat(F.lit(prefix), F.when(F.length(digits) >= padding, digits).otherwise(F.lpad(digits, padding, "0")))
