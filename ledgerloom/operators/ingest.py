@@ -42,13 +42,16 @@ def line_problem(account_company: F.Column) -> F.Column:
     )
 
 
-def validate_ledger(move_lines: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean lines, quarantined lines with ``reason``) from raw ledger lines."""
+def judge_ledger(move_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Distinct raw ledger lines with ``reason`` (NULL for lines that pass)."""
     acc = accounts.select(F.col("id").alias("account_id"), F.col("company_id").alias("_acc_company"))
+    # Repeated rows are exact copies, so a whole-row distinct removes them; it runs as a
+    # hash aggregate inside the partitioning by entry, which the totals and the verdict
+    # join below reuse.
     lines = (
         move_lines.select(*LEDGER_COLUMNS)
         .repartition("move_id")
-        .dropDuplicates(["move_id", "id"])
+        .distinct()
         .join(acc, "account_id", "left")
         .withColumn("_problem", line_problem(F.col("_acc_company")))
     )
@@ -65,9 +68,17 @@ def validate_ledger(move_lines: DataFrame, accounts: DataFrame) -> tuple[DataFra
             F.when(~F.coalesce(F.col("_d") == F.col("_c"), F.lit(False)), F.lit("entry_unbalanced")),
         ),
     )
-    clean = judged.filter(F.col("reason").isNull()).select(*LEDGER_COLUMNS)
-    quarantine = judged.filter(F.col("reason").isNotNull()).select(*LEDGER_COLUMNS, "reason")
-    return clean, quarantine
+    return judged.select(*LEDGER_COLUMNS, "reason")
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean lines, quarantined lines with ``reason``)."""
+    return judged.filter(F.col("reason").isNull()).select(*LEDGER_COLUMNS), judged.filter(F.col("reason").isNotNull())
+
+
+def validate_ledger(move_lines: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean lines, quarantined lines with ``reason``) from raw ledger lines."""
+    return split_judged(judge_ledger(move_lines, accounts))
 
 
 def clean_settlements(partial_reconciles: DataFrame, clean_lines: DataFrame) -> DataFrame:

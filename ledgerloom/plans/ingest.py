@@ -27,34 +27,37 @@ def typed(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def ingest_ledger(spark: SparkSession, move_lines: DataFrame, accounts: DataFrame, partial_reconciles: DataFrame | None = None) -> DataFrame:
-    clean, quarantine = ops.validate_ledger(move_lines, accounts)
-    clean = clean.withColumn("month", month_column("date")).persist(StorageLevel.MEMORY_AND_DISK)
+def ingest_ledger(
+    spark: SparkSession, move_lines: DataFrame, accounts: DataFrame, partial_reconciles: DataFrame | None, base_dir: str
+) -> DataFrame:
+    """Validate, quarantine and upsert; outputs are kept apart per source folder ``base_dir``."""
+    judged = ops.judge_ledger(move_lines, accounts).withColumn("month", month_column("date")).persist(StorageLevel.MEMORY_AND_DISK)
+    clean, quarantine = ops.split_judged(judged)
     try:
-        upsert(clean, table_dir(spark, "ledger"), ["id"], ["company_id", "month"])
-        upsert(quarantine.withColumn("month", month_column("date")), table_dir(spark, "ledger_quarantine"), ["id"], ["company_id", "month"])
+        upsert(clean.withColumn("month", month_column("date")), table_dir(spark, "ledger", base_dir), ["id"], ["company_id", "month"])
+        upsert(quarantine, table_dir(spark, "ledger_quarantine", base_dir), ["id"], ["company_id", "month"])
         if partial_reconciles is not None:
-            stored = spark.read.parquet(table_dir(spark, "ledger"))
-            upsert(ops.clean_settlements(partial_reconciles, stored), table_dir(spark, "settlements"), ["id"], ["company_id"])
+            stored = spark.read.parquet(table_dir(spark, "ledger", base_dir))
+            upsert(ops.clean_settlements(partial_reconciles, stored), table_dir(spark, "settlements", base_dir), ["id"], ["company_id"])
     finally:
-        clean.unpersist()
-    return typed(spark.read.parquet(table_dir(spark, "ledger")), "move_lines")
+        judged.unpersist()
+    return typed(spark.read.parquet(table_dir(spark, "ledger", base_dir)), "move_lines")
 
 
 def ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate raw ledger lines and settlements, quarantine bad entries, upsert the clean
     ledger by line id into company/month partitions."""
     t = Tables(spark, base_dir)
-    return ingest_ledger(spark, t.move_lines, t.accounts, t.partial_reconciles)
+    return ingest_ledger(spark, t.move_lines, t.accounts, t.partial_reconciles, base_dir)
 
 
 def leave_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate raw leave requests, quarantine bad ones, upsert the rest by id into request-month partitions."""
     t = Tables(spark, base_dir)
     valid, bad = ops.validate_leaves(t.leaves, t.employees)
-    upsert(valid.withColumn("month", month_column("request_date_from")), table_dir(spark, "leaves"), ["id"], ["month"])
-    upsert(bad.withColumn("month", month_column("request_date_from")), table_dir(spark, "leave_quarantine"), ["id"], ["month"])
-    return typed(spark.read.parquet(table_dir(spark, "leaves")), "leaves")
+    upsert(valid.withColumn("month", month_column("request_date_from")), table_dir(spark, "leaves", base_dir), ["id"], ["month"])
+    upsert(bad.withColumn("month", month_column("request_date_from")), table_dir(spark, "leave_quarantine", base_dir), ["id"], ["month"])
+    return typed(spark.read.parquet(table_dir(spark, "leaves", base_dir)), "leaves")
 
 
 REQUEST_COLUMNS = ["message_id", "employee_id", "date_from", "date_to", "days", "name", "type_code"]
@@ -64,9 +67,9 @@ def leave_requests_from_mail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Turn inbound leave mail into leave requests keyed by message id; rejects are kept with a reason."""
     t = Tables(spark, base_dir)
     accepted, rejected = mail.leave_requests_from_mail(t.leave_mail, t.employees, mail.no_allocation_type(t.leaves))
-    upsert(accepted.withColumn("month", month_column("date_from")), table_dir(spark, "leave_requests"), ["message_id"], ["month"])
-    upsert(rejected.withColumn("bucket", F.lit("rejected")), table_dir(spark, "leave_mail_rejects"), ["message_id"], ["bucket"])
-    return spark.read.parquet(table_dir(spark, "leave_requests")).select(*REQUEST_COLUMNS)
+    upsert(accepted.withColumn("month", month_column("date_from")), table_dir(spark, "leave_requests", base_dir), ["message_id"], ["month"])
+    upsert(rejected.withColumn("bucket", F.lit("rejected")), table_dir(spark, "leave_mail_rejects", base_dir), ["message_id"], ["bucket"])
+    return spark.read.parquet(table_dir(spark, "leave_requests", base_dir)).select(*REQUEST_COLUMNS)
 
 
 LEDGER_INGEST_SQL = """

@@ -38,22 +38,21 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext).
 
     On a cluster the setting must name storage every executor can reach. Only a
-    local session without the setting gets a fresh folder of its own.
+    local session without it gets a fresh folder of its own.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = sc.getCheckpointDir()
-        if configured and "/" in configured:
-            configured = configured.rsplit("/", 1)[0]
+        current = sc.getCheckpointDir()
+        if current:
+            configured = current.rsplit("/", 1)[0]
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ledgerloom jobs")
         configured = tempfile.mkdtemp(prefix="ledgerloom-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured

@@ -8,6 +8,7 @@ one commit.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 
@@ -19,11 +20,13 @@ from ..session import checkpoint_root, work_dir
 TABLES_CONF = "spark.ledgerloom.tables.dir"
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """Where a job's output table lives: under ``spark.ledgerloom.tables.dir`` when set, else
-    under the shared checkpoint folder."""
+def table_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Where a job's output table built from the tables in ``source`` lives: under
+    ``spark.ledgerloom.tables.dir`` when set, else under the shared checkpoint folder, in a
+    folder named after the source so outputs of different inputs never mix."""
+    tag = "src-" + hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     root = spark.conf.get(TABLES_CONF, None)
-    return os.path.join(root, name) if root else work_dir(spark, "tables", name)
+    return os.path.join(root, tag, name) if root else work_dir(spark, "tables", tag, name)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -36,21 +39,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str]) -> None:
-    """Merge ``df`` into the table at ``path``: incoming rows replace stored rows with the same
-    key; untouched partitions are left as they are."""
+    """Merge ``df`` (unique by ``keys``) into the table at ``path``: incoming rows replace
+    stored rows with the same key; untouched partitions are left as they are."""
     spark = df.sparkSession
-    incoming = df.dropDuplicates(list(keys))
+    incoming = df
     if incoming.isEmpty():
         return
     if not _exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        _rebalanced(incoming, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
     checkpoint_root(spark)
     stored = spark.read.parquet(path)
     touched = incoming.select(*partition_by).distinct()
     kept = stored.join(touched, list(partition_by), "left_semi").join(incoming.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(incoming.select(*stored.columns)).checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    _rebalanced(merged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *partition_by
+    ).parquet(path)
+
+
+def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Groups rows by output partition before writing so each task writes few folders;
+    adaptive execution splits a partition holding a large share of the rows into several
+    tasks and merges small ones (the REBALANCE hint)."""
+    return df.hint("rebalance", *partition_by)
 
 
 def read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:

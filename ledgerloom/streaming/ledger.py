@@ -57,12 +57,12 @@ def ledger_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest ledger lines as they arrive into the clean ledger; runs until the available
     input is drained and returns the clean table."""
     accounts = read_table(spark, base_dir, "accounts")
-    clean_path = table_dir(spark, "ledger_stream")
-    quarantine_path = table_dir(spark, "ledger_stream_quarantine")
+    clean_path = table_dir(spark, "ledger_stream", base_dir)
+    quarantine_path = table_dir(spark, "ledger_stream_quarantine", base_dir)
     query = (
         table_stream(spark, base_dir, "move_lines")
         .writeStream.foreachBatch(lambda df, _epoch: ingest_ledger_batch(df, accounts, clean_path, quarantine_path))
-        .option("checkpointLocation", table_dir(spark, "_checkpoints/ledger_stream_ingest"))
+        .option("checkpointLocation", table_dir(spark, "_checkpoints/ledger_stream_ingest", base_dir))
         .trigger(availableNow=True)
         .start()
     )
@@ -85,7 +85,7 @@ def account_balance_updates(lines: DataFrame) -> DataFrame:
 def stream_account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running debit and credit per account and month, upserted by (account, month) as lines
     arrive; drains the available input and returns the table."""
-    path = table_dir(spark, "account_balances")
+    path = table_dir(spark, "account_balances", base_dir)
 
     def write(df: DataFrame, _epoch: int) -> None:
         upsert(df.withColumn("part", month_column("month")), path, ["account_id", "month"], ["part"])
@@ -94,7 +94,7 @@ def stream_account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
         account_balance_updates(table_stream(spark, base_dir, "move_lines"))
         .writeStream.outputMode("update")
         .foreachBatch(write)
-        .option("checkpointLocation", table_dir(spark, "_checkpoints/stream_account_balances"))
+        .option("checkpointLocation", table_dir(spark, "_checkpoints/stream_account_balances", base_dir))
         .trigger(availableNow=True)
         .start()
     )

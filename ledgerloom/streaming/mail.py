@@ -20,8 +20,8 @@ from .ledger import table_stream
 def stream_leave_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     employees = read_table(spark, base_dir, "employees")
     type_code = mail.no_allocation_type(read_table(spark, base_dir, "leaves"))
-    accepted_path = table_dir(spark, "leave_requests_stream")
-    rejects_path = table_dir(spark, "leave_mail_stream_rejects")
+    accepted_path = table_dir(spark, "leave_requests_stream", base_dir)
+    rejects_path = table_dir(spark, "leave_mail_stream_rejects", base_dir)
     messages = table_stream(spark, base_dir, "leave_mail").dropDuplicates(["message_id"])
     parsed = mail.parse_requests(messages, employees)
 
@@ -32,7 +32,7 @@ def stream_leave_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
     query = (
         parsed.writeStream.foreachBatch(write)
-        .option("checkpointLocation", table_dir(spark, "_checkpoints/stream_leave_requests"))
+        .option("checkpointLocation", table_dir(spark, "_checkpoints/stream_leave_requests", base_dir))
         .trigger(availableNow=True)
         .start()
     )
