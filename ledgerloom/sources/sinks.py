@@ -29,7 +29,7 @@ def table_dir(spark: SparkSession, name: str, source: str) -> str:
     return os.path.join(root, tag, name) if root else work_dir(spark, "tables", tag, name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,7 +45,7 @@ def upsert(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence
     incoming = df
     if incoming.isEmpty():
         return
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         _rebalanced(incoming, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
     checkpoint_root(spark)
@@ -67,7 +67,7 @@ def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The table at ``path``, or an empty one of schema ``ddl`` when nothing was written yet."""
-    if _exists(spark, path):
+    if table_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], ddl)
 
