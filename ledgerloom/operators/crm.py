@@ -63,9 +63,12 @@ def opportunity_revenue_pivot(revenue: DataFrame) -> DataFrame:
 
 def stage_activities(changes: DataFrame, triggers: DataFrame, members: DataFrame) -> DataFrame:
     """A task per (stage change, mapped activity, active group member), due on the change day.
-    ``triggers`` (entity, stage, summary, group_id) is configuration and broadcast."""
+    ``triggers`` (entity, stage, summary[, group_id]) is configuration and broadcast; the group
+    comes from the trigger when it names one, else from the change (the record's team)."""
     t = F.broadcast(triggers)
     m = members.filter(F.col("active")).select("group_id", "user_id")
+    if "group_id" in triggers.columns and "group_id" in changes.columns:
+        changes = changes.drop("group_id")
     return (
         changes.join(t, ["entity", "stage"])
         .join(m, "group_id")

@@ -65,6 +65,15 @@ def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
+def append_new(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Append rows the caller has already checked are not stored (an anti join on the key);
+    a replayed batch then finds its rows stored and appends nothing. Each append is one
+    job commit, so a failed attempt leaves no partial files behind."""
+    if df.isEmpty():
+        return
+    _rebalanced(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The table at ``path``, or an empty one of schema ``ddl`` when nothing was written yet."""
     if table_exists(spark, path):

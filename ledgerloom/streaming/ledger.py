@@ -1,7 +1,8 @@
 """Structured Streaming forms of ledger ingestion and per-account monthly balances.
 
 Sources are file streams with the declared schema; progress lives in a checkpoint
-folder under the shared checkpoint root, and every sink write is an upsert by key, so
+folder under the shared checkpoint root, and every sink write is an upsert by key or an
+append of rows first checked against the stored keys, so
 a batch replayed after a failure, or a restart from the checkpoint, adds nothing.
 """
 
@@ -14,7 +15,7 @@ from ..operators import ingest as ops
 from ..operators.core import not_section
 from ..plans.ingest import typed
 from ..sources.schemas import SCHEMAS
-from ..sources.sinks import month_column, table_dir, upsert
+from ..sources.sinks import append_new, month_column, table_dir, upsert
 from ..sources.tables import read_table
 
 
@@ -39,7 +40,8 @@ def _stored_ids(spark: SparkSession, path: str, touched: DataFrame) -> DataFrame
 
 def ingest_ledger_batch(batch: DataFrame, accounts: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """One micro-batch: drop lines already stored (clean or quarantined), validate whole
-    entries, upsert both outputs by line id."""
+    entries, append both outputs. Since stored ids are removed first, a replayed batch
+    appends nothing."""
     spark = batch.sparkSession
     rows = batch.withColumn("month", month_column("date"))
     touched = rows.select("company_id", "month").distinct()
@@ -48,9 +50,11 @@ def ingest_ledger_batch(batch: DataFrame, accounts: DataFrame, clean_path: str,
         seen = _stored_ids(spark, path, touched)
         if seen is not None:
             fresh = fresh.join(seen, "id", "left_anti")
-    clean, quarantine = ops.validate_ledger(fresh.drop("month"), accounts)
-    upsert(clean.withColumn("month", month_column("date")), clean_path, ["id"], ["company_id", "month"])
-    upsert(quarantine.withColumn("month", month_column("date")), quarantine_path, ["id"], ["company_id", "month"])
+    judged = ops.judge_ledger(fresh.drop("month"), accounts).withColumn("month", month_column("date")).persist()
+    clean, quarantine = ops.split_judged(judged)
+    append_new(clean.withColumn("month", month_column("date")), clean_path, ["company_id", "month"])
+    append_new(quarantine, quarantine_path, ["company_id", "month"])
+    judged.unpersist()
 
 
 def ledger_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

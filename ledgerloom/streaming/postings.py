@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import assets as asset_ops
-from ..sources.sinks import month_column, table_exists, upsert
+from ..sources.sinks import append_new, month_column, table_exists
 
 
 def post_due_rows(board: DataFrame, run_date, posted_path: str) -> None:
@@ -22,7 +22,7 @@ def post_due_rows(board: DataFrame, run_date, posted_path: str) -> None:
         done = spark.read.parquet(posted_path).select("asset_id", "sequence").distinct()
         due = due.join(done, ["asset_id", "sequence"], "left_anti")
     legs = asset_ops.depreciation_entries(due, run_date).withColumn("month", month_column("date"))
-    upsert(legs, posted_path, ["asset_id", "sequence", "account_id"], ["month"])
+    append_new(legs, posted_path, ["month"])
 
 
 def stream_due_postings(spark: SparkSession, run_dates: DataFrame, board: DataFrame, posted_path: str, checkpoint: str) -> DataFrame:
