@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,3 +145,77 @@ def format_number(prefix: str, n: Column, padding: int) -> Column:
     """``prefix`` followed by ``n`` left-padded with zeros to at least ``padding`` digits."""
     digits = n.cast("string")
     return F.concat(F.lit(prefix), F.when(F.length(digits) >= padding, digits).otherwise(F.lpad(digits, padding, "0")))
+
+
+@dataclass(frozen=True)
+class Scope:
+    """Which ledger lines a report covers. ``date_mode``: ``strict`` keeps the range;
+    ``opening`` keeps lines before ``date_from``; ``carry_forward`` keeps lines from
+    ``date_from`` on, plus earlier lines of accounts that carry their balance forward."""
+
+    date_from: dt.date | None = None
+    date_to: dt.date | None = None
+    date_mode: str = "strict"
+    states: tuple[str, ...] | None = ("posted",)
+    company_ids: tuple[int, ...] | None = None
+    journal_ids: tuple[int, ...] | None = None
+    account_ids: tuple[int, ...] | None = None
+    account_tag_ids: tuple[int, ...] | None = None
+    analytic_account_ids: tuple[int, ...] | None = None
+    partner_ids: tuple[int, ...] | None = None
+    partner_category_ids: tuple[int, ...] | None = None
+
+
+def ledger_scope(move_lines: DataFrame, scope: Scope, accounts: DataFrame | None = None, partners: DataFrame | None = None) -> DataFrame:
+    """Ledger lines in ``scope``; cancelled entries and section lines always drop. Tag and
+    category filters go through the (small) accounts and partners tables as semi joins."""
+    cond = not_section() & (F.col("state") != "cancel")
+    if scope.states is not None:
+        cond = cond & F.col("state").isin(list(scope.states))
+    d = F.col("date")
+    if scope.date_mode == "opening" and scope.date_from is not None:
+        cond = cond & (d < F.lit(scope.date_from))
+    elif scope.date_mode == "strict":
+        if scope.date_from is not None:
+            cond = cond & (d >= F.lit(scope.date_from))
+        if scope.date_to is not None:
+            cond = cond & (d <= F.lit(scope.date_to))
+    elif scope.date_to is not None:
+        cond = cond & (d <= F.lit(scope.date_to))
+    for col, values in (
+        ("company_id", scope.company_ids),
+        ("journal_id", scope.journal_ids),
+        ("account_id", scope.account_ids),
+        ("partner_id", scope.partner_ids),
+    ):
+        if values is not None:
+            cond = cond & F.col(col).isin(list(values))
+    if scope.analytic_account_ids is not None:
+        keys = F.map_keys(F.from_json(F.col("analytic_distribution"), "map<string,string>"))
+        wanted = F.array(*[F.lit(str(a)) for a in scope.analytic_account_ids])
+        cond = cond & F.coalesce(F.arrays_overlap(keys, wanted), F.lit(False))
+    lines = move_lines.filter(cond)
+    if scope.date_mode == "carry_forward" and scope.date_from is not None:
+        if accounts is None:
+            raise ValueError("carry_forward needs the accounts table")
+        carried = accounts.filter(F.col("include_initial_balance")).select(F.col("id").alias("account_id"), F.lit(True).alias("_carry"))
+        lines = lines.join(carried, "account_id", "left").filter((d >= F.lit(scope.date_from)) | F.coalesce("_carry", F.lit(False))).drop("_carry")
+    if scope.account_tag_ids is not None:
+        if accounts is None:
+            raise ValueError("account tags need the accounts table")
+        tagged = accounts.filter(F.arrays_overlap("tag_ids", F.array(*[F.lit(t) for t in scope.account_tag_ids]))).select(F.col("id").alias("account_id"))
+        lines = lines.join(tagged, "account_id", "left_semi")
+    if scope.partner_category_ids is not None:
+        if partners is None:
+            raise ValueError("partner categories need the partners table")
+        cats = partners.filter(F.arrays_overlap("category_ids", F.array(*[F.lit(c) for c in scope.partner_category_ids]))).select(F.col("id").alias("partner_id"))
+        lines = lines.join(cats, "partner_id", "left_semi")
+    return lines.dropDuplicates(["id"])
+
+
+def open_items(lines: DataFrame, partial_reconciles: DataFrame, as_of: dt.date) -> DataFrame:
+    """Lines open at ``as_of``: without full reconciliation, or touched by a settlement dated
+    after ``as_of``."""
+    s = distinct_settlements(partial_reconciles, ["debit_move_id", "credit_move_id", "max_date"]).filter(F.col("max_date") > F.lit(as_of))
+    later = s.select(F.explode(F.array("debit_move_id", "credit_move_id")).alias("id")).distinct().withColumn("_later", F.lit(True))
+    return lines.join(later, "id", "left").filter(F.col("full_reconcile_id").isNull() | F.coalesce("_later", F.lit(False))).drop("_later")

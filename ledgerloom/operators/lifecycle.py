@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .core import sequence_numbers
+
 FAR_FUTURE = dt.date(9999, 12, 31)
 
 
@@ -102,10 +104,44 @@ def provision_employees(users: DataFrame, employees: DataFrame, first_id: int) -
     """An employee row for every user without one; new ids follow ``first_id``."""
     have = employees.filter(F.col("user_id").isNotNull()).select(F.col("user_id"))
     new = users.join(have, "user_id", "left_anti")
-    from .core import sequence_numbers
-
     numbered = sequence_numbers(new, ["user_id"])
     return numbered.select(
         (F.col("seq") + F.lit(first_id)).cast("bigint").alias("id"), "user_id", "name", F.col("login").alias("work_email"),
         "company_id", F.lit(True).alias("active"),
     )
+
+
+def active_reminders(reminders: DataFrame, as_of: dt.date) -> DataFrame:
+    """Reminders showing at ``as_of``: ``today`` always; ``set_period`` inside its dates;
+    ``set_date`` from ``days_before`` days before its date. The last two stop after their
+    expiry date."""
+    d = F.lit(as_of)
+    unexpired = F.col("expiry_date").isNull() | (d <= F.col("expiry_date"))
+    show = (
+        F.when(F.col("search_by") == "today", F.lit(True))
+        .when(F.col("search_by") == "set_period", (d >= F.col("date_from")) & (d <= F.col("date_to")) & unexpired)
+        .when(F.col("search_by") == "set_date", (d >= F.date_sub("date_set", F.coalesce("days_before", F.lit(0)))) & unexpired)
+        .otherwise(F.lit(False))
+    )
+    return reminders.filter(F.coalesce(show, F.lit(False)))
+
+
+def reminder_matches(rows: DataFrame, reminders: DataFrame, date_col: str, as_of: dt.date) -> DataFrame:
+    """Rows whose ``date_col`` matches a reminder: today's date, inside the reminder period,
+    or within ``days_before`` days up to the reminder date. Each active reminder is expanded
+    into the days it matches, so rows meet reminders in an equality join on the date."""
+    d = F.lit(as_of)
+    active = active_reminders(reminders, as_of)
+    days = (
+        F.when(F.col("search_by") == "today", F.array(d))
+        .when(F.col("search_by") == "set_period", F.sequence("date_from", "date_to"))
+        .when(F.col("search_by") == "set_date", F.sequence(F.date_sub("date_set", F.coalesce("days_before", F.lit(0))), F.col("date_set")))
+    )
+    matching = active.filter(days.isNotNull()).select(F.col("id").alias("reminder_id"), F.explode(days).alias(date_col))
+    return rows.join(matching, date_col)
+
+
+def expire_announcements(announcements: DataFrame, as_of: dt.date) -> DataFrame:
+    """Announcements whose end date has passed become expired unless rejected."""
+    passed = F.col("date_end").isNotNull() & (F.col("date_end") < F.lit(as_of)) & (F.col("state") != "rejected")
+    return announcements.withColumn("state", F.when(passed, F.lit("expired")).otherwise(F.col("state")))

@@ -355,6 +355,61 @@ def contract_advantages(contracts: DataFrame, templates: DataFrame) -> DataFrame
     return out.select(F.col("id").alias("contract_id"), "employee_id", "struct_code", *cols)
 
 
+def batch_slips(employees: DataFrame, contracts: DataFrame, date_from: dt.date, date_to: dt.date, run_id: int) -> DataFrame:
+    """A draft slip for every active employee with a contract running in the batch period,
+    named after the employee and the month; ids are derived from employee and run."""
+    running = contracts.filter(
+        (F.col("state") != "cancel") & (F.col("date_start") <= F.lit(date_to)) & (F.coalesce("date_end", F.lit(FAR_FUTURE)) >= F.lit(date_from))
+    ).select(F.col("employee_id").alias("id")).distinct()
+    e = employees.filter(F.col("active")).join(running, "id", "left_semi")
+    month = date_from.strftime("%B-%Y")
+    return e.select(
+        F.xxhash64(F.col("id"), F.lit(run_id)).alias("id"),
+        F.lit(None).cast("string").alias("number"),
+        F.concat(F.lit("Salary Slip of "), F.trim("name"), F.lit(f" for {month}")).alias("name"),
+        F.col("id").alias("employee_id"),
+        F.lit(None).cast("bigint").alias("contract_id"),
+        F.lit(date_from).alias("date_from"),
+        F.lit(date_to).alias("date_to"),
+        F.lit("draft").alias("state"),
+        F.lit(False).alias("credit_note"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.array().cast("array<struct<code:string,amount:decimal(18,2)>>").alias("inputs"),
+    )
+
+
+def payslip_refunds(slips: DataFrame, slip_ids: DataFrame) -> DataFrame:
+    """Done credit notes copying the given slips (same period, contract and inputs); their
+    lines are computed like any slip and keep their signs."""
+    chosen = slips.join(slip_ids.select(F.col("slip_id").alias("id")), "id", "left_semi")
+    return chosen.select(
+        F.xxhash64(F.col("id"), F.lit("refund")).alias("id"), F.lit(None).cast("string").alias("number"),
+        F.concat(F.lit("Refund: "), F.col("name")).alias("name"), "employee_id", "contract_id", "date_from", "date_to",
+        F.lit("done").alias("state"), F.lit(True).alias("credit_note"), "run_id", "inputs",
+    )
+
+
+def advance_deductions(slips: DataFrame, advances: DataFrame) -> DataFrame:
+    """Approved non-zero salary advances of the slip's start year-month, summed per slip as
+    input ``SAR``."""
+    s = slips.select(F.col("id").alias("slip_id"), "employee_id", F.date_format("date_from", "yyyy-MM").alias("_m"))
+    a = advances.filter((F.col("state") == "approve") & (F.col("advance") != 0)).select(
+        F.col("employee_id"), F.date_format("date", "yyyy-MM").alias("_m"), "advance"
+    )
+    return s.join(a, ["employee_id", "_m"]).groupBy("slip_id").agg(money_sum("advance").alias("amount")).withColumn("code", F.lit("SAR"))
+
+
+def with_inputs(slips: DataFrame, extra: DataFrame) -> DataFrame:
+    """Slips with computed inputs (slip_id, code, amount) added to their own, e.g. loan
+    instalments and advances to deduct."""
+    per_slip = extra.groupBy("slip_id").agg(F.collect_list(F.struct("code", F.col("amount").cast(MONEY).alias("amount"))).alias("_extra"))
+    return (
+        slips.join(per_slip, slips["id"] == per_slip["slip_id"], "left")
+        .withColumn("inputs", F.concat("inputs", F.coalesce("_extra", F.array().cast("array<struct<code:string,amount:decimal(18,2)>>"))))
+        .drop("slip_id", "_extra")
+    )
+
+
 __all__ = [
     "SalaryRule",
     "DEFAULT_RULES",
@@ -369,4 +424,8 @@ __all__ = [
     "contribution_register",
     "payroll_entries",
     "contract_advantages",
+    "batch_slips",
+    "payslip_refunds",
+    "advance_deductions",
+    "with_inputs",
 ]

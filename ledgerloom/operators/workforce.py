@@ -254,3 +254,30 @@ def family_members(employees: DataFrame) -> DataFrame:
         F.col("id").alias("employee_id"), F.col("spouse_complete_name").alias("member_name"), F.lit("Spouse").alias("relation"),
         F.col("spouse_birthdate").alias("birth_date"),
     )
+
+
+def attendance_lines(attendance: DataFrame) -> DataFrame:
+    """Completed attendances with their date, check-in and check-out times and the worked
+    time as HH:MM."""
+    done = attendance.filter(F.col("check_out").isNotNull() & (F.col("check_out") >= F.col("check_in")))
+    minutes = F.floor((F.unix_timestamp("check_out") - F.unix_timestamp("check_in")) / 60)
+    return done.select(
+        "employee_id", F.to_date("check_in").alias("date"), F.date_format("check_in", "HH:mm").alias("check_in"),
+        F.date_format("check_out", "HH:mm").alias("check_out"),
+        F.format_string("%02d:%02d", F.floor(minutes / 60).cast("int"), (minutes % 60).cast("int")).alias("duration"),
+    )
+
+
+def employee_skills(skills: DataFrame) -> DataFrame:
+    """``type-skill`` label and progress per employee skill."""
+    return skills.select("employee_id", F.concat_ws("-", "skill_type", "skill").alias("label"), "progress")
+
+
+def employee_tasks(tasks: DataFrame, employees: DataFrame) -> DataFrame:
+    """Active tasks per assignee by deadline, with default project and stage labels."""
+    t = tasks.filter(F.col("active")).select(
+        "id", F.explode("user_ids").alias("user_id"), "name", "date_deadline",
+        F.coalesce("project_name", F.lit("No project")).alias("project"), F.coalesce("stage_name", F.lit("New")).alias("stage"),
+    )
+    e = employees.filter(F.col("user_id").isNotNull()).select(F.col("id").alias("employee_id"), "user_id")
+    return t.join(e, "user_id").select("employee_id", F.col("id").alias("task_id"), "name", "project", "stage", "date_deadline")

@@ -83,3 +83,26 @@ def read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 def month_column(col: str) -> F.Column:
     return F.date_format(F.col(col), "yyyy-MM")
+
+
+def export_report(report: DataFrame, columns: Sequence[tuple[str, str]], order_by: Sequence[str], path: str, fmt: str = "csv") -> None:
+    """Write a labelled, ordered extract: ``columns`` are (label, column) pairs; missing text
+    is written as '' and missing amounts as 0. The sort is a distributed range sort, so part
+    files come out in order."""
+    from pyspark.sql.types import NumericType
+
+    types = dict((f.name, f.dataType) for f in report.schema.fields)
+    cols = []
+    for label, col in columns:
+        empty = F.lit(0) if isinstance(types[col], NumericType) else F.lit("")
+        cols.append(F.coalesce(F.col(col).cast(types[col]) if isinstance(types[col], NumericType) else F.col(col).cast("string"), empty).alias(label))
+    out = report.orderBy(*order_by).select(*cols)
+    writer = out.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", "true").csv(path)
+    elif fmt == "json":
+        writer.json(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
