@@ -287,7 +287,7 @@ def assets_from_invoices(invoice_lines: DataFrame, categories: DataFrame) -> Dat
     move_type, state, date, partner_id, company_id, account_id, subtotal."""
     kind = F.when(F.col("move_type").isin("in_invoice", "in_refund"), F.lit("purchase")).otherwise(F.lit("sale"))
     lines = invoice_lines.filter(F.col("state") == "posted").withColumn("asset_type", kind)
-    return lines.join(F.broadcast(categories), ["company_id", "account_id", "asset_type"]).select(
+    return lines.join(categories, ["company_id", "account_id", "asset_type"]).select(
         F.col("line_id").alias("source_line_id"),
         "asset_type",
         "category_id",

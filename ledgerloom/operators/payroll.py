@@ -43,9 +43,26 @@ class SalaryRule:
     appears_on_payslip: bool = True
 
 
-# Structures: BASE; ME extends BASE; MEGG extends ME.
-_ME = ("ME", "MEGG")
-_ALL = ("BASE", "ME", "MEGG")
+# Pay structures and their parents: ME extends BASE; MEGG extends ME.
+STRUCTURE_PARENTS = {"BASE": None, "ME": "BASE", "MEGG": "ME"}
+
+
+def structures_from(code: str, parents: dict[str, str | None] = STRUCTURE_PARENTS) -> tuple[str, ...]:
+    """A structure and every structure that extends it: a rule of ``code`` applies to all."""
+    out = []
+    for s in parents:
+        cur, seen = s, set()
+        while cur is not None and cur not in seen:
+            if cur == code:
+                out.append(s)
+                break
+            seen.add(cur)
+            cur = parents.get(cur)
+    return tuple(out)
+
+
+_ME = structures_from("ME")
+_ALL = structures_from("BASE")
 
 # The standard rule set (code, sequence, category, amount) of the three structures;
 # LO and SAR deduct loan instalments and salary advances given as slip inputs.
@@ -55,8 +72,8 @@ DEFAULT_RULES: tuple[SalaryRule, ...] = (
     SalaryRule("BASIC", 1, "BASIC", "wage", _ALL, name="Basic Salary", debit_account="604000"),
     SalaryRule("HRA", 5, "ALW", "wage * 0.40", _ME, name="House Rent Allowance", debit_account="604000"),
     SalaryRule("CA", 10, "ALW", "800", _ME, name="Conveyance Allowance", debit_account="604000"),
-    SalaryRule("CAGG", 15, "ALW", "600", ("MEGG",), name="Meal Voucher", debit_account="604000"),
-    SalaryRule("MA", 16, "ALW", "10", ("MEGG",), name="Medical Allowance", debit_account="604000"),
+    SalaryRule("CAGG", 15, "ALW", "600", structures_from("MEGG"), name="Meal Voucher", debit_account="604000"),
+    SalaryRule("MA", 16, "ALW", "10", structures_from("MEGG"), name="Medical Allowance", debit_account="604000"),
     SalaryRule("GROSS", 100, "GROSS", "cat_BASIC + cat_ALW", _ALL, name="Gross"),
     SalaryRule("PF", 120, "DED", "-(wage * 0.125)", _ME, name="Provident Fund", register="Provident Fund", debit_account="231000"),
     SalaryRule("PT", 150, "DED", "-200", _ME, name="Professional Tax", register="Professional Tax", debit_account="231000"),
@@ -331,7 +348,7 @@ def payroll_entries(
         (-F.col("s")).alias("signed"),
     )
     acc = accounts.select(F.col("id").alias("account_id"), F.col("code").alias("account_code"), "company_id")
-    both = legs.unionByName(adjust).join(F.broadcast(acc), ["account_code", "company_id"], "left")
+    both = legs.unionByName(adjust).join(acc, ["account_code", "company_id"], "left")
     zero = F.lit(0).cast(MONEY)
     return both.select(
         "slip_id", "company_id", "date", "code", "account_code", "account_id",

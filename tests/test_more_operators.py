@@ -225,3 +225,17 @@ def test_pipeline_counts_invoice_once_per_order(spark):
     assert sorted((r.tag_id, float(r.invoiced)) for r in rev) == [(10, 1000.0), (20, 1000.0)]
     pivot = {(r.dimension, r.value): float(r.invoiced) for r in crm.opportunity_revenue_pivot(crm.opportunity_revenue(leads, orders, links)).collect()}
     assert pivot[("stage", "Need to Invoice")] == 1000.0 and pivot[("tag_id", "10")] == 1000.0
+
+
+def test_optional_audit_rules(spark):
+    from ledgerloom.operators import audits
+    from ledgerloom.operators.core import dunning_levels
+
+    budget_lines = spark.createDataFrame([], SCHEMAS["budget_lines"])
+    assets = spark.createDataFrame([], SCHEMAS["assets"])
+    years = spark.createDataFrame([(1, 1, D(2025, 12, 31), D(2025, 1, 1))], "id bigint, company_id bigint, date_from date, date_to date")
+    plans = spark.createDataFrame([(1, Decimal("0.00")), (2, Decimal("5.00"))], "id bigint, amount decimal(18,2)")
+    levels = dunning_levels(spark, companies=(1,), delays=(15, 15, 40))
+    got = sorted((r.table, r.record_id, r.rule) for r in audits.audit_finance(budget_lines, assets, years, plans, levels).collect())
+    assert got == [("dunning_levels", 11, "delay_repeated"), ("dunning_levels", 12, "delay_repeated"),
+                   ("fiscal_years", 1, "dates_reversed"), ("recurring_plans", 1, "amount_not_positive")]
