@@ -36,12 +36,16 @@ def ledger_lines(
     states: Iterable[str] | None = ("posted",),
     exclude_states: Iterable[str] | None = None,
     where: Column | None = None,
+    cluster: Sequence[str] | None = None,
 ) -> DataFrame:
     """Distinct ledger lines in scope.
 
     Keeps entries in ``states`` (default posted; ``None`` keeps every state not in
     ``exclude_states``), drops section lines, applies the inclusive date range and
-    ``where``, projects ``cols`` (plus ``id``) and removes repeated ids. Adds
+    ``where``, projects ``cols`` (plus ``id``) and removes repeated rows. Repeated rows
+    are exact copies, so a distinct over the projected columns removes them as a hash
+    aggregate. With ``cluster`` the lines are hash-partitioned by those columns first,
+    and later grouping, windows and joins on them reuse that single shuffle. Adds
     ``balance = debit - credit`` when debit and credit are projected.
     """
     cond = not_section()
@@ -58,7 +62,9 @@ def ledger_lines(
     df = move_lines.filter(cond)
     if cols is not None:
         df = df.select(*dict.fromkeys(["id", *cols]))
-    df = df.dropDuplicates(["id"])
+    if cluster:
+        df = df.repartition(*cluster)
+    df = df.distinct()
     if "debit" in df.columns and "credit" in df.columns:
         df = df.withColumn("balance", signed_balance())
     return df
@@ -72,10 +78,21 @@ def accounts_of_types(accounts: DataFrame, types: Iterable[str], active_only: bo
     return accounts.filter(cond).select(F.col("id").alias("account_id"), "account_type", F.col("company_id").alias("account_company_id"))
 
 
+# Largest number of rows a size-checked side may have to be broadcast.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join with a side expected to be small: it is counted first and broadcast only when it
+    holds at most ``limit`` rows; beyond that the planner's shuffle join is used."""
+    small_rows = small.count()
+    return big.join(F.broadcast(small) if small_rows <= limit else small, on, how)
+
+
 def on_accounts(lines: DataFrame, account_ids: DataFrame) -> DataFrame:
-    """Lines whose account is in ``account_ids`` (a semi join; the chart of accounts is small,
-    so the planner broadcasts it once its measured size allows)."""
-    return lines.join(account_ids.select("account_id").distinct(), "account_id", "left_semi")
+    """Lines whose account is in ``account_ids``: a semi join with the (size-checked)
+    account ids, so the lines keep their partitioning."""
+    return join_small(lines, account_ids.select("account_id").distinct(), "account_id", "left_semi")
 
 
 def open_receivables(move_lines: DataFrame, accounts: DataFrame, cols: Sequence[str]) -> DataFrame:

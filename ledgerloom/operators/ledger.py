@@ -47,15 +47,18 @@ def trial_balance(move_lines: DataFrame, accounts: DataFrame, date_from: dt.date
     )
 
 
-def running_sum(lines: DataFrame, group: str, order: list[str], value: str = "balance", out: str = "cumulated") -> DataFrame:
+def running_sum(lines: DataFrame, group: str, order: list[str], value: str = "balance", out: str = "cumulated", daily: DataFrame | None = None) -> DataFrame:
     """Running sum of ``value`` per ``group`` in ``order`` (the first order column is the day).
 
     Two levels: a running sum of daily totals per group, plus a running sum within
     each (group, day). A group holding a third of all rows is thereby split into
-    one task per day instead of one task for the whole group.
+    one task per day instead of one task for the whole group. ``lines`` should be
+    clustered by (group, day) so that both levels reuse that partitioning; ``daily``
+    may give the daily totals (``_day_total``) when they cover more days than ``lines``.
     """
     day = order[0]
-    daily = lines.groupBy(group, day).agg(F.sum(value).alias("_day_total"))
+    if daily is None:
+        daily = lines.groupBy(group, day).agg(F.sum(value).alias("_day_total"))
     w_days = Window.partitionBy(group).orderBy(F.col(day).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     before = daily.select(group, day, F.coalesce(F.sum("_day_total").over(w_days), F.lit(0)).alias("_before"))
     w_in_day = (
@@ -79,20 +82,35 @@ def general_ledger(
     account_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Per account: an opening row (lines before ``date_from``), then every line of the range
-    with a running balance that starts from the opening."""
+    with a running balance that starts from the opening.
+
+    The lines up to ``date_to`` are shuffled once, by (account, day): repeated rows are
+    removed, daily totals formed and the within-day running sums taken inside that
+    partitioning. Daily totals over all history give both the opening rows and the
+    balance carried into each day of the range."""
     cols = ["account_id", "date", "move_id", "move_name", "partner_id", "debit", "credit"]
-    lines = ledger_lines(move_lines, cols, date_to=date_to)
+    lines = ledger_lines(move_lines, cols, date_to=date_to, cluster=["account_id", "date"])
     known = accounts.select(F.col("id").alias("account_id"))
     lines = on_accounts(lines, known if account_ids is None else account_ids)
+    daily = lines.groupBy("account_id", "date").agg(
+        F.sum("debit").alias("_d"), F.sum("credit").alias("_c"), F.sum("balance").alias("_day_total")
+    )
+    # Conditional sums (not a filter) keep the daily totals' plan identical to the one the
+    # running sum uses, so both read the same shuffle.
+    before_start = F.col("date") < F.lit(date_from)
     opening = (
-        lines.filter(F.col("date") < F.lit(date_from))
-        .groupBy("account_id")
-        .agg(money_sum("debit").alias("debit"), money_sum("credit").alias("credit"))
+        daily.groupBy("account_id")
+        .agg(
+            money_sum(F.when(before_start, F.col("_d"))).alias("debit"),
+            money_sum(F.when(before_start, F.col("_c"))).alias("credit"),
+            F.count_if(before_start).alias("_days"),
+        )
+        .filter(F.col("_days") > 0)
         .withColumn("balance", money(F.col("debit") - F.col("credit")))
+        .drop("_days")
     )
     period = lines.filter(F.col("date") >= F.lit(date_from))
-    opening_bal = opening.select("account_id", F.col("balance").alias("_opening"))
-    ran = running_sum(period, "account_id", ["date", "move_id", "id"], out="_run").join(opening_bal, "account_id", "left")
+    ran = running_sum(period, "account_id", ["date", "move_id", "id"], daily=daily)
     line_rows = ran.select(
         "account_id",
         F.lit("line").alias("row_type"),
@@ -103,7 +121,7 @@ def general_ledger(
         "debit",
         "credit",
         money("balance").alias("balance"),
-        money(F.coalesce("_opening", F.lit(0)) + F.col("_run")).alias("cumulated"),
+        "cumulated",
         F.col("move_id").alias("_move_id"),
     )
     opening_rows = opening.select(
@@ -155,7 +173,9 @@ def liquidity_book(move_lines: DataFrame, accounts: DataFrame, journal_type: str
     return general_ledger(move_lines, accounts, date_from, date_to, account_ids=book_accounts(move_lines, accounts, journal_type))
 
 
-def partner_lines(move_lines: DataFrame, accounts: DataFrame, date_from: dt.date, date_to: dt.date, cols: list[str]) -> DataFrame:
+def partner_lines(
+    move_lines: DataFrame, accounts: DataFrame, date_from: dt.date, date_to: dt.date, cols: list[str], cluster: list[str] | None = None
+) -> DataFrame:
     """Lines on active receivable or payable accounts, with a partner, not fully reconciled."""
     accts = accounts_of_types(accounts, [RECEIVABLE, PAYABLE], active_only=True)
     lines = ledger_lines(
@@ -164,13 +184,16 @@ def partner_lines(move_lines: DataFrame, accounts: DataFrame, date_from: dt.date
         date_from,
         date_to,
         where=F.col("partner_id").isNotNull() & F.col("full_reconcile_id").isNull(),
+        cluster=cluster,
     )
     return on_accounts(lines, accts)
 
 
 def partner_ledger(move_lines: DataFrame, accounts: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
     """Receivable and payable lines per partner with a running total, no opening row."""
-    lines = partner_lines(move_lines, accounts, date_from, date_to, ["date", "move_id", "move_name", "ref", "name", "journal_code"])
+    lines = partner_lines(
+        move_lines, accounts, date_from, date_to, ["date", "move_id", "move_name", "ref", "name", "journal_code"], cluster=["partner_id", "date"]
+    )
     ran = running_sum(lines, "partner_id", ["date", "move_id", "id"], out="progress")
     return ran.select(
         "partner_id",
