@@ -74,7 +74,8 @@ def audit_hr(
     the optional tables also a second live resignation of one employee, documents expired
     at ``as_of`` and approved loans without instalments."""
     closure = ancestor_closure(employees)
-    cycles = closure.filter("in_cycle").select(F.col("node_id").alias("id")).distinct()
+    own_manager = employees.filter(F.col("parent_id") == F.col("id")).select("id")
+    cycles = closure.filter("in_cycle").select(F.col("node_id").alias("id")).unionByName(own_manager).distinct()
     extra = []
     if resignations is not None:
         live = resignations.filter(F.col("state").isin("draft", "confirm", "approved"))

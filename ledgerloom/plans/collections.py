@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import dunning as ops
 from ..operators.core import company_currencies, dunning_levels
@@ -23,6 +24,19 @@ def dunning_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.dunning_run(t.move_lines, t.accounts, _levels(spark, t), AS_OF)
 
 
+def write_dunning_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the dunning escalation and write the new levels and reminder dates back to the
+    ledger lines table, keyed by line id (rerunning with the same date writes the same rows)."""
+    from ..sources.sinks import month_column, table_dir, upsert
+
+    t = Tables(spark, base_dir)
+    run = ops.dunning_run(t.move_lines, t.accounts, _levels(spark, t), AS_OF)
+    updated = ops.apply_dunning_run(t.move_lines.join(run.filter("moved").select(F.col("line_id").alias("id")), "id", "left_semi"), run)
+    path = table_dir(spark, "ledger_followup", base_dir)
+    upsert(updated.dropDuplicates(["id"]).withColumn("month", month_column("date")), path, ["id"], ["company_id", "month"])
+    return spark.read.parquet(path)
+
+
 # Level rows of the default plan: ids 10c+1..10c+3 with delays 15, 30, 40 for companies 1-3.
 _LEVELS_SQL = """
 SELECT 10 * c + r AS level_id, c AS company_id, r AS level_rank, d AS delay,

@@ -8,8 +8,10 @@ views named after the tables; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import ledger as ops
+from ..sources.sinks import export_report
 from ..sources.tables import Tables
 from .common import AGEING_PERIOD_DAYS, AS_OF, PERIOD_FROM, PERIOD_TO, POSTED_LINES_SQL
 
@@ -182,6 +184,28 @@ def aged_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.aged_balance(items, t.partners, AGEING_PERIOD_DAYS)
 
 
+AGED_BALANCE_LABELS = [
+    ("Company", "company_id"),
+    ("Row", "row_type"),
+    ("Partner id", "partner_id"),
+    ("Partner", "partner_name"),
+    ("Not due", "not_due"),
+    ("1-30", "b1_30"),
+    ("31-60", "b31_60"),
+    ("61-90", "b61_90"),
+    ("91-120", "b91_120"),
+    ("Older", "older"),
+    ("Total", "total"),
+]
+
+
+def export_aged_balance(spark: SparkSession, base_dir: str, path: str, fmt: str = "csv") -> None:
+    """Write the aged balance as a labelled extract, partners sorted by upper-cased name
+    within each company and the company total last."""
+    report = aged_balance(spark, base_dir).withColumn("_is_total", F.col("row_type") == "total").withColumn("_name", F.upper("partner_name"))
+    export_report(report, AGED_BALANCE_LABELS, ["company_id", "_is_total", "_name", "partner_id"], path, fmt)
+
+
 AGED_BALANCE_SQL = f"""
 WITH i AS ({AGED_ITEMS_SQL}),
 pp AS (

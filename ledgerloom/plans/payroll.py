@@ -75,6 +75,30 @@ def payslip_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
     return numbered.select("slip_id", format_number("SLIP/", F.col("seq") + F.lit(start), 3).alias("number"))
 
 
+def store_payslip_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compute the rule lines of every slip and upsert them keyed by (slip, contract, code),
+    so a recompute replaces a slip's lines and a rerun after a stop gives the same table."""
+    from ..sources.sinks import table_dir, upsert
+
+    lines = payroll_run(spark, base_dir).withColumn("bucket", F.pmod(F.col("slip_id"), F.lit(64)))
+    path = table_dir(spark, "payslip_lines", base_dir)
+    upsert(lines, path, ["slip_id", "contract_id", "code"], ["bucket"])
+    return spark.read.parquet(path).drop("bucket")
+
+
+def write_payslip_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the new numbers back to the payslips by id; existing numbers are kept, and a
+    rerun on the written table finds nothing left to number."""
+    from ..sources.sinks import table_dir, upsert
+
+    slips = Tables(spark, base_dir).payslips
+    numbers = payslip_numbering(spark, base_dir).withColumnRenamed("number", "_new")
+    updated = slips.join(numbers, slips["id"] == numbers["slip_id"], "left").withColumn("number", F.coalesce("number", "_new"))
+    path = table_dir(spark, "payslips", base_dir)
+    upsert(updated.select(*slips.columns).withColumn("month", F.date_format("date_from", "yyyy-MM")), path, ["id"], ["month"])
+    return spark.read.parquet(path).drop("month")
+
+
 _SLIP_CONTRACTS = """
     WITH s AS (SELECT * FROM payslips WHERE state <> 'cancel')
     SELECT s.id AS slip_id, c.id AS contract_id, c.struct_code, c.wage, s.inputs

@@ -63,6 +63,7 @@ WITH RECURSIVE walk(node, cur, path) AS (
 ),
 cyc AS (
     SELECT DISTINCT w.node FROM walk w JOIN employees e ON e.id = w.cur WHERE e.parent_id = w.node
+    UNION SELECT id FROM employees WHERE parent_id = id
 )
 SELECT DISTINCT * FROM (
     SELECT 'payslips' AS "table", id AS record_id, 'dates_reversed' AS rule FROM payslips WHERE date_from > date_to
