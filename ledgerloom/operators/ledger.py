@@ -254,9 +254,12 @@ def settlement_effects(partial_reconciles: DataFrame, as_of: dt.date) -> DataFra
     )
 
 
-def aged_items(move_lines: DataFrame, partial_reconciles: DataFrame, accounts: DataFrame, as_of: dt.date, period: int = 30) -> DataFrame:
-    """Open receivable lines at ``as_of`` with their residual amount and overdue bucket."""
-    receivable = accounts_of_types(accounts, [RECEIVABLE])
+def aged_items(
+    move_lines: DataFrame, partial_reconciles: DataFrame, accounts: DataFrame, as_of: dt.date, period: int = 30, account_types=(RECEIVABLE,)
+) -> DataFrame:
+    """Open receivable (or, with ``account_types``, payable) lines at ``as_of`` with their
+    residual amount and overdue bucket."""
+    receivable = accounts_of_types(accounts, list(account_types))
     lines = ledger_lines(
         move_lines,
         ["account_id", "company_id", "partner_id", "date", "date_maturity", "debit", "credit", "full_reconcile_id"],

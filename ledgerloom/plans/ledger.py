@@ -150,10 +150,11 @@ def aged_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.aged_items(t.move_lines, t.partial_reconciles, t.accounts, AS_OF, AGEING_PERIOD_DAYS)
 
 
-AGED_ITEMS_SQL = f"""
+def _aged_items_sql(types: str) -> str:
+    return f"""
 WITH l AS (
     SELECT l.* FROM ({POSTED_LINES_SQL}) l JOIN accounts a ON a.id = l.account_id
-    WHERE a.account_type = 'asset_receivable' AND l.date <= DATE '2025-06-30' AND l.balance <> 0
+    WHERE a.account_type IN ({types}) AND l.date <= DATE '2025-06-30' AND l.balance <> 0
 ),
 s AS (SELECT DISTINCT ON (id) * FROM partial_reconciles),
 x AS (
@@ -177,6 +178,30 @@ FROM r WHERE residual <> 0
 """
 
 
+AGED_ITEMS_SQL = _aged_items_sql("'asset_receivable'")
+OPEN_ITEMS_SQL = f"""
+SELECT line_id, company_id, partner_id, residual, days FROM ({_aged_items_sql("'asset_receivable', 'liability_payable'")})
+"""
+
+
+def aged_payables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vendor ageing: open payable lines at the snapshot date, summed per company and partner
+    in six buckets (amounts owed show as negative residuals), plus company totals."""
+    t = Tables(spark, base_dir)
+    items = ops.aged_items(t.move_lines, t.partial_reconciles, t.accounts, AS_OF, AGEING_PERIOD_DAYS, account_types=("liability_payable",))
+    return ops.aged_balance(items, t.partners, AGEING_PERIOD_DAYS)
+
+
+def open_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Receivable and payable lines open at the snapshot date: not fully reconciled, or
+    settled only after that date, with their residual at the date."""
+    t = Tables(spark, base_dir)
+    items = ops.aged_items(
+        t.move_lines, t.partial_reconciles, t.accounts, AS_OF, AGEING_PERIOD_DAYS, account_types=("asset_receivable", "liability_payable")
+    )
+    return items.select("line_id", "company_id", "partner_id", "residual", "days")
+
+
 def aged_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aged receivables per company and partner in six buckets, plus company totals."""
     t = Tables(spark, base_dir)
@@ -206,8 +231,9 @@ def export_aged_balance(spark: SparkSession, base_dir: str, path: str, fmt: str
     export_report(report, AGED_BALANCE_LABELS, ["company_id", "_is_total", "_name", "partner_id"], path, fmt)
 
 
-AGED_BALANCE_SQL = f"""
-WITH i AS ({AGED_ITEMS_SQL}),
+def _aged_balance_sql(items_sql: str) -> str:
+    return f"""
+WITH i AS ({items_sql}),
 pp AS (
     SELECT company_id, partner_id,
            coalesce(sum(residual) FILTER (WHERE bucket = 'not_due'), 0) AS not_due,
@@ -235,6 +261,10 @@ FROM pp GROUP BY company_id
 """
 
 
+AGED_BALANCE_SQL = _aged_balance_sql(AGED_ITEMS_SQL)
+AGED_PAYABLES_SQL = _aged_balance_sql(_aged_items_sql("'liability_payable'"))
+
+
 def day_book(spark: SparkSession, base_dir: str) -> DataFrame:
     """Debit, credit and balance totals per day with lines."""
     t = Tables(spark, base_dir)

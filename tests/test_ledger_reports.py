@@ -19,6 +19,8 @@ CASES = [
     ("partner_totals", jobs.partner_totals, jobs.PARTNER_TOTALS_SQL),
     ("aged_items", jobs.aged_items, jobs.AGED_ITEMS_SQL),
     ("aged_balance", jobs.aged_balance, jobs.AGED_BALANCE_SQL),
+    ("aged_payables", jobs.aged_payables, jobs.AGED_PAYABLES_SQL),
+    ("open_items", jobs.open_items, jobs.OPEN_ITEMS_SQL),
     ("day_book", jobs.day_book, jobs.DAY_BOOK_SQL),
     ("journal_audit", jobs.journal_audit, jobs.JOURNAL_AUDIT_SQL),
     ("tax_report", jobs.tax_report, jobs.TAX_REPORT_SQL),
