@@ -20,6 +20,20 @@ SESSION_DEFAULTS = {
 }
 
 
+# Starting points for a large cluster: many initial shuffle partitions that adaptive
+# execution coalesces towards the advisory size, large scan splits, skew splitting, and
+# the RocksDB state store for the streaming de-duplication state.
+CLUSTER_SETTINGS = {
+    **SESSION_DEFAULTS,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "ledgerloom") -> SparkSession:
     """A local session with the job defaults; the web UI stays off."""
     builder = (
