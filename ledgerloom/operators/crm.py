@@ -45,20 +45,19 @@ PIVOT_DIMENSIONS = ("tag_id", "stage", "user_id", "partner_id", "company_id")
 def opportunity_revenue_pivot(revenue: DataFrame) -> DataFrame:
     """The three amounts by each dimension on its own (tag, stage, salesperson, customer,
     company). Per tag an order counts under each of its tags; for the other dimensions each
-    order counts once."""
+    order counts once. Every row emits its (dimension, value) pairs, so one aggregation
+    covers all dimensions."""
+    amounts = ["quoted", "ordered", "invoiced"]
+    by_tag = revenue.select(F.lit("tag_id").alias("dimension"), F.col("tag_id").cast("string").alias("value"), *amounts)
     per_order = revenue.dropDuplicates(["lead_id", "order_id"])
-    parts = []
-    for dim in PIVOT_DIMENSIONS:
-        src = revenue if dim == "tag_id" else per_order
-        parts.append(
-            src.groupBy(F.col(dim).cast("string").alias("value")).agg(
-                money_sum("quoted").alias("quoted"), money_sum("ordered").alias("ordered"), money_sum("invoiced").alias("invoiced")
-            ).withColumn("dimension", F.lit(dim))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("dimension", "value", "quoted", "ordered", "invoiced")
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in PIVOT_DIMENSIONS if d != "tag_id"])
+    by_other = per_order.select(F.inline(pairs), *amounts)
+    return (
+        by_tag.unionByName(by_other)
+        .groupBy("dimension", "value")
+        .agg(*[money_sum(a).alias(a) for a in amounts])
+        .select("dimension", "value", *amounts)
+    )
 
 
 def stage_activities(changes: DataFrame, triggers: DataFrame, members: DataFrame) -> DataFrame:
