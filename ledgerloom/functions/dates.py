@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 
 def month_start(col: Column | str) -> Column:
+    """First day of the month of a date."""
     c = F.col(col) if isinstance(col, str) else col
     return F.trunc(c, "month")
 
 
 def is_leap_year(year: Column) -> Column:
+    """Gregorian leap year test on a year column."""
     return ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
 
 

@@ -32,6 +32,7 @@ def with_posted_summary(assets: DataFrame) -> DataFrame:
 
 
 def running_assets(assets: DataFrame, method: str, prorata: bool = False) -> DataFrame:
+    """Active, open assets of ``method`` with a positive number of periods counted by number."""
     return assets.filter(
         F.col("active")
         & (F.col("state") == "open")
@@ -173,6 +174,7 @@ def prorata_board(assets: DataFrame) -> DataFrame:
 
 
 def asset_residual(assets: DataFrame) -> DataFrame:
+    """Residual value, posted row count and resulting state per asset."""
     a = with_posted_summary(assets)
     return a.select(
         F.col("id").alias("asset_id"),
@@ -229,6 +231,7 @@ def depreciation_entries_grouped(board: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def asset_analysis(assets: DataFrame) -> DataFrame:
+    """Per category of active assets: gross value, posted and unposted amounts and counts."""
     a = with_posted_summary(assets.filter(F.col("active")))
     return a.groupBy("category_id").agg(
         F.min("category_name").alias("category_name"),

@@ -115,6 +115,8 @@ def budget_theoretical(budget_lines: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def budget_achievement(budget_lines: DataFrame, actuals: DataFrame, theoretical: DataFrame) -> DataFrame:
+    """Actual against time-proportional plan per budget line, as a ratio with an over-budget
+    flag."""
     b = budget_lines.select(F.col("id").alias("budget_line_id"), "budget_id", "position_name", "planned_amount")
     out = b.join(actuals, "budget_line_id", "left").join(theoretical, "budget_line_id", "left")
     ratio = F.when(F.col("theoretical_amount") == 0, F.lit(0.0)).otherwise(

@@ -90,6 +90,7 @@ SEARCH_FIELDS = ("name", "email", "ref", "vat", "contact_number")
 
 
 def search_contacts(partners: DataFrame, term: str) -> DataFrame:
+    """Contacts whose name, email, reference, VAT or number contains ``term`` in any case."""
     needle = F.lit(term.lower())
     hit = F.lit(False)
     for f in SEARCH_FIELDS:

@@ -25,6 +25,7 @@ COMPANY_CURRENCIES = {1: 1, 2: 2, 3: 1}
 
 
 def not_section() -> Column:
+    """True for lines that are not section headers (NULL display type counts as a line)."""
     return F.col("display_type").isNull() | (F.col("display_type") != "line_section")
 
 
@@ -110,6 +111,7 @@ def open_receivables(move_lines: DataFrame, accounts: DataFrame, cols: Sequence[
 
 
 def distinct_settlements(partial_reconciles: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Partial settlements with repeated ids removed."""
     df = partial_reconciles
     if cols is not None:
         df = df.select(*dict.fromkeys(["id", *cols]))

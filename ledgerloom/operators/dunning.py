@@ -62,6 +62,8 @@ def apply_dunning_run(move_lines: DataFrame, run: DataFrame) -> DataFrame:
 
 
 def dunning_partner_stats(move_lines: DataFrame, accounts: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per partner and company: first and last open line dates, last reminder, the level with
+    the largest delay, and the open balance."""
     lines = open_receivables(
         move_lines, accounts, ["partner_id", "company_id", "followup_line_id", "followup_date"]
     ).filter(F.col("partner_id").isNotNull())
@@ -80,6 +82,7 @@ def dunning_partner_stats(move_lines: DataFrame, accounts: DataFrame, levels: Da
 
 
 def dunning_analysis(move_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Open receivable debit, credit and balance by company, dunning level and reminder month."""
     lines = open_receivables(move_lines, accounts, ["company_id", "followup_line_id", "followup_date"])
     return lines.groupBy(
         "company_id", F.col("followup_line_id").alias("level_id"), F.trunc("followup_date", "month").alias("reminder_month")
@@ -92,6 +95,7 @@ def dunning_analysis(move_lines: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def partner_exposure(move_lines: DataFrame, accounts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Amount due, amount overdue at ``as_of`` and earliest due date per partner."""
     lines = open_receivables(move_lines, accounts, ["partner_id"]).filter(F.col("partner_id").isNotNull())
     return lines.groupBy("partner_id").agg(
         money_sum("balance").alias("amount_due"),
@@ -166,6 +170,7 @@ def overdue_statement(move_lines: DataFrame, accounts: DataFrame, company_curren
 
 
 def dunned_partners(move_lines: DataFrame, accounts: DataFrame, as_of: dt.date, min_delay: int = 15) -> DataFrame:
+    """Partners with an open debit line at least ``min_delay`` days past due."""
     lines = open_receivables(move_lines, accounts, ["partner_id"])
     return (
         lines.filter(

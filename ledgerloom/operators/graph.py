@@ -111,6 +111,7 @@ def ancestor_closure(rows: DataFrame, id_col: str = "id", parent_col: str = "par
 
 
 def manager_closure(employees: DataFrame) -> DataFrame:
+    """Every manager above each employee with the depth of the link and a cycle flag."""
     closure = ancestor_closure(employees)
     return closure.select(F.col("node_id").alias("employee_id"), "ancestor_id", "depth", "in_cycle")
 

@@ -210,6 +210,8 @@ def partner_ledger(move_lines: DataFrame, accounts: DataFrame, date_from: dt.dat
 
 
 def partner_totals(move_lines: DataFrame, accounts: DataFrame, partners: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
+    """Debit, credit and balance per partner on receivable and payable accounts, with ref and
+    name."""
     lines = partner_lines(move_lines, accounts, date_from, date_to, [])
     totals = lines.groupBy("partner_id").agg(money_sum("debit").alias("debit"), money_sum("credit").alias("credit"))
     names = partners.select(F.col("id").alias("partner_id"), "ref", "name")
@@ -326,6 +328,7 @@ def aged_balance(items: DataFrame, partners: DataFrame, period: int = 30) -> Dat
 
 
 def day_book(move_lines: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
+    """Line count, debit, credit and balance per day with lines."""
     lines = ledger_lines(move_lines, ["date", "debit", "credit"], date_from, date_to)
     return lines.groupBy("date").agg(
         F.count("*").alias("line_count"),
@@ -399,6 +402,7 @@ def _tax_amounts(lines: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFram
 
 
 def tax_report(move_lines: DataFrame, taxes: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
+    """Net and tax amounts per reported sale or purchase tax; taxes without tax amount drop."""
     lines = ledger_lines(move_lines, ["debit", "credit", "tax_line_id", "tax_ids"], date_from, date_to)
     tax_side, base_side = _tax_amounts(lines, [])
     return (
@@ -417,6 +421,7 @@ def tax_report(move_lines: DataFrame, taxes: DataFrame, date_from: dt.date, date
 
 
 def journal_tax_summary(move_lines: DataFrame, taxes: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
+    """Base and tax amounts per journal and tax, negated in sale journals."""
     lines = ledger_lines(move_lines, ["journal_id", "journal_type", "debit", "credit", "tax_line_id", "tax_ids"], date_from, date_to)
     tax_side, base_side = _tax_amounts(lines, ["journal_id"])
     journal_sign = lines.groupBy("journal_id").agg(F.max(F.col("journal_type") == "sale").alias("is_sale"))

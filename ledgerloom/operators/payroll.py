@@ -176,6 +176,7 @@ def payslip_category_totals(lines: DataFrame, parents: dict[str, str | None] | N
 
 
 def payslip_summary(lines: DataFrame, slips: DataFrame, codes: tuple[str, ...] = ("BASIC", "GROSS", "NET")) -> DataFrame:
+    """One row per slip with lines: the totals of ``codes`` side by side, 0 when absent."""
     sums = [money_sum(F.when(F.col("code") == c, F.col("total"))).alias(c.lower()) for c in codes]
     per_slip = lines.groupBy("slip_id").agg(*sums)
     heads = slips.select(F.col("id").alias("slip_id"), "employee_id", "date_from")

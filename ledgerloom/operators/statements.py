@@ -131,10 +131,13 @@ def financial_statement(
 
 
 def profit_and_loss(spark: SparkSession, move_lines: DataFrame, accounts: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
+    """Income, expense and profit nodes per company for the period, all shown with sign -1."""
     return financial_statement(spark, move_lines, accounts, PROFIT_AND_LOSS, {"balance": (date_from, date_to)})
 
 
 def balance_sheet(spark: SparkSession, move_lines: DataFrame, accounts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Assets, liabilities with equity and the profit link per company for all lines up to
+    ``as_of``."""
     return financial_statement(spark, move_lines, accounts, BALANCE_SHEET, {"balance": (None, as_of)})
 
 
@@ -145,6 +148,7 @@ def statement_comparison(
     period: tuple[dt.date, dt.date],
     comparison: tuple[dt.date, dt.date],
 ) -> DataFrame:
+    """Profit and loss nodes for a period and a comparison period side by side."""
     out = financial_statement(spark, move_lines, accounts, PROFIT_AND_LOSS, {"balance": period, "balance_cmp": comparison})
     return out.select("company_id", "node", "balance", "balance_cmp")
 

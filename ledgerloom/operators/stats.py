@@ -30,6 +30,7 @@ def active_partner_sketches(move_lines: DataFrame) -> DataFrame:
 
 
 def approx_active_partners(move_lines: DataFrame) -> DataFrame:
+    """Estimated distinct partners with posted lines per company and month."""
     return active_partner_sketches(move_lines).select(
         "company_id", "month", F.hll_sketch_estimate("partners_sketch").cast("double").alias("partners_estimate")
     )
@@ -46,6 +47,7 @@ def payment_delays(move_lines: DataFrame, partial_reconciles: DataFrame, account
 
 
 def payment_delay_quantiles(move_lines: DataFrame, partial_reconciles: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Approximate median and 90th percentile of payment delays per company and invoice month."""
     d = payment_delays(move_lines, partial_reconciles, accounts)
     q = F.percentile_approx("delay", [0.5, 0.9], QUANTILE_ACCURACY)
     return d.groupBy("company_id", F.trunc("date", "month").alias("month")).agg(q.alias("q")).select(

@@ -34,6 +34,7 @@ def _months_array(months: list[dt.date]) -> Column:
 
 
 def department_headcount(employees: DataFrame) -> DataFrame:
+    """Employees per department and their share of all employees with a department."""
     counted = employees.filter(F.col("department_id").isNotNull())
     per_dept = counted.groupBy("department_id").agg(F.min("department_name").alias("department_name"), F.count("*").alias("headcount"))
     total = F.sum("headcount").over(Window.partitionBy())
@@ -65,6 +66,7 @@ def leave_month_slices(leaves: DataFrame, employees: DataFrame, slots: DataFrame
 
 
 def department_leave_trend(slices: DataFrame, employees: DataFrame, as_of: dt.date, months: int = 6) -> DataFrame:
+    """Leave days per active department and month, zero-filled, with month totals and shares."""
     ms = month_list(as_of, months)
     dept_of = employees.select(F.col("id").alias("employee_id"), "department_id")
     per = (
@@ -83,6 +85,7 @@ def department_leave_trend(slices: DataFrame, employees: DataFrame, as_of: dt.da
 
 
 def employee_leave_trend(slices: DataFrame, employees: DataFrame, as_of: dt.date, months: int = 6) -> DataFrame:
+    """Leave days per active employee and month, zero-filled."""
     ms = month_list(as_of, months)
     per = slices.filter(F.col("month").isin(ms)).groupBy("employee_id", "month").agg(F.sum("days").alias("_days"))
     grid = employees.filter(F.col("active")).select(F.col("id").alias("employee_id"), F.explode(_months_array(ms)).alias("month"))
@@ -90,6 +93,7 @@ def employee_leave_trend(slices: DataFrame, employees: DataFrame, as_of: dt.date
 
 
 def join_resign_trend(employees: DataFrame, as_of: dt.date, months: int = 12) -> DataFrame:
+    """Joiners and leavers per month, zero-filled."""
     ms = month_list(as_of, months)
     events = employees.select(
         F.explode(
@@ -153,6 +157,7 @@ def bradford_factor(employees: DataFrame, leaves: DataFrame, as_of: dt.date) ->
 
 
 def leave_overlap_counts(leaves: DataFrame, as_of: dt.date) -> DataFrame:
+    """Validated leaves covering ``as_of`` and covering any day of its month (inclusive dates)."""
     v = leaves.filter(F.col("state") == "validate").select(F.to_date("date_from").alias("f"), F.to_date("date_to").alias("t"))
     month_from, month_to = dt.date(as_of.year, as_of.month, 1), (F.last_day(F.lit(as_of)))
     d = F.lit(as_of)
@@ -163,6 +168,7 @@ def leave_overlap_counts(leaves: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def leave_backlog(leaves: DataFrame) -> DataFrame:
+    """Leave requests awaiting first and second approval."""
     return leaves.agg(
         F.count_if(F.col("state") == "confirm").alias("awaiting_first"),
         F.count_if(F.col("state") == "validate1").alias("awaiting_second"),
@@ -170,6 +176,7 @@ def leave_backlog(leaves: DataFrame) -> DataFrame:
 
 
 def employee_record_counts(employees: DataFrame, payslips: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Payslips and contracts per employee, 0 when none."""
     slips = payslips.groupBy("employee_id").agg(F.count("*").alias("_s"))
     cons = contracts.groupBy("employee_id").agg(F.count("*").alias("_c"))
     return (
@@ -181,6 +188,7 @@ def employee_record_counts(employees: DataFrame, payslips: DataFrame, contracts:
 
 
 def request_status_lines(leaves: DataFrame) -> DataFrame:
+    """Leave requests with readable status labels."""
     labels = F.create_map(*[x for k, v in LEAVE_STATUS.items() for x in (F.lit(k), F.lit(v))])
     return leaves.select(
         F.col("id").alias("leave_id"), "employee_id", F.col("holiday_status").alias("type"),
@@ -195,6 +203,7 @@ def whole_months_between(start: Column, end: Column) -> Column:
 
 
 def employee_tenure(employees: DataFrame, contracts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Joining date, age and service in whole years, months and days at ``as_of``."""
     first = contracts.groupBy("employee_id").agg(F.min("date_start").alias("_first"))
     e = employees.select(F.col("id").alias("employee_id"), "joining_date", "birthday").join(first, "employee_id", "left")
     joined = F.coalesce("_first", "joining_date")
@@ -240,6 +249,8 @@ IDENTITY_LEADS = {"id": ("id_expiry_date", 14), "passport": ("passport_expiry_da
 
 
 def identity_expiry_alerts(employees: DataFrame, as_of: dt.date) -> DataFrame:
+    """Alerts for ID cards and passports of active employees once within the lead time of
+    expiry."""
     docs = F.array(
         *[F.struct(F.lit(kind).alias("kind"), F.col(col).alias("expiry_date"), F.lit(lead).alias("lead")) for kind, (col, lead) in IDENTITY_LEADS.items()]
     )
@@ -250,6 +261,7 @@ def identity_expiry_alerts(employees: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def family_members(employees: DataFrame) -> DataFrame:
+    """Spouse rows for employees with spouse name and birth date."""
     return employees.filter(F.col("spouse_complete_name").isNotNull() & F.col("spouse_birthdate").isNotNull()).select(
         F.col("id").alias("employee_id"), F.col("spouse_complete_name").alias("member_name"), F.lit("Spouse").alias("relation"),
         F.col("spouse_birthdate").alias("birth_date"),

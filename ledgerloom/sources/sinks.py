@@ -30,6 +30,7 @@ def table_dir(spark: SparkSession, name: str, source: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -82,6 +83,7 @@ def read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def month_column(col: str) -> F.Column:
+    """The ``yyyy-MM`` month of a date column, used as a partition value."""
     return F.date_format(F.col(col), "yyyy-MM")
 
 

@@ -18,6 +18,8 @@ from .ledger import table_stream
 
 
 def stream_leave_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leave requests from mail as it arrives: drains the available input, upserting accepted
+    requests and rejects by message id, and returns the accepted requests."""
     employees = read_table(spark, base_dir, "employees")
     type_code = mail.no_allocation_type(read_table(spark, base_dir, "leaves"))
     accepted_path = table_dir(spark, "leave_requests_stream", base_dir)

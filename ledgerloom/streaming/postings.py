@@ -16,6 +16,7 @@ from ..sources.sinks import append_new, month_column, table_exists
 
 
 def post_due_rows(board: DataFrame, run_date, posted_path: str) -> None:
+    """Append the journal legs of board rows due by ``run_date`` that are not posted yet."""
     spark = board.sparkSession
     due = board.filter(F.col("depreciation_date") <= F.lit(run_date))
     if table_exists(spark, posted_path):
