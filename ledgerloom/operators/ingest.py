@@ -3,7 +3,7 @@
 Ledger lines are validated line by line and entry by entry: an entry whose distinct
 lines do not balance, or that holds an invalid line, goes wholly to quarantine with a
 reason. The lines are hash-partitioned by entry once; removing repeated rows, the
-entry totals and the verdict join all reuse that partitioning, so validation costs a
+entry totals and the entry_check join all reuse that partitioning, so validation costs a
 single shuffle of the raw lines.
 """
 
@@ -42,11 +42,11 @@ def line_problem(account_company: F.Column) -> F.Column:
     )
 
 
-def judge_ledger(move_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+def classify_ledger(move_lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct raw ledger lines with ``reason`` (NULL for lines that pass)."""
     acc = accounts.select(F.col("id").alias("account_id"), F.col("company_id").alias("_acc_company"))
     # Repeated rows are exact copies, so a whole-row distinct removes them; it runs as a
-    # hash aggregate inside the partitioning by entry, which the totals and the verdict
+    # hash aggregate inside the partitioning by entry, which the totals and the entry_check
     # join below reuse.
     lines = (
         move_lines.select(*LEDGER_COLUMNS)
@@ -55,12 +55,12 @@ def judge_ledger(move_lines: DataFrame, accounts: DataFrame) -> DataFrame:
         .join(acc, "account_id", "left")
         .withColumn("_problem", line_problem(F.col("_acc_company")))
     )
-    verdict = lines.groupBy("move_id").agg(
+    entry_check = lines.groupBy("move_id").agg(
         F.sum("debit").alias("_d"),
         F.sum("credit").alias("_c"),
         F.count_if(F.col("_problem").isNotNull()).alias("_bad"),
     )
-    judged = lines.join(verdict, "move_id").withColumn(
+    classified = lines.join(entry_check, "move_id").withColumn(
         "reason",
         F.coalesce(
             F.col("_problem"),
@@ -68,17 +68,17 @@ def judge_ledger(move_lines: DataFrame, accounts: DataFrame) -> DataFrame:
             F.when(~F.coalesce(F.col("_d") == F.col("_c"), F.lit(False)), F.lit("entry_unbalanced")),
         ),
     )
-    return judged.select(*LEDGER_COLUMNS, "reason")
+    return classified.select(*LEDGER_COLUMNS, "reason")
 
 
-def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean lines, quarantined lines with ``reason``)."""
-    return judged.filter(F.col("reason").isNull()).select(*LEDGER_COLUMNS), judged.filter(F.col("reason").isNotNull())
+    return classified.filter(F.col("reason").isNull()).select(*LEDGER_COLUMNS), classified.filter(F.col("reason").isNotNull())
 
 
 def validate_ledger(move_lines: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean lines, quarantined lines with ``reason``) from raw ledger lines."""
-    return split_judged(judge_ledger(move_lines, accounts))
+    return split_classified(classify_ledger(move_lines, accounts))
 
 
 def clean_settlements(partial_reconciles: DataFrame, clean_lines: DataFrame) -> DataFrame:

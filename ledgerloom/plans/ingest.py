@@ -31,8 +31,8 @@ def ingest_ledger(
     spark: SparkSession, move_lines: DataFrame, accounts: DataFrame, partial_reconciles: DataFrame | None, base_dir: str
 ) -> DataFrame:
     """Validate, quarantine and upsert; outputs are kept apart per source folder ``base_dir``."""
-    judged = ops.judge_ledger(move_lines, accounts).withColumn("month", month_column("date")).persist(StorageLevel.MEMORY_AND_DISK)
-    clean, quarantine = ops.split_judged(judged)
+    classified = ops.classify_ledger(move_lines, accounts).withColumn("month", month_column("date")).persist(StorageLevel.MEMORY_AND_DISK)
+    clean, quarantine = ops.split_classified(classified)
     try:
         upsert(clean.withColumn("month", month_column("date")), table_dir(spark, "ledger", base_dir), ["id"], ["company_id", "month"])
         upsert(quarantine, table_dir(spark, "ledger_quarantine", base_dir), ["id"], ["company_id", "month"])
@@ -40,7 +40,7 @@ def ingest_ledger(
             stored = spark.read.parquet(table_dir(spark, "ledger", base_dir))
             upsert(ops.clean_settlements(partial_reconciles, stored), table_dir(spark, "settlements", base_dir), ["id"], ["company_id"])
     finally:
-        judged.unpersist()
+        classified.unpersist()
     return typed(spark.read.parquet(table_dir(spark, "ledger", base_dir)), "move_lines")
 
 

@@ -50,11 +50,11 @@ def ingest_ledger_batch(batch: DataFrame, accounts: DataFrame, clean_path: str,
         seen = _stored_ids(spark, path, touched)
         if seen is not None:
             fresh = fresh.join(seen, "id", "left_anti")
-    judged = ops.judge_ledger(fresh.drop("month"), accounts).withColumn("month", month_column("date")).persist()
-    clean, quarantine = ops.split_judged(judged)
+    classified = ops.classify_ledger(fresh.drop("month"), accounts).withColumn("month", month_column("date")).persist()
+    clean, quarantine = ops.split_classified(classified)
     append_new(clean.withColumn("month", month_column("date")), clean_path, ["company_id", "month"])
     append_new(quarantine, quarantine_path, ["company_id", "month"])
-    judged.unpersist()
+    classified.unpersist()
 
 
 def ledger_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
