@@ -33,8 +33,9 @@ def write_dunning_run(spark: SparkSession, base_dir: str) -> DataFrame:
     run = ops.dunning_run(t.move_lines, t.accounts, _levels(spark, t), AS_OF)
     updated = ops.apply_dunning_run(t.move_lines.join(run.filter("moved").select(F.col("line_id").alias("id")), "id", "left_semi"), run)
     path = table_dir(spark, "ledger_followup", base_dir)
-    upsert(updated.dropDuplicates(["id"]).withColumn("month", month_column("date")), path, ["id"], ["company_id", "month"])
-    return spark.read.parquet(path)
+    rows = updated.dropDuplicates(["id"]).withColumn("month", month_column("date"))
+    upsert(rows, path, ["id"], ["company_id", "month"])
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 # Level rows of the default plan: ids 10c+1..10c+3 with delays 15, 30, 40 for companies 1-3.

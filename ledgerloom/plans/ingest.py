@@ -8,17 +8,20 @@ the clean table as read back, so re-running it shows that nothing was added.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest as ops
 from ..operators import mail
 from ..sources.schemas import SCHEMAS
-from ..sources.sinks import month_column, table_dir, upsert
+from ..sources.sinks import month_column, read_stored, table_dir, upsert
 from ..sources.tables import Tables
 
 
+# Stored ledger tables: the declared columns plus the month partition column.
+LEDGER_DDL = SCHEMAS["move_lines"] + ", month string"
+
+
 def typed(df: DataFrame, name: str) -> DataFrame:
     """A stored table read back with the declared column types and order."""
     from pyspark.sql.types import StructType
@@ -31,17 +34,16 @@ def ingest_ledger(
     spark: SparkSession, move_lines: DataFrame, accounts: DataFrame, partial_reconciles: DataFrame | None, base_dir: str
 ) -> DataFrame:
     """Validate, quarantine and upsert; outputs are kept apart per source folder ``base_dir``."""
-    classified = ops.classify_ledger(move_lines, accounts).withColumn("month", month_column("date")).persist(StorageLevel.MEMORY_AND_DISK)
+    # The clean and quarantine outputs each recompute the classification: one more scan and
+    # shuffle of the raw lines costs less than caching the wide classified rows.
+    classified = ops.classify_ledger(move_lines, accounts).withColumn("month", month_column("date"))
     clean, quarantine = ops.split_classified(classified)
-    try:
-        upsert(clean.withColumn("month", month_column("date")), table_dir(spark, "ledger", base_dir), ["id"], ["company_id", "month"])
-        upsert(quarantine, table_dir(spark, "ledger_quarantine", base_dir), ["id"], ["company_id", "month"])
-        if partial_reconciles is not None:
-            stored = spark.read.parquet(table_dir(spark, "ledger", base_dir))
-            upsert(ops.clean_settlements(partial_reconciles, stored), table_dir(spark, "settlements", base_dir), ["id"], ["company_id"])
-    finally:
-        classified.unpersist()
-    return typed(spark.read.parquet(table_dir(spark, "ledger", base_dir)), "move_lines")
+    upsert(clean.withColumn("month", month_column("date")), table_dir(spark, "ledger", base_dir), ["id"], ["company_id", "month"])
+    upsert(quarantine, table_dir(spark, "ledger_quarantine", base_dir), ["id"], ["company_id", "month"])
+    if partial_reconciles is not None:
+        stored = read_stored(spark, table_dir(spark, "ledger", base_dir), LEDGER_DDL)
+        upsert(ops.clean_settlements(partial_reconciles, stored), table_dir(spark, "settlements", base_dir), ["id"], ["company_id"])
+    return typed(read_stored(spark, table_dir(spark, "ledger", base_dir), LEDGER_DDL), "move_lines")
 
 
 def ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,10 +59,11 @@ def leave_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     valid, bad = ops.validate_leaves(t.leaves, t.employees)
     upsert(valid.withColumn("month", month_column("request_date_from")), table_dir(spark, "leaves", base_dir), ["id"], ["month"])
     upsert(bad.withColumn("month", month_column("request_date_from")), table_dir(spark, "leave_quarantine", base_dir), ["id"], ["month"])
-    return typed(spark.read.parquet(table_dir(spark, "leaves", base_dir)), "leaves")
+    return typed(read_stored(spark, table_dir(spark, "leaves", base_dir), SCHEMAS["leaves"] + ", month string"), "leaves")
 
 
 REQUEST_COLUMNS = ["message_id", "employee_id", "date_from", "date_to", "days", "name", "type_code"]
+REQUEST_DDL = "message_id string, employee_id bigint, date_from date, date_to date, days int, name string, type_code string, month string"
 
 
 def leave_requests_from_mail(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def leave_requests_from_mail(spark: SparkSession, base_dir: str) -> DataFrame:
     accepted, rejected = mail.leave_requests_from_mail(t.leave_mail, t.employees, mail.no_allocation_type(t.leaves))
     upsert(accepted.withColumn("month", month_column("date_from")), table_dir(spark, "leave_requests", base_dir), ["message_id"], ["month"])
     upsert(rejected.withColumn("bucket", F.lit("rejected")), table_dir(spark, "leave_mail_rejects", base_dir), ["message_id"], ["bucket"])
-    return spark.read.parquet(table_dir(spark, "leave_requests", base_dir)).select(*REQUEST_COLUMNS)
+    return read_stored(spark, table_dir(spark, "leave_requests", base_dir), REQUEST_DDL).select(*REQUEST_COLUMNS)
 
 
 LEDGER_INGEST_SQL = """

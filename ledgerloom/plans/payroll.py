@@ -83,7 +83,7 @@ def store_payslip_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = payroll_run(spark, base_dir).withColumn("bucket", F.pmod(F.col("slip_id"), F.lit(64)))
     path = table_dir(spark, "payslip_lines", base_dir)
     upsert(lines, path, ["slip_id", "contract_id", "code"], ["bucket"])
-    return spark.read.parquet(path).drop("bucket")
+    return spark.read.schema(lines.schema).parquet(path).drop("bucket")
 
 
 def write_payslip_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,8 +95,9 @@ def write_payslip_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     numbers = payslip_numbering(spark, base_dir).withColumnRenamed("number", "_new")
     updated = slips.join(numbers, slips["id"] == numbers["slip_id"], "left").withColumn("number", F.coalesce("number", "_new"))
     path = table_dir(spark, "payslips", base_dir)
-    upsert(updated.select(*slips.columns).withColumn("month", F.date_format("date_from", "yyyy-MM")), path, ["id"], ["month"])
-    return spark.read.parquet(path).drop("month")
+    rows = updated.select(*slips.columns).withColumn("month", F.date_format("date_from", "yyyy-MM"))
+    upsert(rows, path, ["id"], ["month"])
+    return spark.read.schema(rows.schema).parquet(path).drop("month")
 
 
 _SLIP_CONTRACTS = """

@@ -44,13 +44,11 @@ def upsert(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence
     stored rows with the same key; untouched partitions are left as they are."""
     spark = df.sparkSession
     incoming = df
-    if incoming.isEmpty():
-        return
     if not table_exists(spark, path):
         _rebalanced(incoming, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
     checkpoint_root(spark)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(incoming.schema).parquet(path)
     touched = incoming.select(*partition_by).distinct()
     kept = stored.join(touched, list(partition_by), "left_semi").join(incoming.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(incoming.select(*stored.columns)).checkpoint()
@@ -70,15 +68,14 @@ def append_new(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Append rows the caller has already checked are not stored (an anti join on the key);
     a replayed batch then finds its rows stored and appends nothing. Each append is one
     job commit, so a failed attempt leaves no partial files behind."""
-    if df.isEmpty():
-        return
     _rebalanced(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """The table at ``path``, or an empty one of schema ``ddl`` when nothing was written yet."""
+    """The table at ``path`` read with schema ``ddl`` (partition columns included), or an
+    empty table of that schema when nothing was written yet."""
     if table_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(ddl).parquet(path)
     return spark.createDataFrame([], ddl)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import crm
-from ..sources.sinks import month_column, upsert
+from ..sources.sinks import month_column, read_stored, upsert
 
 
 def stream_stage_activities(
@@ -26,4 +26,5 @@ def stream_stage_activities(
 
     query = tasks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    return spark.read.parquet(out_path).drop("month")
+    ddl = "change_id bigint, entity string, record_id bigint, stage string, summary string, user_id bigint, date_deadline date, month string"
+    return read_stored(spark, out_path, ddl).drop("month")

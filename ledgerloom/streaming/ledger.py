@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest as ops
 from ..operators.core import not_section
-from ..plans.ingest import typed
+from ..plans.ingest import LEDGER_DDL, typed
 from ..sources.schemas import SCHEMAS
-from ..sources.sinks import append_new, month_column, table_dir, upsert
+from ..sources.sinks import append_new, month_column, read_stored, table_dir, table_exists, upsert
 from ..sources.tables import read_table
 
 
@@ -31,10 +31,9 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch:
 
 def _stored_ids(spark: SparkSession, path: str, touched: DataFrame) -> DataFrame | None:
     """Ids already stored in the partitions a batch touches (partition pruning keeps this small)."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
+    if not table_exists(spark, path):
         return None
+    stored = read_stored(spark, path, LEDGER_DDL)
     return stored.join(touched, ["company_id", "month"], "left_semi").select("id")
 
 
@@ -71,7 +70,7 @@ def ledger_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return typed(spark.read.parquet(clean_path), "move_lines")
+    return typed(read_stored(spark, clean_path, LEDGER_DDL), "move_lines")
 
 
 def account_balance_updates(lines: DataFrame) -> DataFrame:
@@ -103,9 +102,8 @@ def stream_account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(path).select(
-        F.col("account_id").cast("bigint"), F.col("month").cast("date"), F.col("line_count").cast("bigint"), "debit", "credit", "balance"
-    )
+    ddl = "account_id bigint, month date, line_count bigint, debit decimal(18,2), credit decimal(18,2), balance decimal(18,2), part string"
+    return read_stored(spark, path, ddl).drop("part")
 
 
 STREAM_ACCOUNT_BALANCES_SQL = """

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import mail
-from ..plans.ingest import REQUEST_COLUMNS
-from ..sources.sinks import month_column, table_dir, upsert
+from ..plans.ingest import REQUEST_COLUMNS, REQUEST_DDL
+from ..sources.sinks import month_column, read_stored, table_dir, upsert
 from ..sources.tables import read_table
 from .ledger import table_stream
 
@@ -39,7 +39,4 @@ def stream_leave_requests(spark: SparkSession, base_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    try:
-        return spark.read.parquet(accepted_path).select(*REQUEST_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], "message_id string, employee_id bigint, date_from date, date_to date, days int, name string, type_code string")
+    return read_stored(spark, accepted_path, REQUEST_DDL).select(*REQUEST_COLUMNS)

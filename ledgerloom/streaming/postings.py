@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import assets as asset_ops
-from ..sources.sinks import append_new, month_column, table_exists
+from ..sources.sinks import append_new, month_column, read_stored, table_exists
+
+
+POSTED_DDL = (
+    "asset_id bigint, sequence int, account_id bigint, date date, partner_id bigint, debit decimal(18,2), credit decimal(18,2), month string"
+)
 
 
 def post_due_rows(board: DataFrame, run_date, posted_path: str) -> None:
@@ -20,7 +25,7 @@ def post_due_rows(board: DataFrame, run_date, posted_path: str) -> None:
     spark = board.sparkSession
     due = board.filter(F.col("depreciation_date") <= F.lit(run_date))
     if table_exists(spark, posted_path):
-        done = spark.read.parquet(posted_path).select("asset_id", "sequence").distinct()
+        done = spark.read.schema(POSTED_DDL).parquet(posted_path).select("asset_id", "sequence").distinct()
         due = due.join(done, ["asset_id", "sequence"], "left_anti")
     legs = asset_ops.depreciation_entries(due, run_date).withColumn("month", month_column("date"))
     append_new(legs, posted_path, ["month"])
@@ -39,6 +44,4 @@ def stream_due_postings(spark: SparkSession, run_dates: DataFrame, board: DataFr
     query = run_dates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     board.unpersist()
-    if not table_exists(spark, posted_path):
-        return spark.createDataFrame([], "asset_id bigint, sequence int, account_id bigint, date date, partner_id bigint, debit decimal(18,2), credit decimal(18,2)")
-    return spark.read.parquet(posted_path).drop("month")
+    return read_stored(spark, posted_path, POSTED_DDL).drop("month")
