@@ -16,17 +16,17 @@ from ..operators.core import not_section
 from ..plans.ingest import LEDGER_DDL, typed
 from ..sources.schemas import SCHEMAS
 from ..sources.sinks import append_new, month_column, read_stored, table_dir, table_exists, upsert
-from ..sources.tables import read_table
+from ..sources.tables import is_folder, read_table, table_path
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream of ``<base_dir>/<name>.parquet`` (a file, or a folder new files land in)."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(base_dir)
-    )
+    """A file stream of ``<base_dir>/<name>.parquet``: a folder that new files land in, or a
+    single file (then the stream watches ``base_dir`` for that name)."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(base_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 def _stored_ids(spark: SparkSession, path: str, touched: DataFrame) -> DataFrame | None:

@@ -65,3 +65,35 @@ def test_write_back_steps(spark, sf_dir, fresh_tables, tmp_path):
     ledger.export_aged_balance(spark, sf_dir, str(tmp_path / "aged"))
     header = next(open(sorted((tmp_path / "aged").glob("part-*.csv"))[0]))
     assert header.startswith("Company,Row,Partner id,Partner,Not due")
+
+
+def test_stream_restart_over_arriving_files(spark, sf_dir, fresh_tables, tmp_path):
+    """Ledger lines arrive as files in create_date order; the stream is stopped after the
+    first half and restarted from its checkpoint when the rest has arrived. The result
+    equals the batch ingestion of all lines."""
+    import shutil
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    base = tmp_path / "src"
+    (base / "move_lines.parquet").mkdir(parents=True)
+    shutil.copy(f"{sf_dir}/accounts.parquet", base / "accounts.parquet")
+    raw = spark.read.parquet(f"{sf_dir}/move_lines.parquet")
+    # Whole entries arrive together: entries are cut into four arrival chunks, one file each.
+    moves = raw.groupBy("move_id").agg(F.min("create_date").alias("first_seen"))
+    moves = moves.withColumn("chunk", F.ntile(4).over(Window.orderBy("first_seen", "move_id")))
+    chunked = raw.join(moves.select("move_id", "chunk"), "move_id").select(*raw.columns, "chunk")
+    staging = tmp_path / "staging"
+    for k in (1, 2, 3, 4):
+        chunked.filter(F.col("chunk") == k).drop("chunk").coalesce(1).write.parquet(str(staging / f"chunk{k}"))
+    for k in (1, 2):
+        for f in (staging / f"chunk{k}").glob("*.parquet"):
+            shutil.copy(f, base / "move_lines.parquet" / f"c{k}-{f.name}")
+    first = sl.ledger_stream_ingest(spark, str(base)).count()
+    for k in (3, 4):
+        for f in (staging / f"chunk{k}").glob("*.parquet"):
+            shutil.copy(f, base / "move_lines.parquet" / f"c{k}-{f.name}")
+    final = rows_of(sl.ledger_stream_ingest(spark, str(base)))
+    assert 0 < first < len(final)
+    assert final == rows_of(ij.ledger_ingest(spark, sf_dir))
