@@ -1,7 +1,7 @@
 """Column helpers shared by the operators. All are built-in Spark expressions."""
 
 from .money import money, round_money, money_sum, signed_balance
-from .dates import month_start, clamped_month_chain, month_spine, is_leap_year
+from .dates import clamped_chain_array, is_leap_year
 from .text import join_nonblank, clean_email, email_address
 
 __all__ = [
@@ -9,9 +9,7 @@ __all__ = [
     "round_money",
     "money_sum",
     "signed_balance",
-    "month_start",
-    "clamped_month_chain",
-    "month_spine",
+    "clamped_chain_array",
     "is_leap_year",
     "join_nonblank",
     "clean_email",

@@ -1,41 +1,16 @@
-"""Date helpers: month buckets, clamped month stepping and calendar spines."""
+"""Date helpers: leap years and month stepping that keeps a clamped day."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def month_start(col: Column | str) -> Column:
-    """First day of the month of a date."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trunc(c, "month")
-
-
 def is_leap_year(year: Column) -> Column:
     """Gregorian leap year test on a year column."""
     return ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
 
 
-def clamped_month_chain(start: Column, step_months: Column, k: Column, running_min_day: Column) -> Column:
-    """Date number ``k`` of a chain that adds ``step_months`` to the previous date.
-
-    Adding a month to the previous date clamps the day (31 Jan, 28 Feb, 28 Mar), so
-    the day of date ``k`` is the smallest month length met so far, capped by the
-    start day. ``running_min_day`` must be that running minimum, computed by the
-    caller (see ``month_length_at``).
-    """
-    target = F.add_months(start, k * step_months)
-    return F.make_date(F.year(target), F.month(target), F.least(F.dayofmonth(start), running_min_day))
-
-
-def month_length_at(start: Column, step_months: Column, k: Column) -> Column:
-    """Length of the month holding ``start + k * step`` months."""
-    return F.dayofmonth(F.last_day(F.add_months(start, k * step_months)))
-
-
 def clamped_chain_array(start: Column, step_months: Column, count: Column) -> Column:
     """Array of ``count`` dates from ``start``, each ``step_months`` after the previous one,
     the day clamped to the month length as each step is taken.
@@ -63,11 +38,3 @@ def clamped_chain_array(start: Column, step_months: Column, count: Column) -> Co
         ),
     )
     return F.when(count <= 0, F.array().cast("array<date>")).when(count == 1, first).otherwise(chain)
-
-
-def month_spine(spark: SparkSession, last_month: dt.date, months: int, name: str = "month") -> DataFrame:
-    """A small table of ``months`` first-of-month dates ending with ``last_month``'s month."""
-    first = dt.date(last_month.year, last_month.month, 1)
-    return spark.range(months).select(
-        F.add_months(F.lit(first), (F.col("id") - (months - 1)).cast("int")).alias(name)
-    )

@@ -14,14 +14,14 @@ from .common import AS_OF, OPEN_RECEIVABLES_SQL
 COMPANY_NAMES = {1: "Company 1", 2: "Company 2", 3: "Company 3"}
 
 
-def _levels(spark: SparkSession, t: Tables) -> DataFrame:
+def _levels(spark: SparkSession) -> DataFrame:
     return dunning_levels(spark)
 
 
 def dunning_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Escalate open overdue customer lines by one dunning level at the run date."""
     t = Tables(spark, base_dir)
-    return ops.dunning_run(t.move_lines, t.accounts, _levels(spark, t), AS_OF)
+    return ops.dunning_run(t.move_lines, t.accounts, _levels(spark), AS_OF)
 
 
 def write_dunning_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def write_dunning_run(spark: SparkSession, base_dir: str) -> DataFrame:
     from ..sources.sinks import month_column, table_dir, upsert
 
     t = Tables(spark, base_dir)
-    run = ops.dunning_run(t.move_lines, t.accounts, _levels(spark, t), AS_OF)
+    run = ops.dunning_run(t.move_lines, t.accounts, _levels(spark), AS_OF)
     updated = ops.apply_dunning_run(t.move_lines.join(run.filter("moved").select(F.col("line_id").alias("id")), "id", "left_semi"), run)
     path = table_dir(spark, "ledger_followup", base_dir)
     rows = updated.dropDuplicates(["id"]).withColumn("month", month_column("date"))
@@ -72,7 +72,7 @@ FROM r LEFT JOIN lv ON lv.level_id = r.level_id
 def dunning_partner_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open line dates, last reminder, top level and balance per partner and company."""
     t = Tables(spark, base_dir)
-    return ops.dunning_partner_stats(t.move_lines, t.accounts, _levels(spark, t))
+    return ops.dunning_partner_stats(t.move_lines, t.accounts, _levels(spark))
 
 
 DUNNING_PARTNER_STATS_SQL = f"""
@@ -134,7 +134,7 @@ WHERE coalesce(e.amount_overdue, 0) > 1000
 def partner_latest_level(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest dunning level and latest reminder date per partner."""
     t = Tables(spark, base_dir)
-    return ops.partner_latest_level(t.move_lines, t.accounts, _levels(spark, t))
+    return ops.partner_latest_level(t.move_lines, t.accounts, _levels(spark))
 
 
 PARTNER_LATEST_LEVEL_SQL = f"""
@@ -207,7 +207,7 @@ WHERE (payment_next_action IS NOT NULL OR payment_next_action_date IS NOT NULL)
 def dunning_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channels, next action and collector per partner from the top level reached in a run."""
     t = Tables(spark, base_dir)
-    levels = _levels(spark, t)
+    levels = _levels(spark)
     run = ops.dunning_run(t.move_lines, t.accounts, levels, AS_OF)
     return ops.dunning_actions(run, levels, t.partners, AS_OF)
 
@@ -215,7 +215,7 @@ def dunning_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 def dunning_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reminder letter text per partner and company."""
     t = Tables(spark, base_dir)
-    levels = _levels(spark, t)
+    levels = _levels(spark)
     run = ops.dunning_run(t.move_lines, t.accounts, levels, AS_OF)
     names = spark.createDataFrame(sorted(COMPANY_NAMES.items()), "company_id bigint, company_name string")
     return ops.dunning_letters(run, levels, t.partners, names, AS_OF)
