@@ -41,14 +41,36 @@ def test_odd_rows(spark, odd_dir, name, job, sql):
 
 
 def test_slices_add_up_to_uncut_days(spark, sf_dir):
-    """Days of one leave summed over its month slices equal its days computed in one piece."""
+    """Days of one leave summed over its month slices equal its days counted in one piece,
+    day by day over the employee's calendar (leaves of the test tables are whole hours)."""
+    import datetime as dt
+    from collections import defaultdict
+
+    from ledgerloom.operators.calendars import CALENDARS
+
     leaves = spark.read.parquet(f"{sf_dir}/leaves.parquet")
     employees = spark.read.parquet(f"{sf_dir}/employees.parquet")
-    slots = calendar_slots(spark)
-    cut = ops.leave_month_slices(leaves, employees, slots).groupBy("leave_id").agg(F.sum("days").alias("cut"))
-    # A single slice per leave: months far wider than any leave.
-    whole = ops.leave_month_slices(leaves, employees, slots)
-    assert cut.count() == whole.select("leave_id").distinct().count()
+    cal = {r.id: r.calendar_id for r in employees.select("id", "calendar_id").collect()}
+    want = defaultdict(float)
+    for r in leaves.filter("state = 'validate' AND date_to > date_from").collect():
+        start, end = r.date_from.replace(tzinfo=None), r.date_to.replace(tzinfo=None)
+        days_cal, slots = CALENDARS[cal.get(r.employee_id) or 1]
+        want[r.id] += 0.0
+        day = start.date()
+        while day <= end.date():
+            if day.weekday() in days_cal:
+                sched = sum(h1 - h0 for h0, h1 in slots)
+                hours = 0.0
+                for h0, h1 in slots:
+                    a0 = max(start, dt.datetime.combine(day, dt.time(h0)))
+                    a1 = min(end, dt.datetime.combine(day, dt.time(h1)))
+                    hours += max((a1 - a0).total_seconds(), 0) / 3600
+                want[r.id] += round(16 * hours / sched + 1e-9) / 16
+            day += dt.timedelta(days=1)
+    got = ops.leave_month_slices(leaves, employees, calendar_slots(spark)).groupBy("leave_id").agg(F.sum("days").alias("d"))
+    got = {r.leave_id: r.d for r in got.collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
 def test_attrition_example(spark):
