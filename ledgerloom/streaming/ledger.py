@@ -73,10 +73,18 @@ def ledger_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed(read_stored(spark, clean_path, LEDGER_DDL), "move_lines")
 
 
-def account_balance_updates(lines: DataFrame) -> DataFrame:
-    """Streaming monthly balances per account: each line id counts once (kept in state,
-    however late a repeat arrives), and a late line updates its own month."""
-    posted = lines.filter(not_section() & (F.col("state") == "posted")).dropDuplicates(["id"])
+def account_balance_updates(lines: DataFrame, repeat_window: str | None = None) -> DataFrame:
+    """Streaming monthly balances per account; a late line updates its own month.
+
+    By default each line id counts once however late a repeat arrives, so every seen id
+    stays in state (use the RocksDB state store at scale). With ``repeat_window`` (for
+    example ``"30 days"``) repeats are only recognised within that time of the first
+    arrival, which bounds the state by the window."""
+    posted = lines.filter(not_section() & (F.col("state") == "posted"))
+    if repeat_window is None:
+        posted = posted.dropDuplicates(["id"])
+    else:
+        posted = posted.withWatermark("create_date", repeat_window).dropDuplicatesWithinWatermark(["id"])
     return posted.groupBy("account_id", F.trunc("date", "month").alias("month")).agg(
         F.count("*").alias("line_count"),
         F.sum("debit").cast("decimal(18,2)").alias("debit"),
@@ -85,7 +93,7 @@ def account_balance_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_account_balances(spark: SparkSession, base_dir: str, repeat_window: str | None = None) -> DataFrame:
     """Running debit and credit per account and month, upserted by (account, month) as lines
     arrive; drains the available input and returns the table."""
     path = table_dir(spark, "account_balances", base_dir)
@@ -94,7 +102,7 @@ def stream_account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
         upsert(df.withColumn("part", month_column("month")), path, ["account_id", "month"], ["part"])
 
     query = (
-        account_balance_updates(table_stream(spark, base_dir, "move_lines"))
+        account_balance_updates(table_stream(spark, base_dir, "move_lines"), repeat_window)
         .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", table_dir(spark, "_checkpoints/stream_account_balances", base_dir))

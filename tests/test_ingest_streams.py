@@ -97,3 +97,12 @@ def test_stream_restart_over_arriving_files(spark, sf_dir, fresh_tables, tmp_pat
     final = rows_of(sl.ledger_stream_ingest(spark, str(base)))
     assert 0 < first < len(final)
     assert final == rows_of(ij.ledger_ingest(spark, sf_dir))
+
+
+def test_balances_with_bounded_repeat_window(spark, sf_dir, fresh_tables):
+    """With a repeat window wider than any redelivery in the tables, the bounded-state
+    stream gives the same balances as the exact one."""
+    bounded = rows_of(sl.stream_account_balances(spark, sf_dir, repeat_window="3650 days"))
+    spark.conf.set("spark.ledgerloom.tables.dir", tempfile.mkdtemp(prefix="ledgerloom-tables-"))
+    exact = rows_of(sl.stream_account_balances(spark, sf_dir))
+    assert bounded == exact
