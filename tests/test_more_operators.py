@@ -239,3 +239,16 @@ def test_optional_audit_rules(spark):
     got = sorted((r.table, r.record_id, r.rule) for r in audits.audit_finance(budget_lines, assets, years, plans, levels).collect())
     assert got == [("dunning_levels", 11, "delay_repeated"), ("dunning_levels", 12, "delay_repeated"),
                    ("fiscal_years", 1, "dates_reversed"), ("recurring_plans", 1, "amount_not_positive")]
+
+
+def test_tables_load_from_csv_and_json_with_declared_types(spark, tmp_path):
+    from ledgerloom.sources.tables import read_table
+
+    rows = [(1, "101000", "Cash", "asset_cash", 1, None, True, False, True, [])]
+    df = spark.createDataFrame(rows, SCHEMAS["accounts"])
+    df.drop("tag_ids").write.option("header", "true").csv(str(tmp_path / "accounts.csv"))
+    df.write.json(str(tmp_path / "accounts.json"))
+    from_json = read_table(spark, str(tmp_path), "accounts", fmt="json").first()
+    assert from_json.id == 1 and from_json.active is True and from_json.tag_ids == []
+    from_csv = read_table(spark, str(tmp_path), "accounts", fmt="csv").first()
+    assert from_csv.code == "101000" and from_csv.company_id == 1 and from_csv.tag_ids is None
