@@ -269,23 +269,41 @@ def dunning_action_counts(actions: DataFrame) -> DataFrame:
     )
 
 
-LETTER_TEMPLATE = (
-    "Dear {partner_name},\n\n"
-    "Our records show that some payments on your account are still due as of {date}. "
-    "Please find the details below. If the amount has already been paid, please disregard this notice.\n\n"
-    "Best regards,\n{company_name}"
-)
+# Reminder texts by level rank; placeholders are filled per partner.
+LEVEL_TEXTS = {
+    1: (
+        "Dear {partner_name},\n\nOur records show that some payments on your account are still due as of {date}. "
+        "If the amount has already been paid, please disregard this notice.\n\nBest regards,\n{company_name}"
+    ),
+    2: (
+        "Dear {partner_name},\n\nDespite our reminder, your account is still overdue as of {date}. "
+        "Please settle the amounts below within eight days.\n\nBest regards,\n{company_name}"
+    ),
+    3: (
+        "Dear {partner_name},\n\nYour account remains overdue as of {date} after two reminders. "
+        "Without payment we will have to take further action.\n\nBest regards,\n{company_name}"
+    ),
+}
 
 
-def dunning_letters(run: DataFrame, levels: DataFrame, partners: DataFrame, company_names: DataFrame, as_of: dt.date) -> DataFrame:
-    """Letter text per partner from the greatest applicable level, placeholders filled in."""
-    texts = levels.select("level_id", "delay", F.lit(LETTER_TEMPLATE).alias("text"))
+def dunning_letters(
+    run: DataFrame, levels: DataFrame, partners: DataFrame, company_names: DataFrame, as_of: dt.date, texts: dict[int, str] | None = None
+) -> DataFrame:
+    """Letter per partner and company: the text of the greatest positive-delay level reached
+    that has a text, else the plan's first text; partner, date and company filled in."""
+    by_rank = texts or LEVEL_TEXTS
+    rank_text = F.create_map(*[x for k, v in by_rank.items() for x in (F.lit(k), F.lit(v))])
+    first_text = by_rank[min(by_rank)]
+    with_text = levels.select("level_id", "delay", rank_text[F.col("level_rank")].alias("text"))
     reached = (
         run.filter(F.col("level_id").isNotNull())
-        .join(F.broadcast(texts), "level_id")
-        .filter(F.col("delay") > 0)
+        .join(F.broadcast(with_text), "level_id")
         .groupBy("partner_id", "company_id")
-        .agg(F.max_by("text", F.struct("delay", "level_id")).alias("text"), F.max("level_id").alias("level_id"))
+        .agg(
+            F.max_by("text", F.when((F.col("delay") > 0) & F.col("text").isNotNull(), F.struct("delay", "level_id"))).alias("text"),
+            F.max_by("level_id", F.struct("delay", "level_id")).alias("level_id"),
+        )
+        .withColumn("text", F.coalesce("text", F.lit(first_text)))
     )
     names = partners.select(F.col("id").alias("partner_id"), F.col("name").alias("partner_name"))
     filled = reached.join(names, "partner_id", "left").join(F.broadcast(company_names), "company_id", "left")

@@ -252,3 +252,19 @@ def test_tables_load_from_csv_and_json_with_declared_types(spark, tmp_path):
     assert from_json.id == 1 and from_json.active is True and from_json.tag_ids == []
     from_csv = read_table(spark, str(tmp_path), "accounts", fmt="csv").first()
     assert from_csv.code == "101000" and from_csv.company_id == 1 and from_csv.tag_ids is None
+
+
+def test_letter_uses_greatest_level_reached(spark):
+    from ledgerloom.operators import dunning
+    from ledgerloom.operators.core import dunning_levels
+
+    levels = dunning_levels(spark, companies=(1,))
+    run = spark.createDataFrame(
+        [(1, 5, 1, 11, 15, D(2025, 6, 30), True), (2, 5, 1, 12, 30, D(2025, 6, 30), True), (3, 6, 1, 11, 15, D(2025, 6, 30), True)],
+        "line_id bigint, partner_id bigint, company_id bigint, level_id bigint, level_delay int, followup_date date, moved boolean",
+    )
+    partners = spark.createDataFrame([(5, "Acme"), (6, "Beta")], "id bigint, name string")
+    names = spark.createDataFrame([(1, "Our Company")], "company_id bigint, company_name string")
+    texts = {1: "First {partner_name} {date}", 2: "Second {partner_name} {company_name}"}
+    got = {r.partner_id: r.letter for r in dunning.dunning_letters(run, levels, partners, names, D(2025, 6, 30), texts).collect()}
+    assert got == {5: "Second Acme Our Company", 6: "First Beta 2025-06-30"}
