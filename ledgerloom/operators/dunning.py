@@ -243,7 +243,7 @@ def dunning_actions(run: DataFrame, levels: DataFrame, partners: DataFrame, as_o
     )
     out = top.join(p, "partner_id", "left")
     manual = F.col("manual_action")
-    return out.select(
+    actions = out.select(
         "partner_id",
         "level_id",
         "send_email",
@@ -257,6 +257,10 @@ def dunning_actions(run: DataFrame, levels: DataFrame, partners: DataFrame, as_o
         ).alias("next_action_date"),
         F.col("payment_responsible_id").alias("responsible_id"),
     )
+    per_owner = actions.groupBy("responsible_id").agg(F.count("*").alias("owner_partner_count"))
+    return actions.join(per_owner, actions["responsible_id"].eqNullSafe(per_owner["responsible_id"]), "left").select(
+        actions["*"], "owner_partner_count"
+    )
 
 
 def dunning_action_counts(actions: DataFrame) -> DataFrame:
