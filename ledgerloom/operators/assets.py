@@ -230,11 +230,13 @@ def depreciation_entries_grouped(board: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def asset_analysis(assets: DataFrame) -> DataFrame:
-    """Per category of active assets: gross value, posted and unposted amounts and counts."""
-    a = with_posted_summary(assets.filter(F.col("active")))
-    return a.groupBy("category_id").agg(
-        F.min("category_name").alias("category_name"),
+def asset_analysis(assets: DataFrame, by: str = "category_id") -> DataFrame:
+    """Per group of active assets (``by``: ``category_id``, ``company_id``, ``asset_id`` or
+    ``month`` of purchase): gross value, posted and unposted amounts and counts."""
+    a = with_posted_summary(assets.filter(F.col("active"))).withColumn("asset_id", F.col("id")).withColumn("month", F.trunc("date", "month"))
+    extra = [F.min("category_name").alias("category_name")] if by == "category_id" else []
+    return a.groupBy(by).agg(
+        *extra,
         F.count("*").alias("asset_count"),
         money_sum("value").alias("gross_value"),
         money_sum("posted_amount").alias("posted_amount"),

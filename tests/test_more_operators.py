@@ -268,3 +268,14 @@ def test_letter_uses_greatest_level_reached(spark):
     texts = {1: "First {partner_name} {date}", 2: "Second {partner_name} {company_name}"}
     got = {r.partner_id: r.letter for r in dunning.dunning_letters(run, levels, partners, names, D(2025, 6, 30), texts).collect()}
     assert got == {5: "Second Acme Our Company", 6: "First Beta 2025-06-30"}
+
+
+def test_asset_analysis_groupings_agree(spark, sf_dir):
+    from ledgerloom.operators import assets as asset_ops
+
+    assets = spark.read.parquet(f"{sf_dir}/assets.parquet")
+    totals = set()
+    for by in ("category_id", "company_id", "asset_id", "month"):
+        r = asset_ops.asset_analysis(assets, by).agg(F.sum("gross_value"), F.sum("posted_amount"), F.sum("unposted_count")).first()
+        totals.add(tuple(r))
+    assert len(totals) == 1
