@@ -81,12 +81,13 @@ def dunning_partner_stats(move_lines: DataFrame, accounts: DataFrame, levels: Da
     )
 
 
-def dunning_analysis(move_lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Open receivable debit, credit and balance by company, dunning level and reminder month."""
-    lines = open_receivables(move_lines, accounts, ["company_id", "followup_line_id", "followup_date"])
-    return lines.groupBy(
-        "company_id", F.col("followup_line_id").alias("level_id"), F.trunc("followup_date", "month").alias("reminder_month")
-    ).agg(
+def dunning_analysis(move_lines: DataFrame, accounts: DataFrame, by: tuple[str, ...] = ("company_id", "level_id", "reminder_month")) -> DataFrame:
+    """Open receivable debit, credit and balance grouped by ``by``: any of company_id,
+    level_id, reminder_month (first day of the reminder's month) and partner_id."""
+    lines = open_receivables(move_lines, accounts, ["company_id", "partner_id", "followup_line_id", "followup_date"]).select(
+        "*", F.col("followup_line_id").alias("level_id"), F.trunc("followup_date", "month").alias("reminder_month")
+    )
+    return lines.groupBy(*by).agg(
         F.count("*").alias("line_count"),
         money_sum("debit").alias("debit"),
         money_sum("credit").alias("credit"),
