@@ -18,7 +18,7 @@ WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0
 ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")  # split off after an apostrophe
 NONE = np.int64(1) << 62
 CHUNK = 4 << 20
-MEMORY = 4 << 20  # ids of pieces that a process keeps for later texts
+MEMORY = 4 << 20  # ids of pieces that a task keeps for later texts
 
 
 def piece_starts(points: np.ndarray, firsts: np.ndarray, kinds: np.ndarray) -> np.ndarray:
@@ -180,12 +180,12 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id and the ids of its whole text, without special tokens; NULL is an empty text with
     no ids. Each row is encoded by itself, repeated or not; other columns are not read."""
-    tables = docs.sparkSession.sparkContext.broadcast(BytePairs(ranks))
+    tables = BytePairs(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, bounds in chunks(batch.column("text"), CHUNK):
-                ids, at = tables.value.encode(data, bounds)
+                ids, at = tables.encode(data, bounds)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids.astype(np.int32)))], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
@@ -193,7 +193,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id, ids and the bytes that they stand for, as ``decoded``. NULL ids have none."""
-    tables = encoded.sparkSession.sparkContext.broadcast(BytePairs(ranks))
+    tables = BytePairs(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +203,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             flat, row = column.flatten().to_numpy(), 0
             while row < len(sizes):
                 end = max(row + 1, int(np.searchsorted(cuts, cuts[row] + (CHUNK >> 2), "right")) - 1)
-                data, ends = tables.value.decode(flat[cuts[row] : cuts[end]])
+                data, ends = tables.decode(flat[cuts[row] : cuts[end]])
                 at = np.append(0, ends)[cuts[row : end + 1] - cuts[row]].astype(np.int32)
                 texts = pa.Array.from_buffers(pa.binary(), end - row, [None, pa.py_buffer(at), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), batch.column("ids").slice(row, end - row), texts], ["doc_id", "ids", "decoded"])

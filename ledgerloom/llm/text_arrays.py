@@ -16,6 +16,7 @@ ROW_BITS = 12  # a chunk holds at most so many texts that sorts can carry their
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -74,11 +75,12 @@ def chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iter
         row = end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, lower: bool = True, signs: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and start of every word (a run of bytes other than white space), and the position
-    of each text's first word with the end of the last. ``lower`` ignores the case of A to Z."""
+    of each text's first word with the end of the last. ``lower`` ignores the case of A to Z;
+    without ``signs``, ASCII signs part words like white space."""
     counts = np.zeros(len(bounds), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~(_SPACE if signs else _SIGN)[data]
     if not inside.any():
         return np.empty(0, np.uint64), np.empty(0, np.int64), counts
     first = inside.copy()
