@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from .text_arrays import _BYTE, _POWERS, chunks, mix
 
@@ -171,10 +171,10 @@ class BytePairs:
         return self.data[np.repeat(self.bounds[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], ends
 
 
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
+def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: on each line a token in base64 and its rank."""
-    lines = spark.read.text(path).collect()
-    return {base64.b64decode(token): int(rank) for token, rank in (row.value.split() for row in lines if row.value)}
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -82,29 +82,48 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary()), batch.column("label").slice(row, end - row)], ["terms", "label"])
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, most: int = 8000) -> DataFrame:
-    """doc_id and score, from 0 to 1: the likelier ``label`` 1 is for its whole text.
-
-    ``labelled`` has doc_id and label (1 good, 0 bad) to learn from. Up to ``most`` of its rows,
-    chosen by a hash of doc_id, are kept as vectors of a latent space (terms weighted by their
-    rarity in all documents, reduced to the main axes); each document is compared with all of
-    them. NULL is an empty text, which has a score like any other. Rows with NULL label or
-    doc_id teach nothing; without any label every score is 0.5. Each row of ``docs`` is scored
-    by itself, repeated or not; other columns are not read.
+def learn_quality(docs: DataFrame, labelled: DataFrame, most: int = 8000) -> Votes | None:
+    """Votes of ``labelled`` (doc_id, label: 1 good, 0 bad), or None without any label.
+
+    Up to ``most`` of its rows, chosen by a hash of doc_id, are kept as vectors of a latent
+    space: terms weighted by their rarity in all documents, reduced to the main axes. Rows with
+    NULL label or doc_id teach nothing.
     """
-    texts = docs.select("doc_id", "text")
     chosen = labelled.filter("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    texts = docs.select("doc_id", "text")
     sample = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_vectors, "terms binary, label int").toPandas()
     if sample.empty:
-        return texts.select("doc_id", F.lit(0.5).alias("score"))
+        return None
     counts = texts.mapInArrow(_document_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas().sort_values("term")["n"].to_numpy()
     known = np.frombuffer(b"".join(sample["terms"]), np.float32).reshape(-1, TERMS)
-    votes = Votes(np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 1, known, sample["label"].to_numpy())
+    return Votes(np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 1, known, sample["label"].to_numpy())
+
+
+def _scores(votes: Votes | None, column: pa.Array) -> np.ndarray:
+    return np.concatenate([np.empty(0), *(votes.score(found) for _, _, found in terms(column))]) if votes else np.full(len(column), 0.5)
+
+
+def score_quality(docs: DataFrame, votes: Votes | None) -> DataFrame:
+    """doc_id and score, from 0 to 1: the likelier label 1 is for its whole text.
+
+    Each document is compared with all vectors of ``votes``. NULL is an empty text, which has a
+    score like any other; without votes every score is 0.5. Each row is scored by itself,
+    repeated or not; other columns are not read.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, found in terms(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), pa.array(votes.score(found))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_scores(votes, batch.column("text")))], ["doc_id", "score"])
+
+    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+
+
+def of_quality(docs: DataFrame, votes: Votes | None, least: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(votes, batch.column(batch.schema.get_field_index("text"))) >= least))
 
-    return texts.mapInArrow(score, "doc_id long, score double")
+    return docs.mapInArrow(keep, docs.schema)
