@@ -17,8 +17,8 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")  # split off after an apostrophe
 NONE = np.int64(1) << 62
-CHUNK = 4 << 20
-MEMORY = 4 << 20  # ids of pieces that a task keeps for later texts
+CHUNK = 1 << 20
+MEMORY = 2 << 20  # ids of pieces that a task keeps for later texts
 
 
 def piece_starts(points: np.ndarray, firsts: np.ndarray, kinds: np.ndarray) -> np.ndarray:
