@@ -3,8 +3,9 @@
 A suffix array over every byte would sort more rows than the corpus has bytes. Here only
 positions that the text itself picks are ranked at first, by the 16 bytes from there; as
 equal strings pick equal positions, a string whose position is unique at 16 bytes is unique.
-The others grow: first to all strings of full length that pick the position, taken as one,
-and where that is not found elsewhere, to each string of full length alone.
+The others double: of a repeated string, 17 more bytes to the left or to the right repeat
+too. Those that do grow to full length: first all strings that pick the position as one, and
+where that is not found elsewhere, each string alone.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import saved
-from .text_arrays import _BYTE, _POWERS, chunks, mix, spans_of_rows, window_hashes
+from .text_arrays import _BYTE, _POWERS, chunks, mix, window_hashes
 
 WIDTH, SEED = 50, 16
-CHUNK = 4 << 20
-RANKED = "part int, ranks array<long>, wholes array<int>, docs array<long>, starts array<int>, sizes array<short>, states array<byte>"
+CHUNK = 1 << 19
+HALF = (WIDTH - SEED + 1) // 2
+ARRAYS = ("ranks", "wholes", "lefts", "rights", "docs", "starts", "sizes", "states")
+RANKED = "part int, ranks array<int>, wholes array<int>, lefts array<byte>, rights array<byte>, docs array<long>, starts array<int>, sizes array<byte>, states array<byte>"
 SPANS = "doc_id long, start int, end int, open boolean"
 ALONE, SHARED, COVERED = 0, 1, 2  # not yet met elsewhere; met in another document; in an earlier one as a whole
 
@@ -50,41 +53,66 @@ def picked(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first[keep], last[keep], place[first[keep]]
 
 
-def judged(ranks: np.ndarray, wholes: np.ndarray, docs: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows in order of rank, whole and document, and their new states: COVERED if an
-    earlier document has the whole, else SHARED if what is left of the rank is in several."""
-    order = np.lexsort((docs, wholes, ranks))
-    ranks, wholes, docs, states = ranks[order], wholes[order], docs[order], states[order].copy()
-    fresh_rank = np.ones(len(ranks), bool)
-    fresh_rank[1:] = ranks[1:] != ranks[:-1]
-    fresh = fresh_rank.copy()
-    fresh[1:] |= wholes[1:] != wholes[:-1]
-    earliest = docs[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]] if len(docs) else docs
-    states[docs > earliest] = COVERED
-    left = states != COVERED
-    groups = np.cumsum(fresh_rank) - 1
-    if left.any():
-        heads = np.flatnonzero(np.concatenate([[True], np.diff(groups[left]) > 0]))
-        low, high = np.minimum.reduceat(docs[left], heads), np.maximum.reduceat(docs[left], heads)
-        met = (low != high) | (np.maximum.reduceat(states[left], heads) == SHARED)
-        states[np.flatnonzero(left)[np.repeat(met, np.diff(np.append(heads, left.sum())))]] = SHARED
-    return order, states
-
-
-def _packed(parts: int, ranks, wholes, docs, starts, sizes) -> pa.RecordBatch | None:
-    """One row for each range of ranks. What the chunk itself settles travels without its rank:
-    of strings that many documents have, each chunk sends the earliest."""
+def several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether each key is found in more than one document."""
+    order = np.argsort(keys, kind="stable")
+    heads = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
+    met = np.minimum.reduceat(docs[order], heads) != np.maximum.reduceat(docs[order], heads)
+    out = np.empty(len(keys), bool)
+    out[order] = np.repeat(met, np.diff(np.append(heads, len(keys))))
+    return out
+
+
+def judged(ranks: np.ndarray, wholes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, docs: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """New states: COVERED if an earlier document has the same rank and whole, else SHARED if
+    the rank with its left or its right side is in several of those left."""
+    states = states.copy()
+    if not len(ranks):
+        return states
+    keys = ranks.astype(np.uint64) << np.uint64(32) | wholes.astype(np.uint64)
+    order = np.lexsort((docs, keys))
+    fresh = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
+    earliest = docs[order][np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
+    states[order[docs[order] > earliest]] = COVERED
+    left = np.flatnonzero(states != COVERED)
+    rank = ranks[left].astype(np.uint64) << np.uint64(8)
+    met = several(rank | lefts[left], docs[left]) | several(rank | rights[left], docs[left])
+    states[left[met]] = SHARED
+    return states
+
+
+def _packed(parts: int, ranks, wholes, lefts, rights, docs, starts, sizes) -> pa.RecordBatch | None:
+    """One row for each range of ranks. What the chunk itself settles goes along as it is: of
+    strings that many documents have, each chunk asks for the earliest alone."""
     if not len(ranks):
         return None
-    order, states = judged(ranks, wholes, docs, np.zeros(len(ranks), np.int8))
-    ranks, wholes, docs, starts, sizes = (x[order] for x in (ranks, wholes, docs, starts, sizes))
     part = ((ranks >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-    cuts = np.searchsorted(part, np.arange(parts + 1)).astype(np.int32)
+    ranks, wholes, lefts, rights = ranks.astype(np.uint32), wholes.astype(np.uint32), lefts.astype(np.uint8), rights.astype(np.uint8)
+    states = judged(ranks, wholes, lefts, rights, docs, np.zeros(len(ranks), np.int8))
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1)).astype(np.int32)
     full = np.flatnonzero(np.diff(cuts))
     at = pa.array(np.append(cuts[full], cuts[-1]))
-    columns = (ranks.view(np.int64), wholes.astype(np.int32), docs, starts.astype(np.int32), sizes.astype(np.int16), states)
-    names = ["part", "ranks", "wholes", "docs", "starts", "sizes", "states"]
-    return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *(pa.ListArray.from_arrays(at, pa.array(x)) for x in columns)], names)
+    columns = (ranks.view(np.int32), wholes.view(np.int32), lefts.view(np.int8), rights.view(np.int8), docs, starts.astype(np.int32), sizes.astype(np.int8), states)
+    return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *(pa.ListArray.from_arrays(at, pa.array(x[order])) for x in columns)], ["part", *ARRAYS])
+
+
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are unpacked at a time."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+
+def _squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, for the way to their spans."""
+    for batch in _slices(batches):
+        texts = [text.as_buffer() if text.is_valid else pa.py_buffer(b"") for text in batch.column("text")]
+        packed = pa.array([pa.compress(text, "zstd", asbytes=True) for text in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([text.size for text in texts]), packed], ["doc_id", "size", "packed"])
+
+
+def _texts(batch: pa.RecordBatch) -> pa.Array:
+    return pa.array([pa.decompress(x.as_buffer(), size, "zstd", asbytes=True) for x, size in zip(batch.column("packed"), batch.column("size").to_pylist())], pa.large_binary())
 
 
 def _ranked(parts: int):
@@ -99,7 +127,9 @@ def _ranked(parts: int):
                 np.cumsum(_BYTE[data] * _POWERS.up[: len(data)], out=total[1:])
                 whole = mix((total[last + WIDTH] - total[first]) * _POWERS.down[first] + ((place - first) * 64 + last - first).astype(np.uint64))
                 rows = np.searchsorted(bounds, first, "right") - 1
-                out = _packed(parts, window_hashes(data, SEED)[place], whole >> np.uint64(33), ids[row:end][rows], first - bounds[rows], last - first)
+                double = window_hashes(data, SEED + HALF) if len(data) >= SEED + HALF else np.zeros(1, np.uint64)
+                sides = (double[np.clip(at, 0, len(double) - 1)] & np.uint64(255) for at in (place - HALF, place))
+                out = _packed(parts, window_hashes(data, SEED)[place], whole >> np.uint64(32), *sides, ids[row:end][rows], first - bounds[rows], last - first)
                 if out is not None:
                     yield out
 
@@ -108,9 +138,9 @@ def _ranked(parts: int):
 
 def _grown(parts: int):
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             ids, runs = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("runs")
-            for row, end, data, bounds in chunks(batch.column("text"), CHUNK):
+            for row, end, data, bounds in chunks(_texts(batch), CHUNK):
                 mine = runs.slice(row, end - row)
                 counts = mine.value_lengths().to_numpy(zero_copy_only=False)
                 flat = mine.flatten()
@@ -121,7 +151,7 @@ def _grown(parts: int):
                 rows = rows[each]
                 ranks = window_hashes(data, WIDTH)[bounds[rows] + starts] if len(rows) else np.empty(0, np.uint64)
                 zero = np.zeros(len(ranks), np.int32)
-                out = _packed(parts, ranks, zero, ids[row:end][rows], starts, zero)
+                out = _packed(parts, ranks, ranks >> np.uint64(32), zero, zero, ids[row:end][rows], starts, zero)
                 if out is not None:
                     yield out
 
@@ -132,11 +162,10 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Judges each range of ranks as a whole; rows come sorted by range."""
 
     def judge(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ranks, wholes, docs, starts, sizes, states = (np.concatenate([r.column(k).flatten().to_numpy() for r in rows]) for k in ("ranks", "wholes", "docs", "starts", "sizes", "states"))
-        done = states == COVERED
-        order, new = judged(ranks.view(np.uint64)[~done], wholes[~done], docs[~done], states[~done])
-        docs, starts, sizes = (np.concatenate([x[done], x[~done][order]]) for x in (docs, starts, sizes))
-        new = np.concatenate([states[done], new])
+        ranks, wholes, lefts, rights, docs, starts, sizes, states = (np.concatenate([r.column(k).flatten().to_numpy() for r in rows]) for k in ARRAYS)
+        new, asked = states.copy(), states != COVERED
+        sides = (x[asked].view(np.uint8) for x in (lefts, rights))
+        new[asked] = judged(ranks[asked].view(np.uint32), wholes[asked].view(np.uint32), *sides, docs[asked], states[asked])
         keep = new != ALONE
         docs, starts, ends, new = docs[keep], starts[keep], (starts + sizes.astype(np.int32) + WIDTH)[keep], new[keep]
         order = np.lexsort((starts, new, docs))
@@ -160,10 +189,10 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         kept, spans = [], []
-        for text, runs in zip(batch.column("text"), batch.column("runs")):
-            raw = text.as_buffer().to_pybytes() if text.is_valid else b""
+        for text, runs in zip(_texts(batch), batch.column("runs")):
+            raw = text.as_py()
             merged: list[list[int]] = []
             if runs.is_valid:
                 flat = runs.values
@@ -190,8 +219,8 @@ def without_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """
     spark = docs.sparkSession
     parts = parts or 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select("doc_id", "text")
-    known = docs.filter("doc_id IS NOT NULL")
+    texts = docs.select("doc_id", "text")
+    packed = texts.mapInArrow(_squeezed, "doc_id long, size long, packed binary")
 
     def judge(ranks: DataFrame) -> DataFrame:
         return saved(ranks.repartition("part").sortWithinPartitions("part").mapInArrow(_settled, SPANS))
@@ -199,8 +228,8 @@ def without_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
     def by_document(spans: DataFrame) -> DataFrame:
         return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 
-    runs = judge(known.mapInArrow(_ranked(parts), RANKED))
+    runs = judge(texts.filter("doc_id IS NOT NULL").mapInArrow(_ranked(parts), RANKED))
     open_runs = by_document(runs.filter("open").distinct())
-    strings = judge(known.join(open_runs, "doc_id").mapInArrow(_grown(parts), RANKED))
+    strings = judge(packed.join(open_runs, "doc_id").mapInArrow(_grown(parts), RANKED))
     covered = by_document(runs.filter("NOT open").unionByName(strings.filter("NOT open")))
-    return docs.join(covered, "doc_id", "left").mapInArrow(_cut, "doc_id long, removed array<struct<start int, end int>>, kept binary")
+    return packed.join(covered, "doc_id", "left").mapInArrow(_cut, "doc_id long, removed array<struct<start int, end int>>, kept binary")
