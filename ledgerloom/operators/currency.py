@@ -9,6 +9,8 @@ currency holding most rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ..functions.money import money
 from .core import ledger_lines
 
 RATE = "decimal(24,10)"
+OPEN_END = dt.date(2100, 1, 1)  # the last rate of a pair is valid up to here
 
 
 def implied_rates(move_lines: DataFrame, company_currencies: DataFrame) -> DataFrame:
@@ -35,8 +38,8 @@ def implied_rates(move_lines: DataFrame, company_currencies: DataFrame) -> DataF
     return per_day.select("currency_id", "base_currency_id", "date", (F.col("_b") / F.col("_a")).cast(RATE).alias("rate"))
 
 
-def daily_rates(rates: DataFrame, last_day) -> DataFrame:
-    """Every day from each rate's date until the next rate of its pair (or ``last_day``)."""
+def daily_rates(rates: DataFrame, last_day: dt.date = OPEN_END) -> DataFrame:
+    """Every day from each rate's date until the next rate of its pair; the last rate stays valid."""
     w = Window.partitionBy("currency_id", "base_currency_id").orderBy("date")
     nxt = F.lead("date").over(w)
     ranged = rates.select("currency_id", "base_currency_id", "date", "rate", F.coalesce(F.date_sub(nxt, 1), F.lit(last_day)).alias("_until"))
@@ -46,7 +49,7 @@ def daily_rates(rates: DataFrame, last_day) -> DataFrame:
     )
 
 
-def convert_currency(rows: DataFrame, rates: DataFrame, target_currency: int, amount: str, currency: str, date: str, last_day) -> DataFrame:
+def convert_currency(rows: DataFrame, rates: DataFrame, target_currency: int, amount: str, currency: str, date: str, last_day: dt.date = OPEN_END) -> DataFrame:
     """Adds ``converted`` (``amount`` in ``target_currency``), ``rate`` and ``rate_date``. A row
     already in the target currency keeps its amount; a rate quoted either way round is used;
     rows dated before the first rate get NULL."""

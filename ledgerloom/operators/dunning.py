@@ -228,12 +228,13 @@ def level_actions(levels: DataFrame) -> DataFrame:
 
 
 def dunning_actions(run: DataFrame, levels: DataFrame, partners: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per partner: channels of the top level reached in the run, the collector, and the next
-    action. A manual action appends its note to the partner's pending action, keeping an
+    """Per partner with a line escalated in the run: channels of the top level reached, the
+    collector, and the next action. A manual action appends its note to the partner's pending action, keeping an
     existing date and collector."""
     acts = F.broadcast(level_actions(levels))
     top = (
-        run.filter(F.col("level_id").isNotNull())
+        run.join(run.filter("moved").select("partner_id").distinct(), "partner_id", "left_semi")
+        .filter(F.col("level_id").isNotNull())
         .join(acts, "level_id")
         .groupBy("partner_id")
         .agg(F.max_by(F.struct("level_id", "send_email", "send_letter", "manual_action", "manual_action_note"), F.struct("delay", "level_id")).alias("t"))
@@ -294,14 +295,15 @@ LEVEL_TEXTS = {
 def dunning_letters(
     run: DataFrame, levels: DataFrame, partners: DataFrame, company_names: DataFrame, as_of: dt.date, texts: dict[int, str] | None = None
 ) -> DataFrame:
-    """Letter per partner and company: the text of the greatest positive-delay level reached
+    """Letter per partner and company with a line escalated in the run: the text of the greatest positive-delay level reached
     that has a text, else the plan's first text; partner, date and company filled in."""
     by_rank = texts or LEVEL_TEXTS
     rank_text = F.create_map(*[x for k, v in by_rank.items() for x in (F.lit(k), F.lit(v))])
     first_text = by_rank[min(by_rank)]
     with_text = levels.select("level_id", "delay", rank_text[F.col("level_rank")].alias("text"))
     reached = (
-        run.filter(F.col("level_id").isNotNull())
+        run.join(run.filter("moved").select("partner_id", "company_id").distinct(), ["partner_id", "company_id"], "left_semi")
+        .filter(F.col("level_id").isNotNull())
         .join(F.broadcast(with_text), "level_id")
         .groupBy("partner_id", "company_id")
         .agg(

@@ -16,7 +16,7 @@ from ..session import checkpoint_root
 from .core import distinct_settlements
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component label (smallest node id) of every node of an undirected edge list (a, b).
 
     Min-label propagation with pointer jumping: each round a node takes the smallest
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     ).filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     nodes = both.select(F.col("src").alias("node")).unionByName(edges.select(F.col("a").alias("node"))).distinct()
     labels = nodes.withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         hooked = (
             both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst")
             .groupBy("src")
@@ -66,7 +66,7 @@ def reconciliation_groups(partial_reconciles: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_closure(rows: DataFrame, id_col: str = "id", parent_col: str = "parent_id", max_depth: int = 1000) -> DataFrame:
+def ancestor_closure(rows: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
     """Every ancestor of every row by following ``parent_col``: (node_id, ancestor_id, depth,
     in_cycle). A walk stops at a NULL parent, at a parent that is not a row (which still
     gets its own link), or before an id already on its path. ``in_cycle`` marks nodes
@@ -85,7 +85,7 @@ def ancestor_closure(rows: DataFrame, id_col: str = "id", parent_col: str = "par
     )
     found = [frontier.select("node_id", "ancestor_id", "depth")]
     cycles = []
-    for _ in range(max_depth):
+    while True:
         step = frontier.join(parent, frontier["ancestor_id"] == parent["pid"]).filter(F.col("pparent").isNotNull())
         cycles.append(step.filter(F.col("pparent") == F.col("node_id")).select("node_id"))
         nxt = step.filter(~F.array_contains(F.array_append("path", F.col("ancestor_id")), F.col("pparent"))).select(

@@ -96,9 +96,9 @@ def _check_codes(rules: tuple[SalaryRule, ...]) -> None:
 
 
 def slip_contracts(slips: DataFrame, contracts: DataFrame) -> DataFrame:
-    """(slip, contract) pairs of non-cancelled slips: the slip's own contract, else every
+    """(slip, contract) pairs: the slip's own contract, else every
     contract of the employee overlapping the slip period (inclusive, open end)."""
-    s = slips.filter(F.col("state") != "cancel").select(
+    s = slips.select(
         F.col("id").alias("slip_id"), "employee_id", F.col("contract_id").alias("slip_contract_id"),
         "date_from", "date_to", "state", "credit_note", "inputs",
     )
@@ -119,7 +119,7 @@ def _input_sum(code: str) -> Column:
 
 
 def evaluate_rules(slip_contracts_df: DataFrame, rules: tuple[SalaryRule, ...] = DEFAULT_RULES) -> DataFrame:
-    """Adds ``rule_<CODE>`` (unrounded total, NULL when the rule does not apply) and
+    """Adds ``rule_<CODE>`` (total in cents, NULL when the rule does not apply) and
     ``cat_<CATEGORY>`` columns by running the rules in sequence order."""
     _check_codes(rules)
     ordered = sorted(rules, key=lambda r: (r.sequence, r.code))
@@ -133,7 +133,7 @@ def evaluate_rules(slip_contracts_df: DataFrame, rules: tuple[SalaryRule, ...] =
         applies = F.lit(True) if r.structures is None else F.col("struct_code").isin(list(r.structures))
         if r.condition:
             applies = applies & F.coalesce(F.expr(r.condition), F.lit(False))
-        total = F.when(applies, F.expr(r.amount).cast(WORK_TOTAL))
+        total = F.when(applies, round_money(F.expr(r.amount)).cast(WORK_TOTAL))
         df = df.withColumn(f"rule_{r.code}", total).withColumn(
             f"cat_{r.category}", (F.col(f"cat_{r.category}") + F.coalesce(F.col(f"rule_{r.code}"), F.lit(0))).cast(WORK_TOTAL)
         )
@@ -141,8 +141,8 @@ def evaluate_rules(slip_contracts_df: DataFrame, rules: tuple[SalaryRule, ...] =
 
 
 def payslip_lines(slip_contracts_df: DataFrame, rules: tuple[SalaryRule, ...] = DEFAULT_RULES) -> DataFrame:
-    """One row per (slip, contract, applicable rule) with the total in cents."""
-    evaluated = evaluate_rules(slip_contracts_df, rules)
+    """One row per (slip, contract, applicable rule) with the total in cents; cancelled slips have none."""
+    evaluated = evaluate_rules(slip_contracts_df.filter(F.col("state") != "cancel"), rules)
     ordered = sorted(rules, key=lambda r: (r.sequence, r.code))
     entries = F.array(
         *[

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from .core import RECEIVABLE, accounts_of_types, distinct_settlements, ledger_lines, not_section, on_accounts
 
-# log2 of the HLL sketch size: 2^12 registers, about 1.6 % standard error; small sets
+# log2 of the HLL sketch size: 2^14 registers, about 0.8 % standard error; small sets
 # are kept as exact lists of hashed values.
-HLL_LG_K = 12
+HLL_LG_K = 14
 # Relative rank error of the quantile sketch is 1 / accuracy.
 QUANTILE_ACCURACY = 10000
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..operators import currency as ops
 from ..operators.core import company_currencies, ledger_lines
 from ..sources.tables import Tables
-from .common import PERIOD_TO
 
 # Currency that all ledger amounts are reported in.
 REPORTING_CURRENCY = 2
@@ -21,7 +20,7 @@ def currency_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     cc = company_currencies(spark)
     rates = ops.implied_rates(t.move_lines, cc)
     lines = ledger_lines(t.move_lines, ["company_id", "date", "debit", "credit"]).join(F.broadcast(cc), "company_id")
-    converted = ops.convert_currency(lines, rates, REPORTING_CURRENCY, "balance", "company_currency_id", "date", PERIOD_TO)
+    converted = ops.convert_currency(lines, rates, REPORTING_CURRENCY, "balance", "company_currency_id", "date")
     return converted.select(
         F.col("id").alias("line_id"), "company_id", "date", F.col("company_currency_id").alias("currency_id"), "balance",
         F.lit(REPORTING_CURRENCY).cast("bigint").alias("target_currency_id"), "rate", "rate_date", "converted",

@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ def table_dir(spark: SparkSession, name: str, source: str) -> str:
     """Where a job's output table built from the tables in ``source`` lives: under
     ``spark.ledgerloom.tables.dir`` when set, else under the shared checkpoint folder, in a
     folder named after the source so outputs of different inputs never mix."""
-    tag = "src-" + hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = "src-" + hashlib.sha1((source if "://" in source else os.path.abspath(source)).encode()).hexdigest()[:12]
     root = spark.conf.get(TABLES_CONF, None)
     return os.path.join(root, tag, name) if root else work_dir(spark, "tables", tag, name)
 
@@ -41,20 +43,30 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def upsert(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str]) -> None:
     """Merge ``df`` (unique by ``keys``) into the table at ``path``: incoming rows replace
-    stored rows with the same key; untouched partitions are left as they are."""
+    stored rows with the same key, in whichever partition those are; other partitions are
+    left as they are. Should a partition lose its last row, the whole table is written anew."""
     spark = df.sparkSession
-    incoming = df
     if not table_exists(spark, path):
-        _rebalanced(incoming, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        _rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
     checkpoint_root(spark)
+    incoming = df.checkpoint()
     stored = spark.read.schema(incoming.schema).parquet(path)
-    touched = incoming.select(*partition_by).distinct()
-    kept = stored.join(touched, list(partition_by), "left_semi").join(incoming.select(*keys), list(keys), "left_anti")
+    new_keys = incoming.select(*keys)
+    left = stored.join(new_keys, list(keys), "left_semi").select(*partition_by).distinct().checkpoint()
+    touched = left.unionByName(incoming.select(*partition_by)).distinct()
+    others = stored.join(new_keys, list(keys), "left_anti")
+    kept = others.join(touched, _same(others, touched, partition_by), "left_semi")
     merged = kept.unionByName(incoming.select(*stored.columns)).checkpoint()
-    _rebalanced(merged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        *partition_by
-    ).parquet(path)
+    emptied = not left.join(merged, _same(left, merged, partition_by), "left_anti").isEmpty()
+    rows = others.unionByName(incoming.select(*stored.columns)).checkpoint() if emptied else merged
+    mode = "static" if emptied else "dynamic"
+    _rebalanced(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(path)
+
+
+def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> F.Column:
+    """Equal in all ``columns``, NULL being equal to NULL."""
+    return reduce(and_, (left[c].eqNullSafe(right[c]) for c in columns))
 
 
 def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Stage-change activities as changes arrive (Structured Streaming).
 
-A redelivered change (same change id) is dropped by a watermark-bounded de-duplication
-on the change time, so state stays bounded; triggers and group members are static
-tables joined to the stream; tasks are upserted by (change, activity, user).
+Triggers and group members are static tables joined to the stream; tasks are upserted by
+(change, activity, user), so a redelivered change replaces its own tasks however late it
+comes, and the stream keeps no state.
 """
 
 from __future__ import annotations
@@ -14,15 +14,14 @@ from ..sources.sinks import month_column, read_stored, upsert
 
 
 def stream_stage_activities(
-    spark: SparkSession, changes: DataFrame, triggers: DataFrame, members: DataFrame, out_path: str, checkpoint: str,
-    redelivery_window: str = "1 day",
+    spark: SparkSession, changes: DataFrame, triggers: DataFrame, members: DataFrame, out_path: str, checkpoint: str
 ) -> DataFrame:
     """Runs the stream until the available changes are drained; returns the task table."""
-    deduped = changes.withWatermark("ts", redelivery_window).dropDuplicatesWithinWatermark(["change_id"])
-    tasks = crm.stage_activities(deduped, triggers, members)
+    tasks = crm.stage_activities(changes, triggers, members)
 
     def write(df: DataFrame, _epoch: int) -> None:
-        upsert(df.withColumn("month", month_column("date_deadline")), out_path, ["change_id", "summary", "user_id"], ["month"])
+        keys = ["change_id", "summary", "user_id"]
+        upsert(df.dropDuplicates(keys).withColumn("month", month_column("date_deadline")), out_path, keys, ["month"])
 
     query = tasks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -118,3 +118,19 @@ def test_free_form_payroll_jobs(spark, sf_dir):
     assert unbalanced.count() == 0
     assert pj.payslip_details(spark, sf_dir).filter("row_type = 'category'").count() > 0
     assert pj.contribution_register(spark, sf_dir).filter("row_type = 'total'").count() > 0
+
+
+def test_cancelled_slips_keep_worked_days_but_have_no_lines(spark, sf_dir):
+    slips, contracts = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("payslips", "contracts"))
+    pairs = ops.slip_contracts(slips.filter("state = 'cancel'"), contracts)
+    assert pairs.count() > 0 and ops.payslip_lines(pairs).count() == 0
+
+
+def test_totals_of_one_slip_add_up_to_the_cent(spark, sf_dir):
+    contracts = spark.read.parquet(f"{sf_dir}/contracts.parquet").filter("struct_code = 'ME'").limit(1)
+    slips = spark.read.parquet(f"{sf_dir}/payslips.parquet").filter("state = 'done'").limit(1)
+    contracts = contracts.selectExpr("* EXCEPT (wage)", "CAST(3333.33 AS DECIMAL(18,2)) AS wage")
+    slips = slips.drop("contract_id").crossJoin(contracts.selectExpr("id AS contract_id"))
+    lines = ops.payslip_lines(ops.slip_contracts(slips, contracts)).collect()
+    net = next(r.total for r in lines if r.code == "NET")
+    assert net == sum(r.total for r in lines if r.category in ("BASIC", "ALW", "DED"))
