@@ -48,6 +48,9 @@ class Powers:
     def __init__(self) -> None:
         self.up = self.down = np.empty(0, np.uint64)
 
+    def __reduce__(self) -> tuple:
+        return Powers, ()  # tasks grow their own rather than carry these
+
     def reach(self, n: int) -> None:
         if n > len(self.up):
             n = max(n, CHUNK_BYTES + (CHUNK_BYTES >> 2))
