@@ -14,6 +14,7 @@ from .tables import saved
 from .text_arrays import chunks, mix, shingle_sets, spans_of_rows, word_hashes
 
 BANDS, ROWS = 28, 4
+PARITY_BITS = 1024
 
 
 def super_minhash(values: np.ndarray, bounds: np.ndarray, slots: int) -> np.ndarray:
@@ -40,6 +41,14 @@ def super_minhash(values: np.ndarray, bounds: np.ndarray, slots: int) -> np.ndar
     return signature
 
 
+def parities(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set a row of bits: whether it has an odd number of elements in each hash class.
+    Two sets differ in at least as many elements as their rows differ in bits."""
+    count = len(bounds) - 1
+    classes = spans_of_rows(bounds) * PARITY_BITS + (mix(values) % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(classes, minlength=count * PARITY_BITS) & 1).astype(np.uint8).reshape(count, PARITY_BITS), axis=1)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, bounds in chunks(batch.column("text")):
@@ -58,8 +67,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     *(pa.array((m[at[1:]] - m[at[:-1]]).view(np.int64)) for m in marks),
                     pa.FixedSizeListArray.from_arrays(pa.array(bands.reshape(-1).view(np.int64)), BANDS).cast(pa.list_(pa.int64())),
                     pa.FixedSizeBinaryArray.from_buffers(pa.binary(BANDS * ROWS), end - row, [None, pa.py_buffer(sketch)]).cast(pa.binary()),
+                    pa.FixedSizeBinaryArray.from_buffers(pa.binary(PARITY_BITS // 8), end - row, [None, pa.py_buffer(parities(values, at).tobytes())]).cast(pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "mark_a", "mark_b", "bands", "sketch"],
+                ["doc_id", "n_shingles", "mark_a", "mark_b", "bands", "sketch", "parity"],
             )
 
 
@@ -86,15 +96,20 @@ def _alike(percent: int):
     return check
 
 
-def _likely(share: float):
-    """Pairs of a bucket's stragglers with its members, by the share of equal signature slots.
-    Rows come sorted by cell, a cell's stragglers first."""
+def _likely(percent: int):
+    """Pairs of a bucket's stragglers with its members that may overlap by ``percent``: enough
+    signature slots are equal, and parities do not show that the sets differ in too many elements.
+    Rows come sorted by cell, a cell's stragglers first. A pair that shares several buckets is
+    given in the one of its first common band, and of two stragglers the smaller gives it."""
+    least = (percent / 100 - 0.2) * BANDS * ROWS
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, known = None, []
         for batch in batches:
             cells = np.stack([batch.column(k).to_numpy() for k in ("bucket", "block", "salt")])
-            reps, labels, late = (batch.column(k).to_numpy(zero_copy_only=False) for k in ("rep", "label", "late"))
+            reps, labels, late, outside, sizes = (batch.column(k).to_numpy(zero_copy_only=False) for k in ("rep", "label", "late", "outside", "n_shingles"))
+            parity = np.frombuffer(b"".join(batch.column("parity").to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64)
+            bands = batch.column("bands").flatten().to_numpy().reshape(-1, BANDS)
             sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
             cuts = np.flatnonzero(np.concatenate([[True], (cells[:, 1:] != cells[:, :-1]).any(axis=0), [True]])) if len(reps) else [0]
             out_a, out_b = [], []
@@ -102,10 +117,12 @@ def _likely(share: float):
                 if cell != (cell := tuple(cells[:, i])):
                     known = []
                 split = i + int(np.count_nonzero(late[i:j]))
-                known += [(reps[x], labels[x], sketches[x]) for x in range(i, split)]
-                for rep, label, sketch in known if split < j else ():
-                    near = (np.count_nonzero(sketches[split:j] == sketch, axis=1) >= share * BANDS * ROWS) & (labels[split:j] != label)
-                    out_b.append(reps[split:j][near])
+                known += [(reps[x], labels[x], sizes[x], sketches[x], parity[x], bands[x]) for x in range(i, split)]
+                for rep, label, size, sketch, odd, own in known if split < j else ():
+                    near = (np.count_nonzero(sketches[split:j] == sketch, axis=1) >= least) & (labels[split:j] != label)
+                    near = split + np.flatnonzero(near & (~outside[split:j] | (reps[split:j] > rep)))
+                    near = near[(100 + percent) * np.bitwise_count(parity[near] ^ odd).sum(axis=1, dtype=np.int64) <= (100 - percent) * (sizes[near] + size)]
+                    out_b.append(reps[near[own[(bands[near] == own).argmax(axis=1)] == cell[0]]])
                     out_a.append(np.full(len(out_b[-1]), rep))
             if out_a:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out_a)), pa.array(np.concatenate(out_b))], ["a", "b"])
@@ -123,21 +140,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75, hubs: int = 2, block: in
     of ``docs`` are not read.
 
     Documents with equal sets are one class from the start. Classes that share a band of their
-    signatures are candidates. First every class of a bucket is compared with ``hubs`` others
-    and groups form. Stragglers, which are outside their bucket's largest group, then meet all
+    signatures are candidates. First every class of a bucket is compared with ``hubs`` others,
+    of which one shares most buckets with other classes, as the original of many edited copies
+    does, and groups form. Stragglers, which are outside their bucket's largest group, then meet all
     its members in cells of ``block`` by ``block``, so no candidate pair of different groups is
     left out, and thousands of copies cost about one comparison each. Every link is confirmed
     on the full sets.
     """
-    schema = "doc_id long, n_shingles long, mark_a long, mark_b long, bands array<long>, sketch binary"
+    schema = "doc_id long, n_shingles long, mark_a long, mark_b long, bands array<long>, sketch binary, parity binary"
     described = saved(docs.select("doc_id", "text").mapInArrow(_describe, schema))
     filled = described.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = [F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch")]
+    firsts = [F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch", "parity")]
     classes = saved(filled.groupBy("mark_a", "mark_b").agg(F.min("doc_id").alias("rep"), *firsts))
     buckets = classes.select("rep", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("rep").alias("least"), F.max("rep").alias("most")).filter("least < most")
-    members = saved(buckets.join(shared.select("bucket"), "bucket"))
-    wanted = saved(members.groupBy("rep").agg(F.first("n").alias("n")))
+    shared = buckets.groupBy("bucket").agg(F.min("rep").alias("least"), F.max("rep").alias("most"), F.count("*").alias("mates")).filter("least < most")
+    members = saved(buckets.join(shared.select("bucket", "mates"), "bucket"))
+    wanted = saved(members.groupBy("rep").agg(F.first("n").alias("n"), F.sum("mates").alias("mates")))
     texts = docs.select("doc_id", "text").join(wanted.select(F.col("rep").alias("doc_id")), "doc_id")
     sets = saved(texts.mapInArrow(_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]))
 
@@ -150,23 +168,24 @@ def near_duplicates(docs: DataFrame, percent: int = 75, hubs: int = 2, block: in
         return wanted.select("rep").join(connected_components(links).toDF("rep", "label"), "rep", "left").withColumn("label", F.coalesce("label", "rep"))
 
     near_size = f"100 * least(na, n) >= {percent} * greatest(na, n)"
-    chosen = [F.min_by(F.struct(F.col("rep").alias("a"), F.col("n").alias("na")), F.xxhash64("rep", F.lit(k))) for k in range(hubs)]
-    hub = members.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("hubs")).select("bucket", F.inline("hubs"))
+    orders = [F.struct(-F.col("mates"), "rep"), *(F.xxhash64("rep", F.lit(k)) for k in range(1, hubs))]
+    chosen = [F.min_by(F.struct(F.col("rep").alias("a"), F.col("n").alias("na")), order) for order in orders]
+    hub = members.drop("mates").join(wanted.select("rep", "mates"), "rep").groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("hubs")).select("bucket", F.inline("hubs"))
     links = confirmed(members.join(hub, "bucket").filter(f"a <> rep AND {near_size}").select(F.least("a", "rep").alias("a"), F.greatest("a", "rep").alias("b")))
 
-    labelled = saved(members.drop("n").join(grouped(links), "rep"))
+    labelled = saved(members.select("bucket", "rep").join(grouped(links), "rep"))
     parts = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
     sizes = parts.groupBy("bucket").agg(F.sum("n").alias("all"), F.max(F.struct("n", "label")).alias("top")).filter("top.n < all")
     cells = sizes.select("bucket", F.col("top.label").alias("top"), F.ceil((F.col("all") - F.col("top.n")) / block).alias("blocks"), F.ceil(F.col("all") / block).alias("salts"))
-    rest = labelled.join(cells, "bucket").join(classes.select("rep", "sketch"), "rep")
+    rest = labelled.join(cells, "bucket").join(classes.drop("mark_a", "mark_b"), "rep").withColumn("outside", F.col("label") != F.col("top"))
     place = lambda of: F.pmod(F.xxhash64("rep"), F.col(of)).alias(of[:-1])
     every = lambda of: F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1)).alias(of[:-1])
-    shape = ["bucket", "block", "salt", "rep", "label", "sketch"]
-    late = rest.filter("label <> top").select("*", place("blocks"), every("salts")).select(*shape, F.lit(True).alias("late"))
+    shape = ["bucket", "block", "salt", "rep", "label", "outside", "n_shingles", "sketch", "parity", "bands"]
+    late = rest.filter("outside").select("*", place("blocks"), every("salts")).select(*shape, F.lit(True).alias("late"))
     present = rest.select("*", place("salts"), every("blocks")).select(*shape, F.lit(False).alias("late"))
     order = ["bucket", "block", "salt"]
     ordered = late.unionByName(present).repartition(*order).sortWithinPartitions(*order, F.desc("late"))
-    more = confirmed(ordered.mapInArrow(_likely(percent / 100 - 0.2), "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    more = confirmed(ordered.mapInArrow(_likely(percent), "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
     found = classes.select("mark_a", "mark_b", "rep").join(grouped(links.unionByName(more)), "rep", "left")
     found = found.select("mark_a", "mark_b", F.coalesce("label", "rep").alias("group"))

@@ -162,3 +162,28 @@ def test_odd_and_empty_tables(spark, odd):
         assert quality.score_quality(docs, quality.learn_quality(docs, labels)).filter("score BETWEEN 0 AND 1").count() == n
     none = vectors(spark, 100)[1].limit(0)
     assert near_vectors.near_vectors(none).count() == 0 and nearest_vectors.nearest_vectors(none, none).count() == 0
+
+
+def test_parities_never_show_more_differences_than_sets_have():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 3000, size).astype(np.uint64)) for size in (0, 1, 5, 300, 300, 2500)]
+    rows = near_duplicates.parities(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(x) for x in sets])]))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets):
+            bits = int(np.bitwise_count(rows[i] ^ rows[j]).sum())
+            assert bits <= len(np.setxor1d(x, y))
+
+
+def test_edited_copies_of_one_text_group_as_brute_force_says(spark):
+    """Copies with more and more words changed: many share buckets with the original but not enough words."""
+    rng = np.random.default_rng(5)
+    original = [f"w{i}" for i in range(90)]
+    texts = [" ".join(f"x{rng.integers(1 << 40)}" if rng.random() < share else word for word in original) for share in np.linspace(0, 0.12, 120)]
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for _ in sets:
+        for i, x in enumerate(sets):
+            group[i] = min(group[j] for j, y in enumerate(sets) if 100 * len(x & y) >= 75 * len(x | y))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(docs, block=16).collect()}
+    assert found == dict(enumerate(group)) and len(set(group)) > 1
