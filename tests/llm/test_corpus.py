@@ -181,9 +181,9 @@ def test_edited_copies_of_one_text_group_as_brute_force_says(spark):
     texts = [" ".join(f"x{rng.integers(1 << 40)}" if rng.random() < share else word for word in original) for share in np.linspace(0, 0.12, 120)]
     sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
     group = list(range(len(sets)))
+    near = [[j for j, y in enumerate(sets) if 100 * len(x & y) >= 75 * len(x | y)] for x in sets]
     for _ in sets:
-        for i, x in enumerate(sets):
-            group[i] = min(group[j] for j, y in enumerate(sets) if 100 * len(x & y) >= 75 * len(x | y))
+        group = [min(group[j] for j in near[i]) for i in range(len(sets))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(docs, block=16).collect()}
     assert found == dict(enumerate(group)) and len(set(group)) > 1
