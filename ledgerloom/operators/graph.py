@@ -36,16 +36,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min("nl").alias("m"))
         )
         step = labels.join(hooked, labels["node"] == hooked["src"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
+            "node", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
         )
         jumped = (
             step.alias("x")
             .join(step.alias("y"), F.col("x.label") == F.col("y.node"), "left")
-            .select(F.col("x.node").alias("node"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"))
+            .select(F.col("x.node").alias("node"), F.col("x.old").alias("old"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"))
             .checkpoint()
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     return labels
