@@ -452,6 +452,18 @@ def period_lock_blockers(move_lines: DataFrame, lock_date: dt.date) -> DataFrame
     )
 
 
+def period_lock(accounts: DataFrame, move_lines: DataFrame, bank_lines: DataFrame, lock_date: dt.date) -> DataFrame:
+    """Per company: draft entries and unreconciled bank lines up to the lock date, which both
+    block it. Bank lines count if their entry exists and is not cancelled."""
+    drafts = move_lines.filter((F.col("state") == "draft") & (F.col("date") <= F.lit(lock_date)))
+    drafts = drafts.select("company_id", "move_id").distinct().groupBy("company_id").agg(F.count("*").alias("draft_entries"))
+    live = move_lines.filter(F.col("state").isin("draft", "posted")).select("move_id")
+    open_lines = bank_lines.filter(~F.col("is_reconciled") & (F.col("date") <= F.lit(lock_date))).join(live, "move_id", "left_semi")
+    open_lines = open_lines.groupBy("company_id").agg(F.count("*").alias("unreconciled_lines"))
+    out = accounts.select("company_id").distinct().join(drafts, "company_id", "left").join(open_lines, "company_id", "left").fillna(0)
+    return out.withColumn("lockable", (F.col("draft_entries") == 0) & (F.col("unreconciled_lines") == 0))
+
+
 def period_close_check(move_lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per company and month: posted balance check, draft entries, open receivables."""
     receivable = accounts_of_types(accounts, [RECEIVABLE]).select("account_id", F.lit(True).alias("is_receivable"))

@@ -396,12 +396,17 @@ def batch_slips(employees: DataFrame, contracts: DataFrame, date_from: dt.date,
     )
 
 
+def refund_id(slip_id: Column) -> Column:
+    """Id of the credit note that refunds a slip."""
+    return F.xxhash64(slip_id, F.lit("refund"))
+
+
 def payslip_refunds(slips: DataFrame, slip_ids: DataFrame) -> DataFrame:
     """Done credit notes copying the given slips (same period, contract and inputs); their
     lines are computed like any slip and keep their signs."""
     chosen = slips.join(slip_ids.select(F.col("slip_id").alias("id")), "id", "left_semi")
     return chosen.select(
-        F.xxhash64(F.col("id"), F.lit("refund")).alias("id"), F.lit(None).cast("string").alias("number"),
+        refund_id(F.col("id")).alias("id"), F.lit(None).cast("string").alias("number"),
         F.concat(F.lit("Refund: "), F.col("name")).alias("name"), "employee_id", "contract_id", "date_from", "date_to",
         F.lit("done").alias("state"), F.lit(True).alias("credit_note"), "run_id", "inputs",
     )

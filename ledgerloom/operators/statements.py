@@ -9,9 +9,10 @@ the pairs are joined to the aggregate.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import money, money_sum
@@ -174,3 +175,60 @@ def statement_detail(move_lines: DataFrame, accounts: DataFrame, date_from: dt.d
         )
         .filter((F.col("debit") != 0) | (F.col("credit") != 0) | (F.col("balance") != 0))
     )
+
+
+def _node_parts(nodes: dict[int, Row]) -> dict[int, Counter | None]:
+    """How often each node counts each leaf node; None where a value depends on itself."""
+    parts: dict[int, Counter | None] = {}
+
+    def of(key: int, above: frozenset[int]) -> Counter | None:
+        if key in above:
+            return None
+        if key not in parts:
+            node, total = nodes[key], Counter()
+            below = [k for k, n in nodes.items() if n.parent_id == key] if node.type == "sum" else [node.linked_node_id] if node.type == "link" else []
+            found = [of(k, above | {key}) for k in below if k in nodes]
+            for part in found:
+                total.update(part or {})
+            parts[key] = None if None in found else total if node.type in ("sum", "link") else Counter([key])
+        return parts[key]
+
+    for key in nodes:
+        of(key, frozenset())
+    return parts
+
+
+def custom_statement(spark: SparkSession, report_nodes: DataFrame, move_lines: DataFrame, accounts: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
+    """A user-made statement: per company and node reachable from a root, its place in the tree and
+    sign x raw value. Nodes sum listed accounts, account types, another node (link) or their
+    children (sum); a value that depends on itself is NULL.
+
+    The tree is a settings table, resolved before the ledger is read; the ledger is reduced to one
+    sum per account first.
+    """
+    nodes = {row.id: row for row in report_nodes.collect()}
+    parts = _node_parts(nodes)
+    shown: list[tuple[int, int]] = []
+
+    def place(parent: int | None, level: int) -> None:
+        for key in sorted((k for k, n in nodes.items() if n.parent_id == parent), key=lambda k: (nodes[k].sequence, k)):
+            shown.append((key, level))
+            place(key, level + 1)
+
+    place(None, 0)
+    rows = [(key, nodes[key].name, at, level, nodes[key].sign, parts[key] is None) for at, (key, level) in enumerate(shown, 1)]
+    spine = spark.createDataFrame(rows, "node_id long, name string, position int, level int, sign int, circular boolean")
+    times = spark.createDataFrame([(key, leaf, n) for key, _ in shown for leaf, n in (parts[key] or {}).items()], "node_id long, leaf long, times int")
+
+    listed = report_nodes.filter("type = 'accounts'").select(F.col("id").alias("leaf"), F.explode("account_ids").alias("account_id"))
+    types = report_nodes.filter("type = 'account_type'").select(F.col("id").alias("leaf"), F.explode("account_types").alias("account_type"))
+    typed = accounts.select(F.col("id").alias("account_id"), "account_type").join(types, "account_type").select("leaf", "account_id")
+    lines = ledger_lines(move_lines, ["company_id", "account_id", "date", "debit", "credit"], date_from, date_to)
+    sums = lines.groupBy("company_id", "account_id").agg(F.sum(F.col("debit") - F.col("credit")).alias("balance"))
+    leaves = sums.join(listed.unionByName(typed).distinct(), "account_id").groupBy("company_id", "leaf").agg(F.sum("balance").alias("balance"))
+    raw = leaves.join(times, "leaf").groupBy("company_id", "node_id").agg(F.sum(F.col("balance") * F.col("times")).alias("raw"))
+    companies = accounts.select("company_id").distinct()
+    places = companies.select("company_id", F.explode(F.array(*(F.lit(key) for key, _ in shown)).cast("array<bigint>")).alias("node_id"))
+    return places.join(spine, "node_id").join(raw, ["company_id", "node_id"], "left").select(
+        "company_id", "node_id", "name", "position", "level", F.when(~F.col("circular"), money(F.col("sign") * F.coalesce("raw", F.lit(0)))).alias("balance")
+    )

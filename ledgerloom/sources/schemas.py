@@ -89,4 +89,17 @@ SCHEMAS: dict[str, str] = {
         "id bigint, message_id string, received_at timestamp, email_from string, email_to string, "
         "subject string, body string"
     ),
+    "report_nodes": _schema(
+        "id bigint, parent_id bigint, sequence int, name string, type string, account_ids array<bigint>, "
+        "account_types array<string>, linked_node_id bigint, sign int"
+    ),
+    "bank_statement_lines": _schema(
+        "id bigint, company_id bigint, journal_id bigint, move_id bigint, date date, amount decimal(18,2), "
+        "payment_ref string, is_reconciled boolean"
+    ),
+    "employee_loans": _schema(
+        "id bigint, kind string, name string, employee_id bigint, company_id bigint, date date, amount decimal(18,2), "
+        "state string, installment int, payment_date date, "
+        "payments array<struct<sequence:int, date:date, amount:decimal(18,2)>>, exceed_condition boolean, home_address string"
+    ),
 }
