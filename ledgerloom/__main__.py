@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import assets, budget, collections, contacts, ingest, ledger, payroll, quality, statements, treasury, workforce
+from .plans import assets, budget, closing, collections, contacts, ingest, ledger, payroll, quality, statements, treasury, workforce
 from .streaming import ledger as ledger_stream
 from .streaming import mail as mail_stream
 
