@@ -18,7 +18,7 @@ from .plans import assets, budget, closing, collections, contacts, ingest, ledge
 from .streaming import ledger as ledger_stream
 from .streaming import mail as mail_stream
 
-MODULES = (ledger, statements, collections, assets, budget, payroll, workforce, contacts, quality, treasury, ingest, ledger_stream, mail_stream)
+MODULES = (ledger, statements, closing, collections, assets, budget, payroll, workforce, contacts, quality, treasury, ingest, ledger_stream, mail_stream)
 
 
 def jobs() -> dict:
