@@ -31,8 +31,22 @@ def _projected(trees: int):
     return project
 
 
+def _joined(groups: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``groups``, each row's first member, after the links between rows ``x`` and ``y``."""
+    groups = groups.copy()
+    while len(x):
+        a, b = groups[x], groups[y]
+        np.minimum.at(groups, np.maximum(a, b), np.minimum(a, b))
+        while (groups[groups] != groups).any():
+            groups = groups[groups]
+        apart = groups[x] != groups[y]
+        x, y = x[apart], y[apart]
+    return groups
+
+
 def _linked(least: float):
-    """Links within each cell of a leaf, as counts and as one link to the group's first member.
+    """Links within each cell of a leaf, as counts and as one link to the smallest member of the
+    group that they form there, so groups stay whole.
     Rows come sorted by cell, its ``first`` rows before the others."""
 
     def settle(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -44,7 +58,7 @@ def _linked(least: float):
         a, b = np.flatnonzero(side), np.flatnonzero(side if same else ~side)
         vectors = unit(matrix(table["embedding"].combine_chunks()))
         before = [{other for other in leaves if other < leaf} for leaves in table["leaves"].to_pylist()]
-        links, top = np.zeros(len(reps), np.int64), reps.copy()
+        links, groups = np.zeros(len(reps), np.int64), np.arange(len(reps))
         for some in (a[i : i + 256] for i in range(0, len(a), 256)):
             x, y = np.nonzero(vectors[some] @ vectors[b].T >= least)
             x, y = some[x], b[y]
@@ -55,10 +69,10 @@ def _linked(least: float):
                 x, y = x[new], y[new]
             np.add.at(links, x, copies[y])
             np.add.at(links, y, copies[x])
-            low = np.minimum(reps[x], reps[y])
-            np.minimum.at(top, x, low)
-            np.minimum.at(top, y, low)
-        found = links > 0
+            groups = _joined(groups, x, y)
+        top = reps.copy()
+        np.minimum.at(top, groups, reps)
+        top, found = top[groups], links > 0
         return pa.RecordBatch.from_arrays([pa.array(reps[found]), pa.array(links[found]), pa.array(top[found])], ["rep", "links", "top"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

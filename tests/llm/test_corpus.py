@@ -139,6 +139,22 @@ def test_vector_links_and_neighbours(spark):
     assert len(near) == 150 and hits >= 0.9 * len(near)
 
 
+def test_vectors_linked_through_others_are_one_group(spark):
+    """A chain, and a star whose centre has the largest id; their ends are no links."""
+    chain = [[np.cos(at), np.sin(at), 0, 0, 0, 0, 0] for at in np.radians([0, 50, 25, 100, 75])]
+    star = [[0, 0, 0.94, *(0.34 * np.eye(4)[k])] for k in range(4)] + [[0, 0, 1, 0, 0, 0, 0]]
+    rows = np.array(chain + star)
+    near = (rows @ rows.T) / np.outer(*[np.linalg.norm(rows, axis=1)] * 2) >= 0.9
+    group = np.arange(len(rows))
+    for _ in rows:
+        group = np.array([group[others].min() for others in near])
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    for leaf in (1000, 2):
+        found = near_vectors.near_vectors(table, leaf=leaf, margin=2.0).toPandas().sort_values("vec_id")
+        assert found["component_id"].tolist() == group.tolist() == [0] * 5 + [5] * 5
+        assert found["kept"].tolist() == [i in (0, 5) for i in range(10)] and found["n_links"].tolist() == (near.sum(axis=1) - 1).tolist()
+
+
 def test_chat_roles_are_recovered(spark):
     # Made-up chat turns.
     turns = [(c, t, ("user", "assistant")[t % 2], "Why is that?" if t % 2 == 0 else "Because " + "it is so " * 40) for c in range(60) for t in range(4)]
