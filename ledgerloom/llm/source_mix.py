@@ -12,7 +12,7 @@ from .tables import saved
 SPLIT_BITS = 10
 
 
-def mix_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
+def mix_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, also: Sequence[str] = ()) -> DataFrame:
     """How many words of each document the mix takes.
 
     The mix holds ``share`` times all words. Sources, in order of their code points with NULL
@@ -22,14 +22,14 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     passes as that has room for.
 
     Returns doc_id, size (words), source_size, target, taken (words, repeats counted), copies
-    (whole documents nearest to that) and source. NULL and empty texts have size 0 and take
+    (whole documents nearest to that), source and the columns ``also`` of ``docs``. NULL and empty texts have size 0 and take
     nothing. Rows that repeat a doc_id count one by one. Other columns are not read.
 
     Running word counts come from 1024 ranges of the random key in each source, so a source
     with most of the corpus is spread over them; one task sees at most one row per source.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = saved(docs.select("doc_id", "source", words.alias("size"), F.xxhash64("doc_id", F.lit("mix")).alias("key")))
+    sized = saved(docs.select("doc_id", "source", words.alias("size"), F.xxhash64("doc_id", F.lit("mix")).alias("key"), *also))
     sized = sized.withColumn("split", F.shiftrightunsigned("key", 64 - SPLIT_BITS).cast("int"))
     splits = sized.groupBy("source", "split").agg(F.sum("size").alias("words"))
 
@@ -62,13 +62,15 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
         "passes * size + greatest(0L, least(size, rest - before)) AS taken",
         "CAST(passes AS INT) + CASE WHEN before + size / 2 < rest THEN 1 ELSE 0 END AS copies",
         "source",
+        *also,
     )
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The documents that the mix takes, whole and as often as it takes them, with all columns
-    of ``docs``. Documents without words or doc_id are not in it."""
-    plan = mix_plan(docs, weights, share, most).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = docs.alias("d").join(plan.alias("p"), F.expr("d.doc_id = p.doc_id"))
-    copies = F.explode(F.sequence(F.lit(1), F.col("p._copies"))).alias("_copy")
-    return taken.select(F.struct("d.*").alias("_row"), copies).select("_row.*")
+    of ``docs``. Documents without words are not in it. Each row is taken by itself, with or
+    without doc_id, repeated or not."""
+    rows = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    plan = mix_plan(rows.select("doc.doc_id", "doc.source", "doc.text", "row"), weights, share, most, also=["row"])
+    taken = rows.join(plan.filter("copies > 0").select("row", "copies"), "row")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("doc.*")

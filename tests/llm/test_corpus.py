@@ -94,6 +94,13 @@ def test_mix_meets_targets(spark):
     assert (rows["taken"] <= 2 * rows["size"]).all()
 
 
+def test_mix_takes_rows_without_id_and_repeated_rows_one_by_one(spark):
+    ids = [None] * 40 + [7] * 10 + list(range(100, 150))
+    docs = spark.createDataFrame([(i, f"text{n} " * 10, "a") for n, i in enumerate(ids)], "doc_id long, text string, source string")
+    taken = source_mix.mixed(docs).toPandas()
+    assert len(taken) == 150 and taken["text"].nunique() == 100
+
+
 def test_secrets():
     # Credentials made up for this test.
     text = "é password = 'abcdef1' token:abc AKIA" + "Q" * 16 + " id " + "0a" * 12 + " pwd: Xk9$mQ2vLp! pwd: changeme"
