@@ -28,9 +28,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates, and those without doc_id."""
+    """The first document of each group of near duplicates, as one row, and those without doc_id."""
     copies = near_duplicates(docs).filter("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    firsts = docs.filter("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return firsts.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
 
 
 def redacted(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

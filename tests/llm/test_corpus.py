@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerloom.llm import byte_pairs, chat_turns, near_duplicates, near_vectors, nearest_vectors, quality, repeated_passages, secrets, source_mix, toxicity
 
 DOCS = "doc_id long, text string, source string, n_chars long, score double, label int"
@@ -101,6 +102,14 @@ def test_mix_takes_rows_without_id_and_repeated_rows_one_by_one(spark):
     assert len(taken) == 150 and taken["text"].nunique() == 100
 
 
+def test_repeated_rows_leave_one_document(spark):
+    texts = ["one two three four five six seven", "quite another text with its own words"]
+    rows = [(1, texts[0])] * 3 + [(2, texts[0]), (3, texts[1]), (None, texts[1]), (None, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted((row.doc_id or 0, row.text) for row in left) == [(0, texts[1]), (0, texts[1]), (1, texts[0]), (3, texts[1])]
+
+
 def test_secrets():
     # Credentials made up for this test.
     text = "é password = 'abcdef1' token:abc AKIA" + "Q" * 16 + " id " + "0a" * 12 + " pwd: Xk9$mQ2vLp! pwd: changeme"
