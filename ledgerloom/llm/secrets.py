@@ -37,6 +37,19 @@ STEPS = {row[i : i + 2][::way] for row in ROWS_OF_KEYS for i in range(len(row) -
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?[01]\d[-/.]?[0-3]\d)?|[0-3]?\d[-/.][0-3]?\d[-/.](?:\d\d){1,2}")
 
 
+def _run_cost(best: list[float], starts: list[int], first: int, end: int) -> float:
+    """Least cost of a run from any of its signs, ``first`` on, to ``end``, without the factor for its kind.
+
+    ``starts`` holds the starts that can still be cheapest. One that is no cheaper than an
+    earlier one when it is three signs long never will be, and one that is dearer up to its
+    start than a later one never will be again.
+    """
+    start = end - 3
+    if start >= first and all(best[start] + math.log10(3) < best[s] + math.log10(end - s) for s in starts):
+        starts[:] = [s for s in starts if best[s] < best[start]] + [start]
+    return min((best[s] + math.log10(end - s) for s in starts), default=math.inf)
+
+
 def guess_cost(value: str) -> float:
     """Decimal logarithm of the guesses that the cheapest way to build ``value`` takes.
 
@@ -47,18 +60,18 @@ def guess_cost(value: str) -> float:
     low, n = value.lower(), len(value)
     best = [0.0] + [math.inf] * n
     repeat = walk = 0
+    repeats: list[int] = []
+    walks: list[int] = []
     for end in range(1, n + 1):
         char = value[end - 1]
         alphabet = 10 if char.isdigit() else 26 if char.isalpha() else 33
         best[end] = min(best[end], best[end - 1] + math.log10(alphabet))
         if end > 1 and value[end - 2] != char:
-            repeat = end - 1
+            repeat, repeats = end - 1, []
         if end > 1 and low[end - 2 : end] not in STEPS:
-            walk = end - 1
-        if end - repeat > 2:
-            best[end] = min(best[end], best[repeat] + math.log10(alphabet * (end - repeat)))
-        if end - walk > 2:
-            best[end] = min(best[end], best[walk] + math.log10(len(STEPS) * (end - walk)))
+            walk, walks = end - 1, []
+        best[end] = min(best[end], _run_cost(best, repeats, repeat, end) + math.log10(alphabet))
+        best[end] = min(best[end], _run_cost(best, walks, walk, end) + math.log10(len(STEPS)))
         for start in range(max(0, end - LONGEST), end - 1):
             if rank := RANK.get(low[start:end]):
                 best[end] = min(best[end], best[start] + math.log10(rank * (1 if value[start:end].islower() else 4) + 1))

@@ -110,6 +110,12 @@ def test_repeated_rows_leave_one_document(spark):
     assert sorted((row.doc_id or 0, row.text) for row in left) == [(0, texts[1]), (0, texts[1]), (1, texts[0]), (3, texts[1])]
 
 
+def test_guesses_start_runs_where_they_are_cheapest():
+    # Made-up passwords.
+    assert secrets.guess_cost("sunshinefghijklm") < 4.3
+    assert secrets.secret_spans("pwd: sunshinefghijklm") == []
+
+
 def test_secrets():
     # Credentials made up for this test.
     text = "é password = 'abcdef1' token:abc AKIA" + "Q" * 16 + " id " + "0a" * 12 + " pwd: Xk9$mQ2vLp! pwd: changeme"
