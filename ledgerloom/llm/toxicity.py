@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,30 +12,45 @@ from pyspark.sql import functions as F
 from .tables import saved
 from .text_arrays import chunks, spans_of_rows, word_hashes
 
-CANDIDATES, FEATURES = 8000, 512
 LEAST_EVIDENCE = 10  # log-likelihood that a word's surplus in toxic examples is no chance
 
 
-def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
+class Marks:
+    """Which of ``width`` words each text has: a matrix of zeros and ones, with a last column of
+    ones, of which only the places of the ones are held."""
+
+    def __init__(self, lists: Sequence[Sequence[int]], width: int):
+        self.texts = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+        self.words = np.concatenate([np.empty(0, np.int64), *(np.asarray(x, np.int64) for x in lists)])
+        self.count, self.width = len(lists), width
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.texts, weights[self.words], self.count) + weights[-1]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each column, the ``values`` of the texts that have it, added up."""
+        return np.append(np.bincount(self.words, values[self.texts], self.width), values.sum())
+
+
+def fit(toxic: Marks, unlabelled: Marks, prior: float, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
     """Weights, the constant last, of a linear classifier by the non-negative risk.
 
     A share ``prior`` of the unlabelled rows is toxic too, so what toxic rows would lose as
     clean ones is taken off the unlabelled rows' loss. Where that leaves less than nothing, the
     classifier has fitted single rows, and the step goes back up.
     """
-    toxic, unlabelled = (np.column_stack([x, np.ones(len(x))]).astype(np.float32) for x in (toxic, unlabelled))
-    weights = np.zeros(toxic.shape[1], np.float32)
+    weights = np.zeros(toxic.width + 1)
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
     for step in range(1, steps + 1):
         p, u = toxic @ weights, unlabelled @ weights
         clean_risk = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
-        clean = unlabelled.T @ sigmoid(u) / len(u) - prior * (toxic.T @ sigmoid(p)) / len(p)
-        slope = -clean if clean_risk < 0 else clean - prior * (toxic.T @ sigmoid(-p)) / len(p)
+        clean = unlabelled.sums(sigmoid(u)) / len(u) - prior * toxic.sums(sigmoid(p)) / len(p)
+        slope = -clean if clean_risk < 0 else clean - prior * toxic.sums(sigmoid(-p)) / len(p)
         slope = slope + decay * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
         weights = weights - rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
-    return weights.astype(np.float64)
+    return weights
 
 
 def scale(values: np.ndarray, labels: np.ndarray, steps: int = 100) -> tuple[float, float]:
@@ -63,9 +78,10 @@ def _distinct_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, rows, words in _distinct_words(batch.column("text")):
-            pairs = np.unique(np.stack([rows.astype(np.uint64), words]), axis=1)[1]
-            unique, count = np.unique(pairs, return_counts=True)
+        for row, end, rows, words in _distinct_words(batch.column("text")):
+            unique, place = np.unique(words, return_inverse=True)
+            pairs = np.unique(place * (end - row) + rows)
+            count = np.bincount(pairs // (end - row), minlength=len(unique))
             yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array(count)], ["word", "n"])
 
 
@@ -75,8 +91,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, most_toxic: int = 5000,
     ``labelled`` has doc_id and label (1 toxic). Only its toxic rows are taken as examples, up to
     ``most_toxic`` of them, against up to ``most_unlabelled`` of all documents, both chosen by a
     hash of doc_id. The other labels only say how common toxic text is and, up to
-    ``most_unlabelled`` of them, which values of the finished classifier are likely. Features are the words
-    at least twice as frequent in toxic examples as in all documents, beyond chance. NULL is an empty text,
+    ``most_unlabelled`` of them, which values of the finished classifier are likely. Features are all words
+    at least twice as frequent in toxic examples as in all documents, beyond chance, rare or not. NULL is an empty text,
     scored like any other; without toxic examples every score is 0. Each row of ``docs`` is
     scored by itself, repeated or not; other columns are not read.
     """
@@ -88,10 +104,14 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, most_toxic: int = 5000,
     n_toxic = examples.count()
     if not n_toxic:
         return texts.select("doc_id", F.lit(0.0).alias("score"))
-    common = examples.mapInArrow(_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= max(2, n_toxic // 200))
-    table = common.orderBy(F.desc("n"), "word").limit(CANDIDATES).toPandas()
-    order = np.argsort(table["word"].to_numpy().view(np.uint64))
-    words, in_toxic = table["word"].to_numpy().view(np.uint64)[order], table["n"].to_numpy()[order]
+    total = texts.count()
+    # A word's evidence is largest if only the examples have it; where that is not enough, nothing is.
+    possible = examples.mapInArrow(_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("in_toxic"))
+    possible = saved(possible.filter(F.col("in_toxic") * float(np.log(total / n_toxic)) >= LEAST_EVIDENCE - 1e-6))
+    counts = texts.mapInArrow(_words, "word long, n long").join(possible, "word").groupBy("word", "in_toxic").agg(F.sum("n").alias("in_all"))
+    counts = counts.withColumn("evidence", F.col("in_toxic") / n_toxic / (F.col("in_all") / total))
+    table = counts.filter((F.col("evidence") >= 2) & (F.col("in_toxic") * F.log("evidence") >= LEAST_EVIDENCE)).select("word").toPandas()
+    words = np.sort(table["word"].to_numpy(np.int64).view(np.uint64))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Which of ``words`` each text has."""
@@ -104,26 +124,14 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, most_toxic: int = 5000,
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), pa.ListArray.from_arrays(pa.array(ends), pa.array((pairs % max(1, len(words))).astype(np.int32)))], ["doc_id", "words"])
 
     marked = saved(texts.mapInArrow(mark, "doc_id long, words array<int>"))
-    counts = marked.select(F.explode("words").alias("word")).groupBy("word").count().toPandas()
-    in_all = np.zeros(len(words))
-    in_all[counts["word"]] = counts["count"]
-    evidence = (in_toxic / n_toxic) / np.maximum(in_all / marked.count(), 1e-12)
-    features = np.flatnonzero((evidence >= 2) & (in_toxic * np.log(np.maximum(evidence, 1)) >= LEAST_EVIDENCE))
-    features = features[np.argsort(-in_toxic[features] * np.log(evidence[features]), kind="stable")][:FEATURES]
-
-    def matrix(lists: list) -> np.ndarray:
-        out = np.zeros((len(lists), len(words)), bool)
-        out[np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.concatenate([np.asarray(x, np.int64) for x in lists])] = True
-        return out[:, features]
-
     unlabelled = marked.orderBy(F.xxhash64("doc_id", F.lit("unlabelled")), "doc_id").limit(most_unlabelled)
     read = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_unlabelled)
     toxic = marked.join(F.broadcast(confirmed), "doc_id").toPandas()["words"]
-    fitted = fit(matrix(toxic), matrix(unlabelled.toPandas()["words"]), prior)
+    fitted = fit(Marks(toxic, len(words)), Marks(unlabelled.toPandas()["words"], len(words)), prior)
     labels = marked.join(F.broadcast(read), "doc_id").toPandas()
-    slope, constant = scale(matrix(labels["words"]) @ fitted[:-1] + fitted[-1], labels["label"].to_numpy())
-    weights = np.zeros(len(words) + 1)
-    weights[features], weights[-1] = slope * fitted[:-1], slope * fitted[-1] + constant
+    slope, constant = scale(Marks(labels["words"], len(words)) @ fitted, labels["label"].to_numpy())
+    weights = slope * fitted
+    weights[-1] += constant
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -138,6 +138,15 @@ def test_classifiers_on_unseen_documents(spark):
     assert scored.filter("doc_id >= 300 AND (score >= 0.7) <> (doc_id % 4 = 0)").count() == 0
 
 
+def test_rare_insults_count(spark):
+    """An insult in 9 of 2399 toxic examples, and in one more document that has no label."""
+    text = "CASE WHEN id % 5 > 0 THEN 'plain words' WHEN id % 1200 = 0 THEN 'plain blockhead' ELSE 'plain fool' END AS text"
+    docs = spark.range(12000).selectExpr("id AS doc_id", text)
+    labelled = docs.filter("doc_id > 0").selectExpr("doc_id", "int(doc_id % 5 = 0) AS label")
+    scores = {row.doc_id: row.score for row in toxicity.score_toxicity(docs, labelled).filter("doc_id < 2").collect()}
+    assert scores[0] > 0.5 > scores[1]
+
+
 def vectors(spark, n=1500):
     rnd = np.random.default_rng(0)
     rows = rnd.standard_normal((n, 16))
