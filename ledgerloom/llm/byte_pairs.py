@@ -15,6 +15,13 @@ from .text_arrays import _BYTE, _POWERS, chunks, mix
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+#: First and last of the letters and numbers of Unicode 16 that Python's own tables may lack.
+NEW_LETTERS = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85), (0x10EC2, 0x10EC4),
+    (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7), (0x113D1, 0x113D1), (0x113D3, 0x113D3),
+    (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C), (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0),
+]
+NEW_NUMBERS = [(0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA)]
 ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")  # split off after an apostrophe
 NONE = np.int64(1) << 62
 CHUNK = 1 << 20
@@ -53,6 +60,16 @@ def piece_starts(points: np.ndarray, firsts: np.ndarray, kinds: np.ndarray) -> n
     return np.flatnonzero(start[:n])
 
 
+def code_point_kinds() -> np.ndarray:
+    """What each code point counts as when texts are split."""
+    kinds = np.array([{"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)], np.uint8)
+    kinds[WHITE] = SPACE
+    for kind, runs in ((LETTER, NEW_LETTERS), (NUMBER, NEW_NUMBERS)):
+        for first, last in runs:
+            kinds[first : last + 1] = kind
+    return kinds
+
+
 class BytePairs:
     """The rank file's tables as arrays; their size depends on the vocabulary alone."""
 
@@ -71,8 +88,7 @@ class BytePairs:
         #: Hashes of pieces in order, where their ids begin, how many they are, and the ids. A
         #: piece that is a token itself is never split.
         self.vocabulary = self.memory = (hashes[order], order, np.ones(len(order), np.int64), np.arange(self.size))
-        self.kinds = np.array([{"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)], np.uint8)
-        self.kinds[WHITE] = SPACE
+        self.kinds = code_point_kinds()
 
     @staticmethod
     def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -126,7 +142,26 @@ class BytePairs:
         return tokens[:, :width]
 
     def encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all pieces one after another, and each piece's number of ids."""
+        """Ids of all pieces, which follow one another, and each piece's number of ids.
+
+        Pieces with one hash share their ids. Those whose ids do not give back their own bytes
+        only had their hash in common with another piece, and are merged by themselves.
+        """
+        ids, sizes = self.shared_ids(data, starts, ends)
+        found, at = self.decode(ids)
+        at = np.append(0, at)[np.append(0, np.cumsum(sizes))]
+        if len(found) == len(data) and (found == data).all() and (at[1:] == ends).all():
+            return ids, sizes
+        lists = np.split(ids, np.cumsum(sizes)[:-1])
+        for i, (start, end) in enumerate(zip(starts, ends)):
+            if not np.array_equal(found[at[i] : at[i + 1]], data[start:end]):
+                width = 1 << max(1, int(end - start - 1).bit_length())
+                tokens = self.merge(np.append(self.bytes[data[start:end]], np.full(width - (end - start), -1))[None])
+                lists[i] = tokens[tokens >= 0]
+        return np.concatenate(lists), np.array([len(x) for x in lists])
+
+    def shared_ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces one after another, and each piece's number of ids, by their hashes."""
         unique, sample, each = np.unique(self.hashes(data, starts, ends), return_index=True, return_inverse=True)
         known, places, counts, flat = self.memory
         at = np.searchsorted(known, unique)
