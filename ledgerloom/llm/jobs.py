@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .byte_pairs import decode, encode, read_ranks
 from .chat_turns import chat_turns
+from .hard_negatives import hard_negatives
 from .near_duplicates import near_duplicates
 from .near_vectors import near_vectors
 from .nearest_vectors import nearest_vectors
+from .prefix_trie import prefix_trie
 from .quality import learn_quality, score_quality
 from .repeated_passages import without_repeats
 from .secrets import KINDS, find_secrets
 from .source_mix import mix_plan
 from .toxicity import score_toxicity
+from .word_pairs import decode_words, encode_words, read_vocabulary
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def fold(of: int) -> Column:
@@ -92,3 +96,32 @@ def nearest_to_queries(spark: SparkSession, base_dir: str, every: int = 50) -> D
     """The five nearest vectors of each whose id is divisible by ``every``."""
     vectors = read_table(spark, base_dir, "embeddings")
     return nearest_vectors(vectors, vectors.filter(F.col("vec_id") % every == 0))
+
+
+def tokenizer_ids(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Number of tokens of each text by a tokenizer file, with digests of its ids, as 32-bit
+    numbers, and of the text that they decode to."""
+    vocabulary = read_vocabulary(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    decoded = decode_words(encode_words(read_table(spark, base_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _id_digest("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _id_digest(ids: str) -> Column:
+    """Digest of ids as unsigned 32-bit numbers, lowest byte first."""
+    byte = lambda i, k: F.shiftleft(F.shiftright(i, 8 * k).bitwiseAND(F.lit(255)), 24 - 8 * k)
+    flipped = lambda i: byte(i, 0) + byte(i, 1) + byte(i, 2) + byte(i, 3)
+    return F.sha2(F.unhex(F.array_join(F.transform(ids, lambda i: F.lpad(F.hex(flipped(i.cast("long"))), 8, "0")), "")), 256)
+
+
+def shared_turns(spark: SparkSession, base_dir: str, block: int = 20, head: int = 4) -> DataFrame:
+    """The trie of conversations that take their first turns, fewer than ``head``, from the first
+    one of their ``block``."""
+    turns = F.crc32(F.col("conv_id").cast("string").cast("binary")) % head
+    return prefix_trie(read_table(spark, base_dir, "conversations"), F.col("conv_id") - F.col("conv_id") % block, turns, head - 1)
+
+
+def training_triples(spark: SparkSession, base_dir: str, every: int = 50, relabelled: int = 7) -> DataFrame:
+    """Anchors, of which there is one in ``every`` vec_ids, with their positives and hard negatives.
+    Every ``relabelled``-th vector counts for the next of ten labels, as noise in the labels."""
+    label = F.when(F.col("vec_id") % relabelled == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read_table(spark, base_dir, "embeddings").withColumn("label", label), F.col("vec_id") % every == 0)
