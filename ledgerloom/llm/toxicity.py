@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -76,13 +76,34 @@ def _distinct_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np
         yield row, end, spans_of_rows(at), words
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, end, rows, words in _distinct_words(batch.column("text")):
-            unique, place = np.unique(words, return_inverse=True)
-            pairs = np.unique(place * (end - row) + rows)
-            count = np.bincount(pairs // (end - row), minlength=len(unique))
-            yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array(count)], ["word", "n"])
+def _count_words(among: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the texts that have each word, or each of the sorted hashes ``among``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, rows, words in _distinct_words(batch.column("text")):
+                if among is not None:
+                    known = _places(among, words) >= 0
+                    rows, words = rows[known], words[known]
+                unique, place = np.unique(words, return_inverse=True)
+                pairs = np.unique(place * (end - row) + rows)
+                count = np.bincount(pairs // (end - row), minlength=len(unique))
+                yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array(count)], ["word", "n"])
+
+    return run
+
+
+def _places(among: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Place of each word in the sorted array ``among``, or -1."""
+    if not len(among):
+        return np.full(len(words), -1)
+    at = np.minimum(np.searchsorted(among, words), len(among) - 1)
+    return np.where(among[at] == words, at, -1)
+
+
+def _hashes(words: DataFrame) -> np.ndarray:
+    """The column ``word`` as sorted hashes."""
+    return np.sort(words.select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, most_toxic: int = 5000, most_unlabelled: int = 20000) -> DataFrame:
@@ -106,19 +127,19 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, most_toxic: int = 5000,
         return texts.select("doc_id", F.lit(0.0).alias("score"))
     total = texts.count()
     # A word's evidence is largest if only the examples have it; where that is not enough, nothing is.
-    possible = examples.mapInArrow(_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("in_toxic"))
+    possible = examples.mapInArrow(_count_words(), "word long, n long").groupBy("word").agg(F.sum("n").alias("in_toxic"))
     possible = saved(possible.filter(F.col("in_toxic") * float(np.log(total / n_toxic)) >= LEAST_EVIDENCE - 1e-6))
-    counts = texts.mapInArrow(_words, "word long, n long").join(possible, "word").groupBy("word", "in_toxic").agg(F.sum("n").alias("in_all"))
+    # These words come from the examples alone, so tasks can hold them and send on no others.
+    counts = texts.mapInArrow(_count_words(_hashes(possible)), "word long, n long").groupBy("word").agg(F.sum("n").alias("in_all")).join(possible, "word")
     counts = counts.withColumn("evidence", F.col("in_toxic") / n_toxic / (F.col("in_all") / total))
-    table = counts.filter((F.col("evidence") >= 2) & (F.col("in_toxic") * F.log("evidence") >= LEAST_EVIDENCE)).select("word").toPandas()
-    words = np.sort(table["word"].to_numpy(np.int64).view(np.uint64))
+    words = _hashes(counts.filter((F.col("evidence") >= 2) & (F.col("in_toxic") * F.log("evidence") >= LEAST_EVIDENCE)))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Which of ``words`` each text has."""
         for batch in batches:
             for row, end, rows, found in _distinct_words(batch.column("text")):
-                at = np.minimum(np.searchsorted(words, found), len(words) - 1)
-                hit = words[at] == found if len(words) else np.zeros(0, bool)
+                at = _places(words, found)
+                hit = at >= 0
                 pairs = np.unique(rows[hit] * len(words) + at[hit])
                 ends = np.searchsorted(pairs, np.arange(end - row + 1) * len(words)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), pa.ListArray.from_arrays(pa.array(ends), pa.array((pairs % max(1, len(words))).astype(np.int32)))], ["doc_id", "words"])
