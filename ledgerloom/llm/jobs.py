@@ -18,7 +18,7 @@ from .nearest_vectors import nearest_vectors
 from .prefix_trie import prefix_trie
 from .quality import learn_quality, score_quality
 from .repeated_passages import without_repeats
-from .secrets import KINDS, find_secrets
+from .secrets import KINDS, find_secrets, word_ranks
 from .source_mix import mix_plan
 from .toxicity import score_toxicity
 from .word_pairs import decode_words, encode_words, read_vocabulary
@@ -83,12 +83,17 @@ def chat_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return chat_turns(read_table(spark, base_dir, "conversations"))
 
 
+def known_words(rank_file: str | None = None) -> dict[str, int]:
+    """Words that guessers know, from the rank file of a tokenizer."""
+    return word_ranks(read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)))
+
+
 def secrets_found(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in each text by kind, with their places."""
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     patterns = F.filter("spans", lambda s: s["kind"] != KINDS[-1])
-    found = find_secrets(read_table(spark, base_dir, "documents"))
+    found = find_secrets(read_table(spark, base_dir, "documents"), ranks=known_words())
     return found.select("doc_id", *map(count, KINDS[:-1]), F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
