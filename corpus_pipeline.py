@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_pairs import encode, read_ranks
-from ledgerloom.llm.jobs import RANK_FILE
+from ledgerloom.llm.jobs import RANK_FILE, known_words
 from ledgerloom.llm.near_duplicates import near_duplicates
 from ledgerloom.llm.quality import learn_quality, of_quality
 from ledgerloom.llm.secrets import without_secrets
@@ -22,7 +22,8 @@ from ledgerloom.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that labelled ones vote for."""
+    """Documents that labelled ones vote for. NULL is scored as an empty text; each row is judged by
+    itself, so repeated ones stay or go together."""
     labelled = read_table(spark, base_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     return of_quality(docs, learn_quality(docs, labelled))
 
@@ -35,17 +36,18 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def redacted(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents with their secrets replaced."""
-    return without_secrets(docs)
+    """Documents with their secrets replaced. All rows stay; NULL and empty texts stay as they are."""
+    return without_secrets(docs, ranks=known_words())
 
 
 def weighted(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them. NULL and empty texts have no words and are
+    left out; repeated rows are taken one by one."""
     return mixed(docs)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """doc_id and token ids of each document."""
+    """doc_id and token ids of each row; a NULL or empty text has no ids."""
     return encode(docs, read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)))
 
 
