@@ -35,7 +35,7 @@ def period_lock(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_root(spark)
     found = ledger.period_lock(t.accounts, t.move_lines, t.bank_statement_lines, AS_OF).checkpoint()
     locks = found.filter("lockable").select("company_id", F.lit(AS_OF).alias("lock_date"))
-    upsert(locks, table_dir(spark, "company_locks", base_dir), ["company_id"], ["company_id"])
+    upsert(locks, table_dir(spark, "company_locks", base_dir), ["company_id"], ["company_id"], by_key=True)
     return found
 
 
@@ -47,7 +47,7 @@ def financial_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def advance_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two ledger legs per approved salary advance, on accounts of its company. They are written to
-    the table ``advance_entries`` by advance and account, so each advance is posted once."""
+    the table ``advance_entries`` by advance, so each is posted once, whatever its accounts."""
     t = Tables(spark, base_dir)
     checkpoint_root(spark)
     first = lambda code: F.min(F.when(F.col("code") == code, F.col("id")))
@@ -55,7 +55,7 @@ def advance_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     advances = t.employee_loans.filter("kind = 'advance'").withColumnRenamed("amount", "advance")
     advances = advances.join(chart.dropna(), "company_id")
     legs = loans.advance_entries(advances, F.col("_receivable"), F.col("_bank")).select("advance_id", "account_id", "date", "debit", "credit").checkpoint()
-    upsert(legs.withColumn("month", month_column("date")), table_dir(spark, "advance_entries", base_dir), ["advance_id", "account_id"], ["month"])
+    upsert(legs.withColumn("month", month_column("date")), table_dir(spark, "advance_entries", base_dir), ["advance_id"], ["month"])
     return legs
 
 
@@ -72,7 +72,7 @@ def payslip_refunds(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = payroll.payslip_lines(payroll.slip_contracts(notes, t.contracts)).checkpoint()
     upsert(notes.withColumn("month", month_column("date_from")), table_dir(spark, "payslip_refunds", base_dir), ["id"], ["month"])
     bucket = F.pmod("slip_id", F.lit(64)).alias("bucket")
-    upsert(lines.select("*", bucket), table_dir(spark, "payslip_refund_lines", base_dir), ["slip_id", "contract_id", "code"], ["bucket"])
+    upsert(lines.select("*", bucket), table_dir(spark, "payslip_refund_lines", base_dir), ["slip_id"], ["bucket"], by_key=True)
     totals = payroll.payslip_summary(lines, notes).select(F.col("slip_id").alias("id"), "gross", "net")
     originals = paid.select(F.col("id").alias("slip_id"), payroll.refund_id(F.col("id")).alias("id"))
     none = F.lit(0).cast("decimal(18,2)")

@@ -71,7 +71,7 @@ def leave_requests_from_mail(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     accepted, rejected = mail.leave_requests_from_mail(t.leave_mail, t.employees, mail.no_allocation_type(t.leaves))
     upsert(accepted.withColumn("month", month_column("date_from")), table_dir(spark, "leave_requests", base_dir), ["message_id"], ["month"])
-    upsert(rejected.withColumn("bucket", F.lit("rejected")), table_dir(spark, "leave_mail_rejects", base_dir), ["message_id"], ["bucket"])
+    upsert(rejected.withColumn("bucket", F.pmod(F.xxhash64("message_id"), F.lit(64))), table_dir(spark, "leave_mail_rejects", base_dir), ["message_id"], ["bucket"], by_key=True)
     return read_stored(spark, table_dir(spark, "leave_requests", base_dir), REQUEST_DDL).select(*REQUEST_COLUMNS)
 
 

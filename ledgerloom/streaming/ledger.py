@@ -99,7 +99,7 @@ def stream_account_balances(spark: SparkSession, base_dir: str, repeat_window: s
     path = table_dir(spark, "account_balances", base_dir)
 
     def write(df: DataFrame, _epoch: int) -> None:
-        upsert(df.withColumn("part", month_column("month")), path, ["account_id", "month"], ["part"])
+        upsert(df.withColumn("part", month_column("month")), path, ["account_id", "month"], ["part"], by_key=True)
 
     query = (
         account_balance_updates(table_stream(spark, base_dir, "move_lines"), repeat_window)

@@ -30,7 +30,7 @@ def stream_leave_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     def write(df: DataFrame, _epoch: int) -> None:
         accepted, rejected = mail.split_requests(df, type_code)
         upsert(accepted.withColumn("month", month_column("date_from")), accepted_path, ["message_id"], ["month"])
-        upsert(rejected.withColumn("bucket", F.lit("rejected")), rejects_path, ["message_id"], ["bucket"])
+        upsert(rejected.withColumn("bucket", F.pmod(F.xxhash64("message_id"), F.lit(64))), rejects_path, ["message_id"], ["bucket"], by_key=True)
 
     query = (
         parsed.writeStream.foreachBatch(write)

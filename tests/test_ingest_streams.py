@@ -110,10 +110,10 @@ def test_balances_with_bounded_repeat_window(spark, sf_dir, fresh_tables):
 
 def test_upsert_moves_rows_between_partitions(spark, tmp_path):
     """A row whose month changes is stored once, and rows without a month survive a merge."""
-    from ledgerloom.sources.sinks import upsert
+    from ledgerloom.sources.sinks import read_stored, upsert
 
     path = str(tmp_path / "table")
     for rows in ([(1, "a", 1), (2, "a", 1), (3, None, 1), (4, "b", 1)], [(2, "c", 2), (5, None, 2)], [(4, "c", 3)]):
         upsert(spark.createDataFrame(rows, "id long, month string, value int"), path, ["id"], ["month"])
-    stored = spark.read.schema("id long, month string, value int").parquet(path).collect()
+    stored = read_stored(spark, path, "id long, month string, value int").collect()
     assert sorted((r.id, r.month, r.value) for r in stored) == [(1, "a", 1), (2, "c", 2), (3, None, 1), (4, "c", 3), (5, None, 2)]
