@@ -9,19 +9,28 @@ are broadcast; everything else is grouped or joined by partner or line id.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import money, money_sum
+from ..sources.runs import with_changes
 from .core import RECEIVABLE, accounts_of_types, on_accounts, open_receivables, not_section
 
 
-def dunning_run(move_lines: DataFrame, accounts: DataFrame, levels: DataFrame, as_of: dt.date) -> DataFrame:
-    """Escalate each open, overdue customer debit line by at most one level at ``as_of``."""
+def dunning_run(
+    move_lines: DataFrame, accounts: DataFrame, levels: DataFrame, as_of: dt.date, earlier: DataFrame | None = None, also: Sequence[str] = ()
+) -> DataFrame:
+    """Escalate each open, overdue customer debit line by at most one level at ``as_of``, unless it
+    was handled that day. ``earlier`` runs have moved lines on from the levels that the ledger
+    gives; ``also`` names more ledger columns to return."""
     lines = open_receivables(
-        move_lines, accounts, ["partner_id", "company_id", "followup_line_id", "followup_date"]
+        move_lines, accounts, ["partner_id", "company_id", "followup_line_id", "followup_date", *also]
     ).filter((F.col("debit") > 0) & F.col("partner_id").isNotNull())
+    if earlier is not None:
+        moves = earlier.filter("moved").select(F.col("line_id").alias("id"), F.col("level_id").alias("followup_line_id"), "followup_date")
+        lines = with_changes(lines, moves, "id", ["followup_line_id", "followup_date"], "followup_date")
     lv = F.broadcast(levels)
     current = lv.select(F.col("level_id").alias("followup_line_id"), F.col("next_level_id").alias("_next_known"))
     first = lv.filter(F.col("level_rank") == 1).select("company_id", F.col("level_id").alias("_first"))
@@ -33,7 +42,7 @@ def dunning_run(move_lines: DataFrame, accounts: DataFrame, levels: DataFrame, a
         .withColumn("_next_id", F.when(F.col("followup_line_id").isNull(), F.col("_first")).otherwise(F.col("_next_known")))
         .join(nxt, "_next_id", "left")
     )
-    moved = F.coalesce(F.col("due") <= F.date_sub(F.lit(as_of), F.col("_next_delay")), F.lit(False))
+    moved = F.coalesce(F.col("due") <= F.date_sub(F.lit(as_of), F.col("_next_delay")), F.lit(False)) & ~F.col("followup_date").eqNullSafe(F.lit(as_of))
     out = staged.select(
         F.col("id").alias("line_id"),
         "partner_id",
@@ -41,9 +50,23 @@ def dunning_run(move_lines: DataFrame, accounts: DataFrame, levels: DataFrame, a
         F.when(moved, F.col("_next_id")).otherwise(F.col("followup_line_id")).alias("level_id"),
         F.when(moved, F.lit(as_of)).otherwise(F.col("followup_date")).alias("followup_date"),
         moved.alias("moved"),
+        *also,
     )
     return out.join(delays, "level_id", "left").select(
-        "line_id", "partner_id", "company_id", "level_id", F.col("level_delay").cast("int"), "followup_date", "moved"
+        "line_id", "partner_id", "company_id", "level_id", F.col("level_delay").cast("int"), "followup_date", "moved", *also
+    )
+
+
+def partners_to_remind(run: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per company and partner with a line moved in the run: the number of such lines and their
+    debit, the level with the longest delay among all the partner's lines, and its channels."""
+    moved = F.when(F.col("moved"), F.col("debit"))
+    top = run.groupBy("company_id", "partner_id").agg(
+        F.count_if("moved").alias("lines_moved"), money_sum(moved).alias("amount"), F.max_by("level_id", "level_delay").alias("level_id")
+    )
+    channels = level_actions(levels).select("level_id", "send_email", "send_letter", "manual_action")
+    return top.filter("lines_moved > 0").join(F.broadcast(channels), "level_id", "left").select(
+        "company_id", "partner_id", "lines_moved", "amount", "level_id", "send_email", "send_letter", "manual_action"
     )
 
 

@@ -24,6 +24,15 @@ def loan_schedule(loans: DataFrame) -> DataFrame:
     ).select("loan_id", "employee_id", (F.col("_k") + 1).cast("int").alias("sequence"), F.col("_r.d").alias("date"), F.col("_r.a").alias("amount"))
 
 
+def unpaid_instalments(employee_loans: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Instalments of approved loans that neither the loan's own payments nor the ``recorded``
+    ones (loan_id, sequence) cover. Loans without a first date or a number of instalments have none."""
+    approved = employee_loans.filter("kind = 'loan' AND state = 'approve' AND payment_date IS NOT NULL AND installment > 0")
+    own = approved.select(F.col("id").alias("loan_id"), F.explode("payments.sequence").alias("sequence"))
+    paid = own.unionByName(recorded.select("loan_id", "sequence"))
+    return loan_schedule(approved.withColumnRenamed("amount", "loan_amount")).join(paid, ["loan_id", "sequence"], "left_anti")
+
+
 def loan_balances(loans: DataFrame, instalments: DataFrame) -> DataFrame:
     """Paid total and balance per loan; an approved loan with a balance blocks the employee's
     next request."""

@@ -113,7 +113,8 @@ def slip_contracts(slips: DataFrame, contracts: DataFrame) -> DataFrame:
     return own.unionByName(found).drop("c_employee_id", "slip_contract_id")
 
 
-def _input_sum(code: str) -> Column:
+def input_sum(code: str) -> Column:
+    """Sum of a slip's inputs of one code; NULL if it has none."""
     picked = F.filter("inputs", lambda x: x["code"] == code)
     return F.when(F.size(picked) > 0, F.aggregate(picked, F.lit(0).cast("decimal(28,2)"), lambda acc, x: (acc + F.coalesce(x["amount"], F.lit(0))).cast("decimal(28,2)")))
 
@@ -126,7 +127,7 @@ def evaluate_rules(slip_contracts_df: DataFrame, rules: tuple[SalaryRule, ...] =
     text = " ".join(r.amount + " " + (r.condition or "") for r in ordered)
     df = slip_contracts_df
     for code in sorted(set(re.findall(r"\binp_(\w+)", text))):
-        df = df.withColumn(f"inp_{code}", _input_sum(code))
+        df = df.withColumn(f"inp_{code}", input_sum(code))
     for cat in sorted({r.category for r in ordered}):
         df = df.withColumn(f"cat_{cat}", F.lit(0).cast(WORK_TOTAL))
     for r in ordered:
@@ -374,19 +375,18 @@ def contract_advantages(contracts: DataFrame, templates: DataFrame) -> DataFrame
 
 
 def batch_slips(employees: DataFrame, contracts: DataFrame, date_from: dt.date, date_to: dt.date, run_id: int) -> DataFrame:
-    """A draft slip for every active employee with a contract running in the batch period,
-    named after the employee and the month; ids are derived from employee and run."""
-    running = contracts.filter(
-        (F.col("state") != "cancel") & (F.col("date_start") <= F.lit(date_to)) & (F.coalesce("date_end", F.lit(FAR_FUTURE)) >= F.lit(date_from))
-    ).select(F.col("employee_id").alias("id")).distinct()
-    e = employees.filter(F.col("active")).join(running, "id", "left_semi")
+    """A draft slip for every active employee with a contract running in the batch period, by the
+    latest such contract, named after the employee and the month; ids are derived from employee and run."""
+    running = contracts.filter((F.col("date_start") <= F.lit(date_to)) & (F.coalesce("date_end", F.lit(FAR_FUTURE)) >= F.lit(date_from)))
+    latest = running.groupBy(F.col("employee_id").alias("id")).agg(F.max(F.struct("date_start", "id"))["id"].alias("contract_id"))
+    e = employees.filter(F.col("active")).join(latest, "id")
     month = date_from.strftime("%B-%Y")
     return e.select(
         F.xxhash64(F.col("id"), F.lit(run_id)).alias("id"),
         F.lit(None).cast("string").alias("number"),
         F.concat(F.lit("Salary Slip of "), F.trim("name"), F.lit(f" for {month}")).alias("name"),
         F.col("id").alias("employee_id"),
-        F.lit(None).cast("bigint").alias("contract_id"),
+        "contract_id",
         F.lit(date_from).alias("date_from"),
         F.lit(date_to).alias("date_to"),
         F.lit("draft").alias("state"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import assets as ops
+from ..session import checkpoint_root
+from ..sources.sinks import month_column, read_stored, table_dir, upsert
 from ..sources.tables import Tables
 from .common import YEAR_END
 
@@ -37,8 +39,14 @@ def asset_disposal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def depreciation_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Journal legs for every due straight-line board row up to year end."""
-    return ops.depreciation_entries(ops.linear_board(Tables(spark, base_dir).assets), YEAR_END)
+    """Journal legs for every due straight-line board row up to year end. Rows that are not in the
+    table ``posted_depreciation`` yet are posted there, each once."""
+    checkpoint_root(spark)
+    path, row = table_dir(spark, "posted_depreciation", base_dir), ["asset_id", "sequence"]
+    legs = ops.depreciation_entries(ops.linear_board(Tables(spark, base_dir).assets), YEAR_END).checkpoint()
+    posted = read_stored(spark, path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in legs.schema) + ", month string")
+    upsert(legs.join(posted, row, "left_anti").withColumn("month", month_column("date")), path, row, ["month"])
+    return legs
 
 
 def depreciation_entries_grouped(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,12 +9,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import ledger, lifecycle, loans, payroll, statements
+from ..functions.money import money
+from ..operators import assets, core, ledger, lifecycle, loans, payroll, statements
 from ..session import checkpoint_root
+from ..sources.runs import read_runs, write_run
 from ..sources.sinks import month_column, table_dir, upsert
 from ..sources.tables import Tables
 from .common import AS_OF, PERIOD_FROM, PERIOD_TO, YEAR_END
-from .payroll import PAYSLIP_SUMMARY_SQL
+from .assets import DEPRECIATION_LINEAR_BOARD_SQL
+from .payroll import ADJUSTMENT_ACCOUNT, PAYSLIP_SUMMARY_SQL
 
 EMPLOYEE_RECEIVABLE, BANK = "241000", "101100"
 REFUND_FROM, REFUND_TO = dt.date(2025, 11, 1), dt.date(2025, 11, 30)
@@ -48,15 +51,48 @@ def financial_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def advance_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two ledger legs per approved salary advance, on accounts of its company. They are written to
     the table ``advance_entries`` by advance, so each is posted once, whatever its accounts."""
-    t = Tables(spark, base_dir)
     checkpoint_root(spark)
+    legs = _advance_legs(Tables(spark, base_dir)).checkpoint()
+    upsert(legs.withColumn("month", month_column("date")), table_dir(spark, "advance_entries", base_dir), ["advance_id"], ["month"])
+    return legs
+
+
+def _advance_legs(t: Tables) -> DataFrame:
+    """Both legs of each approved advance; companies without the accounts have none."""
     first = lambda code: F.min(F.when(F.col("code") == code, F.col("id")))
     chart = t.accounts.groupBy("company_id").agg(first(EMPLOYEE_RECEIVABLE).alias("_receivable"), first(BANK).alias("_bank"))
     advances = t.employee_loans.filter("kind = 'advance'").withColumnRenamed("amount", "advance")
     advances = advances.join(chart.dropna(), "company_id")
-    legs = loans.advance_entries(advances, F.col("_receivable"), F.col("_bank")).select("advance_id", "account_id", "date", "debit", "credit").checkpoint()
-    upsert(legs.withColumn("month", month_column("date")), table_dir(spark, "advance_entries", base_dir), ["advance_id"], ["month"])
-    return legs
+    return loans.advance_entries(advances, F.col("_receivable"), F.col("_bank")).select("advance_id", "account_id", "date", "debit", "credit")
+
+
+CLOSE_FROM, CLOSE_TO = dt.date(2025, 11, 1), dt.date(2025, 11, 30)
+CLOSE_DDL = "kind string, account_id bigint, date date, debit decimal(18,2), credit decimal(18,2)"
+
+
+def _month_entries(t: Tables, date_from: dt.date, date_to: dt.date) -> DataFrame:
+    """Legs of the depreciation due by the month's end and of the month's payroll and advances."""
+    depreciation = assets.depreciation_entries(assets.linear_board(t.assets), date_to)
+    lines = payroll.payslip_lines(payroll.slip_contracts(t.payslips, t.contracts))
+    wages = payroll.payroll_entries(lines, t.payslips, t.employees, t.accounts, payroll.DEFAULT_RULES, ADJUSTMENT_ACCOUNT)
+    within = F.col("date").between(date_from, date_to)
+    kinds = {"depreciation": depreciation, "payroll": wages.filter(within), "advances": _advance_legs(t).filter(within)}
+    return reduce(DataFrame.unionByName, (legs.select(F.lit(kind).alias("kind"), "account_id", "date", "debit", "credit") for kind, legs in kinds.items()))
+
+
+def month_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post the month's depreciation, payroll and advances in one run, and give each account's
+    balance before and after. A month that is closed is read again, not posted again."""
+    t, root, name = Tables(spark, base_dir), table_dir(spark, "closing", base_dir), f"close-{CLOSE_FROM:%Y-%m}"
+    write_run(spark, root, name, lambda: {"entries": _month_entries(t, CLOSE_FROM, CLOSE_TO)})
+    posted = read_runs(spark, root, "entries", CLOSE_DDL).filter(F.col("run") == name)
+    lines = core.ledger_lines(t.move_lines, ["account_id", "date", "debit", "credit"], date_to=CLOSE_TO, where=F.col("account_id").isNotNull())
+    kind = F.when(F.col("date") < F.lit(CLOSE_FROM), "opening").otherwise("movement")
+    columns = ["kind", "account_id", (F.col("debit") - F.col("credit")).alias("amount")]
+    both = lines.withColumn("kind", kind).select(*columns).unionByName(posted.filter("account_id IS NOT NULL").select(*columns))
+    kinds = ["opening", "movement", "depreciation", "payroll", "advances"]
+    sums = both.groupBy("account_id").agg(*(money(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("amount"))), F.lit(0))).alias(k) for k in kinds))
+    return sums.withColumn("closing", money(sum((F.col(k) for k in kinds[1:]), F.col(kinds[0]))))
 
 
 def payslip_refunds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,6 +150,22 @@ SELECT id AS advance_id, r AS account_id, date, greatest(amount, 0) AS debit, gr
 UNION ALL SELECT id, b, date, greatest(-amount, 0), greatest(amount, 0) FROM l
 """
 
+#: Depreciation and advances per account; payroll is held against its own operator.
+MONTH_CLOSE_SQL = f"""
+WITH b AS (SELECT bd.amount, a.expense_account_id AS e, a.depreciation_account_id AS d
+           FROM ({DEPRECIATION_LINEAR_BOARD_SQL}) bd JOIN assets a ON a.id = bd.asset_id WHERE bd.depreciation_date <= DATE '2025-11-30'),
+x AS (
+    SELECT account_id, CASE WHEN date < DATE '2025-11-01' THEN 'o' ELSE 'm' END AS kind, debit - credit AS amount
+    FROM (SELECT DISTINCT ON (id) * FROM move_lines WHERE state = 'posted' AND display_type IS DISTINCT FROM 'line_section')
+    WHERE account_id IS NOT NULL AND date <= DATE '2025-11-30'
+    UNION ALL SELECT e, 'd', amount FROM b UNION ALL SELECT d, 'd', -amount FROM b
+    UNION ALL SELECT account_id, 'a', debit - credit FROM ({ADVANCE_ENTRIES_SQL}) WHERE date BETWEEN DATE '2025-11-01' AND DATE '2025-11-30'
+)
+SELECT account_id, coalesce(sum(amount) FILTER (WHERE kind = 'o'), 0) AS opening, coalesce(sum(amount) FILTER (WHERE kind = 'm'), 0) AS movement,
+       coalesce(sum(amount) FILTER (WHERE kind = 'd'), 0) AS depreciation, coalesce(sum(amount) FILTER (WHERE kind = 'a'), 0) AS advances
+FROM x GROUP BY account_id
+"""
+
 PAYSLIP_REFUNDS_SQL = f"""
 SELECT p.id AS slip_id, 'Refund: ' || p.name AS name, p.employee_id, coalesce(s.gross, 0) AS gross, coalesce(s.net, 0) AS net
 FROM payslips p LEFT JOIN ({PAYSLIP_SUMMARY_SQL}) s ON s.slip_id = p.id

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dunning as ops
 from ..operators.core import company_currencies, dunning_levels
+from ..session import checkpoint_root
+from ..sources.runs import read_runs, write_run
+from ..sources.sinks import table_dir
 from ..sources.tables import Tables
 from .common import AS_OF, OPEN_RECEIVABLES_SQL
 
@@ -18,24 +24,40 @@ def _levels(spark: SparkSession) -> DataFrame:
     return dunning_levels(spark)
 
 
-def dunning_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Escalate open overdue customer lines by one dunning level at the run date."""
-    t = Tables(spark, base_dir)
-    return ops.dunning_run(t.move_lines, t.accounts, _levels(spark), AS_OF)
+RUN_DDL = "line_id bigint, partner_id bigint, company_id bigint, level_id bigint, level_delay int, followup_date date, moved boolean, debit decimal(18,2)"
+CYCLE = (dt.date(2026, 1, 5), dt.date(2026, 1, 20), dt.date(2026, 2, 4))
 
 
-def write_dunning_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the dunning escalation and write the new levels and reminder dates back to the
-    ledger lines table, keyed by line id (rerunning with the same date writes the same rows)."""
-    from ..sources.sinks import month_column, table_dir, upsert
+def run_collections(spark: SparkSession, base_dir: str, root: str, as_of: dt.date) -> DataFrame:
+    """One collection run under ``root``: each line's level and reminder date after it, and partners
+    whose pending action is over, are written together. It starts from what runs of earlier days
+    wrote; a run that is done is read, not repeated."""
+    t, name = Tables(spark, base_dir), f"dunning-{as_of}"
 
-    t = Tables(spark, base_dir)
-    run = ops.dunning_run(t.move_lines, t.accounts, _levels(spark), AS_OF)
-    updated = ops.apply_dunning_run(t.move_lines.join(run.filter("moved").select(F.col("line_id").alias("id")), "id", "left_semi"), run)
-    path = table_dir(spark, "ledger_followup", base_dir)
-    rows = updated.dropDuplicates(["id"]).withColumn("month", month_column("date"))
-    upsert(rows, path, ["id"], ["company_id", "month"])
-    return spark.read.schema(rows.schema).parquet(path)
+    def tables() -> dict[str, DataFrame]:
+        checkpoint_root(spark)
+        earlier = read_runs(spark, root, "levels", RUN_DDL).filter(F.col("run") < name)
+        run = ops.dunning_run(t.move_lines, t.accounts, _levels(spark), as_of, earlier, also=["debit"])
+        return {"levels": run, "cleared_actions": ops.dunning_cleared(t.move_lines, t.accounts, t.partners).select("partner_id")}
+
+    write_run(spark, root, name, tables)
+    return read_runs(spark, root, "levels", RUN_DDL).filter(F.col("run") == name).drop("run")
+
+
+def dunning_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Escalate open overdue customer lines by one dunning level at the run date, and keep the
+    levels for later runs."""
+    return run_collections(spark, base_dir, table_dir(spark, "dunning", base_dir), AS_OF).drop("debit")
+
+
+def collections_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three collection runs in a row, each from the levels that the last one wrote, with what each
+    partner gets."""
+    root, found = table_dir(spark, "collections_cycle", base_dir), []
+    for day in CYCLE:
+        run = run_collections(spark, base_dir, root, day)
+        found.append(ops.partners_to_remind(run, _levels(spark)).select(F.lit(day).alias("run_date"), "*"))
+    return reduce(DataFrame.unionByName, found)
 
 
 # Level rows of the default plan: ids 10c+1..10c+3 with delays 15, 30, 40 for companies 1-3.
@@ -55,7 +77,8 @@ c AS (
     FROM o WHERE o.debit > 0 AND o.partner_id IS NOT NULL
 ),
 m AS (
-    SELECT c.*, coalesce(c.due <= DATE '2025-06-30' - n.delay * INTERVAL 1 DAY, false) AS moved
+    SELECT c.*, coalesce(c.due <= DATE '2025-06-30' - n.delay * INTERVAL 1 DAY, false)
+                AND c.followup_date IS DISTINCT FROM DATE '2025-06-30' AS moved
     FROM c LEFT JOIN lv n ON n.level_id = c.nxt
 ),
 r AS (
@@ -69,6 +92,32 @@ FROM r LEFT JOIN lv ON lv.level_id = r.level_id
 """
 
 
+def _cycle_step(before: str, name: str, day: str) -> str:
+    """Lines after a run on ``day``, from the levels in ``before``."""
+    return f"""
+{name} AS (
+    SELECT b.line_id, b.partner_id, b.company_id, b.debit, b.due, m.moved, CASE WHEN m.moved THEN n.level_id ELSE b.lvl END AS lvl,
+           CASE WHEN m.moved THEN DATE '{day}' ELSE b.fdate END AS fdate
+    FROM {before} b LEFT JOIN lv cur ON cur.level_id = b.lvl
+    LEFT JOIN lv n ON n.company_id = b.company_id AND n.level_rank = CASE WHEN b.lvl IS NULL THEN 1 ELSE cur.level_rank + 1 END,
+    LATERAL (SELECT coalesce(b.due <= DATE '{day}' - n.delay * INTERVAL 1 DAY, false) AND b.fdate IS DISTINCT FROM DATE '{day}' AS moved) m
+)"""
+
+
+COLLECTIONS_CYCLE_SQL = f"""
+WITH o AS ({OPEN_RECEIVABLES_SQL}), lv AS ({_LEVELS_SQL}),
+r0 AS (SELECT id AS line_id, partner_id, company_id, debit, due, followup_line_id AS lvl, followup_date AS fdate
+       FROM o WHERE debit > 0 AND partner_id IS NOT NULL),
+{_cycle_step("r0", "r1", "2026-01-05")}, {_cycle_step("r1", "r2", "2026-01-20")}, {_cycle_step("r2", "r3", "2026-02-04")},
+r AS (SELECT DATE '2026-01-05' AS run_date, * FROM r1 UNION ALL SELECT DATE '2026-01-20', * FROM r2 UNION ALL SELECT DATE '2026-02-04', * FROM r3),
+g AS (SELECT r.run_date, r.company_id, r.partner_id, count(*) FILTER (WHERE moved) AS lines_moved, sum(debit) FILTER (WHERE moved) AS amount,
+             arg_max(r.lvl, lv.delay) AS level_id, max(lv.level_rank) AS top
+      FROM r LEFT JOIN lv ON lv.level_id = r.lvl GROUP BY 1, 2, 3)
+SELECT run_date, company_id, partner_id, lines_moved, amount, level_id, top <= 2 AS send_email, top = 2 AS send_letter, top = 3 AS manual_action
+FROM g WHERE lines_moved > 0
+"""
+
+
 def dunning_partner_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open line dates, last reminder, top level and balance per partner and company."""
     t = Tables(spark, base_dir)

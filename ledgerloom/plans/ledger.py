@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ledger as ops
-from ..sources.sinks import export_report
+from ..session import checkpoint_root
+from ..sources.sinks import export_report, table_dir
 from ..sources.tables import Tables
 from .common import AGEING_PERIOD_DAYS, AS_OF, PERIOD_FROM, PERIOD_TO, POSTED_LINES_SQL
 
@@ -203,10 +204,14 @@ def open_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def aged_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Aged receivables per company and partner in six buckets, plus company totals."""
+    """Aged receivables per company and partner in six buckets, plus company totals. The report is
+    also exported, to the folder ``reports/aged_balance`` beside the tables that jobs write."""
     t = Tables(spark, base_dir)
+    checkpoint_root(spark)
     items = ops.aged_items(t.move_lines, t.partial_reconciles, t.accounts, AS_OF, AGEING_PERIOD_DAYS)
-    return ops.aged_balance(items, t.partners, AGEING_PERIOD_DAYS)
+    report = ops.aged_balance(items, t.partners, AGEING_PERIOD_DAYS).checkpoint()
+    export_aged_balance(report, table_dir(spark, "reports/aged_balance", base_dir))
+    return report
 
 
 AGED_BALANCE_LABELS = [
@@ -224,11 +229,10 @@ AGED_BALANCE_LABELS = [
 ]
 
 
-def export_aged_balance(spark: SparkSession, base_dir: str, path: str, fmt: str = "csv") -> None:
-    """Write the aged balance as a labelled extract, partners sorted by upper-cased name
-    within each company and the company total last."""
-    report = aged_balance(spark, base_dir).withColumn("_is_total", F.col("row_type") == "total").withColumn("_name", F.upper("partner_name"))
-    export_report(report, AGED_BALANCE_LABELS, ["company_id", "_is_total", "_name", "partner_id"], path, fmt)
+def export_aged_balance(report: DataFrame, path: str) -> None:
+    """The aged balance as labelled CSV files, per company by upper-cased partner name, totals last."""
+    order = [F.col("company_id"), F.col("row_type") == "total", F.upper("partner_name"), F.col("partner_id")]
+    export_report(report, AGED_BALANCE_LABELS, order, path)
 
 
 def _aged_balance_sql(items_sql: str) -> str:

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.money import money, money_sum
+from ..operators import loans
 from ..operators import payroll as ops
 from ..operators.calendars import calendar_slots
 from ..operators.core import format_number, sequence_numbers
+from ..session import checkpoint_root
+from ..sources.runs import read_runs, write_run
+from ..sources.schemas import SCHEMAS
+from ..sources.sinks import read_stored, table_dir, upsert
 from ..sources.tables import Tables
 from .common import PERIOD_FROM, PERIOD_TO
 
@@ -20,8 +28,12 @@ def _lines(t: Tables) -> DataFrame:
 
 
 def payroll_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Salary rule lines for every non-cancelled payslip and contract."""
-    return _lines(Tables(spark, base_dir))
+    """Salary rule lines for every non-cancelled payslip and contract. They are kept in the table
+    ``payslip_lines``, where all lines of a slip give way to new ones."""
+    t, path = Tables(spark, base_dir), table_dir(spark, "payslip_lines", base_dir)
+    upsert(_lines(t).select("*", _slip_bucket()), path, ["slip_id"], ["bucket"], by_key=True)
+    counted = t.payslips.filter("state <> 'cancel'").select(F.col("id").alias("slip_id"))
+    return read_stored(spark, path, f"{LINE_DDL}, bucket int").drop("bucket").join(counted, "slip_id", "left_semi")
 
 
 def payslip_category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,40 +76,67 @@ def payroll_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.payroll_entries(_lines(t), t.payslips, t.employees, t.accounts, ops.DEFAULT_RULES, ADJUSTMENT_ACCOUNT)
 
 
-def payslip_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The next SLIP/ number for every unnumbered payslip, after the largest existing one."""
-    slips = Tables(spark, base_dir).payslips
-    suffix = F.regexp_extract(F.col("number"), r"^SLIP/(\d+)$", 1)
-    last = slips.filter(suffix != "").select(F.max(suffix.cast("decimal(38,0)")).alias("n0")).first()["n0"]
-    start = int(last) if last is not None else 0
-    todo = slips.filter(F.col("number").isNull()).select(F.col("id").alias("slip_id"), "date_from")
-    numbered = sequence_numbers(todo, ["date_from", "slip_id"])
-    return numbered.select("slip_id", format_number("SLIP/", F.col("seq") + F.lit(start), 3).alias("number"))
-
-
-def store_payslip_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compute the rule lines of every slip and upsert them keyed by (slip, contract, code),
-    so a recompute replaces a slip's lines and a rerun after a stop gives the same table."""
-    from ..sources.sinks import table_dir, upsert
+NUMBER_DDL = "slip_id bigint, number string, bucket int"
 
-    lines = payroll_run(spark, base_dir).withColumn("bucket", F.pmod(F.col("slip_id"), F.lit(64)))
-    path = table_dir(spark, "payslip_lines", base_dir)
-    upsert(lines, path, ["slip_id", "contract_id", "code"], ["bucket"])
-    return spark.read.schema(lines.schema).parquet(path).drop("bucket")
 
-
-def write_payslip_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the new numbers back to the payslips by id; existing numbers are kept, and a
-    rerun on the written table finds nothing left to number."""
-    from ..sources.sinks import table_dir, upsert
-
-    slips = Tables(spark, base_dir).payslips
-    numbers = payslip_numbering(spark, base_dir).withColumnRenamed("number", "_new")
-    updated = slips.join(numbers, slips["id"] == numbers["slip_id"], "left").withColumn("number", F.coalesce("number", "_new"))
-    path = table_dir(spark, "payslips", base_dir)
-    rows = updated.select(*slips.columns).withColumn("month", F.date_format("date_from", "yyyy-MM"))
-    upsert(rows, path, ["id"], ["month"])
-    return spark.read.schema(rows.schema).parquet(path).drop("month")
+def payslip_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A SLIP/ number for every payslip without one, after the largest there is. Numbers are kept
+    in the table ``payslip_numbers``; slips that have one there keep it."""
+    slips, path = Tables(spark, base_dir).payslips, table_dir(spark, "payslip_numbers", base_dir)
+    given = read_stored(spark, path, NUMBER_DDL)
+    suffix = F.regexp_extract(F.col("number"), r"^SLIP/(\d+)$", 1)
+    known = slips.select("number").unionByName(given.select("number"))
+    last = known.filter(suffix != "").select(F.max(suffix.cast("decimal(38,0)")).alias("n0")).first()["n0"]
+    open_slips = slips.filter(F.col("number").isNull()).select(F.col("id").alias("slip_id"), "date_from")
+    todo = open_slips.join(given, "slip_id", "left_anti")
+    number = format_number("SLIP/", F.col("seq") + F.lit(int(last or 0)), 3).alias("number")
+    numbered = sequence_numbers(todo, ["date_from", "slip_id"]).select("slip_id", number, _slip_bucket())
+    upsert(numbered, path, ["slip_id"], ["bucket"], by_key=True)
+    return read_stored(spark, path, NUMBER_DDL).join(open_slips, "slip_id", "left_semi").drop("bucket")
+
+
+def _slip_bucket() -> Column:
+    return F.pmod(F.col("slip_id"), F.lit(64)).cast("int").alias("bucket")
+
+
+LINE_DDL = "slip_id bigint, contract_id bigint, code string, category string, sequence int, total decimal(18,2)"
+SLIP_DDL = SCHEMAS["payslips"]
+PAY_FROM, PAY_TO = dt.date(2026, 1, 1), dt.date(2026, 1, 31)
+
+
+def payroll_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pay the month: one slip per employee under contract, less the loan instalments and salary
+    advances that are due.
+
+    Slips, their lines, a journal entry for each, and the instalments that they repay are written
+    together as one run. A month that is paid is read again, not paid again, and later months take
+    its instalments as repaid."""
+    t, root, name = Tables(spark, base_dir), table_dir(spark, "payroll", base_dir), f"payroll-{PAY_FROM:%Y-%m}"
+    payments = "loan_id bigint, sequence int, slip_id bigint, date date, amount decimal(18,2)"
+
+    def tables() -> dict[str, DataFrame]:
+        checkpoint_root(spark)
+        empty = ops.batch_slips(t.employees, t.contracts, PAY_FROM, PAY_TO, PAY_FROM.year * 100 + PAY_FROM.month)
+        unpaid = loans.unpaid_instalments(t.employee_loans, read_runs(spark, root, "loan_payments", payments))
+        advances = t.employee_loans.filter("kind = 'advance'").withColumnRenamed("amount", "advance")
+        due = loans.loan_deductions(empty, unpaid.withColumn("paid", F.lit(False)))
+        inputs = due.unionByName(ops.advance_deductions(empty, advances)).filter("amount <> 0")
+        slips = ops.with_inputs(empty, inputs).withColumn("state", F.lit("done")).checkpoint()
+        lines = ops.payslip_lines(ops.slip_contracts(slips, t.contracts))
+        entries = ops.payroll_entries(lines, slips, t.employees, t.accounts, ops.DEFAULT_RULES, ADJUSTMENT_ACCOUNT)
+        repaid = unpaid.filter(F.col("date").between(PAY_FROM, PAY_TO)).join(slips.select("employee_id", F.col("id").alias("slip_id")), "employee_id")
+        return {"payslips": slips, "payslip_lines": lines, "entries": entries, "loan_payments": repaid.select("loan_id", "sequence", "slip_id", "date", "amount")}
+
+    write_run(spark, root, name, tables)
+    slips = read_runs(spark, root, "payslips", SLIP_DDL).filter(F.col("run") == name)
+    lines = read_runs(spark, root, "payslip_lines", LINE_DDL).filter(F.col("run") == name)
+    totals = lines.groupBy("slip_id").agg(*(money_sum(F.when(F.col("code") == code, F.col("total"))).alias(code.lower()) for code in ("BASIC", "GROSS", "NET")))
+    heads = slips.select(F.col("id").alias("slip_id"), "employee_id", "contract_id", ops.input_sum("LO").alias("loan"), ops.input_sum("SAR").alias("advance"))
+    amount = lambda column: money(F.coalesce(column, F.lit(0)))
+    return heads.join(totals, "slip_id", "left").select(
+        "employee_id", "contract_id", amount("basic").alias("basic"), amount("gross").alias("gross"),
+        amount("loan").alias("loan_deduction"), amount("advance").alias("advance_deduction"), amount("net").alias("net"),
+    )
 
 
 _SLIP_CONTRACTS = """
@@ -185,3 +224,36 @@ SELECT r.id AS slip_id,
                        ELSE lpad(CAST(CAST(n0 + k AS BIGINT) AS VARCHAR), 3, '0') END AS number
 FROM r, n0
 """
+
+PAYROLL_MONTH_SQL = """
+WITH RECURSIVE c AS (
+    SELECT e.id AS employee_id, arg_max(c.id, (c.date_start, c.id)) AS contract_id
+    FROM employees e JOIN contracts c ON c.employee_id = e.id
+    WHERE e.active AND c.date_start <= DATE '2026-01-31' AND coalesce(c.date_end, DATE '9999-12-31') >= DATE '2026-01-01' GROUP BY 1
+),
+i AS (
+    SELECT id, employee_id, installment AS n, 1 AS k, payment_date AS d, amount, payments,
+           sign(amount) * ((abs(CAST(amount * 100 AS BIGINT)) * 2 + installment) // (2 * installment)) / 100 AS step
+    FROM employee_loans WHERE kind = 'loan' AND state = 'approve' AND installment > 0 AND payment_date IS NOT NULL
+    UNION ALL
+    SELECT id, employee_id, n, k + 1, CAST(d + INTERVAL 1 MONTH AS DATE), amount, payments, step FROM i WHERE k < n
+),
+lo AS (
+    SELECT employee_id, sum(round(CASE WHEN k = n THEN amount - step * (n - 1) ELSE step END, 2)) AS loan
+    FROM i WHERE d BETWEEN DATE '2026-01-01' AND DATE '2026-01-31'
+      AND NOT list_contains(list_transform(payments, lambda p: p.sequence), k) GROUP BY 1
+),
+sar AS (
+    SELECT employee_id, sum(amount) AS advance FROM employee_loans
+    WHERE kind = 'advance' AND state = 'approve' AND date BETWEEN DATE '2026-01-01' AND DATE '2026-01-31' GROUP BY 1
+),
+v AS (
+    SELECT c.employee_id, c.contract_id, coalesce(lo.loan, 0) AS loan, coalesce(sar.advance, 0) AS advance, k.struct_code, k.wage,
+           CASE k.struct_code WHEN 'BASE' THEN 0 WHEN 'ME' THEN round(k.wage * 0.4, 2) + 800 ELSE round(k.wage * 0.4, 2) + 1410 END AS alw,
+           CASE k.struct_code WHEN 'BASE' THEN 0 ELSE round(k.wage * 0.125, 2) + 200 END AS ded
+    FROM c JOIN contracts k ON k.id = c.contract_id LEFT JOIN lo ON lo.employee_id = c.employee_id LEFT JOIN sar ON sar.employee_id = c.employee_id
+)
+SELECT employee_id, contract_id, wage AS basic, wage + alw AS gross, loan AS loan_deduction, advance AS advance_deduction,
+       wage + alw - ded - loan - advance AS net
+FROM v
+"""

@@ -188,7 +188,7 @@ def month_column(col: str) -> F.Column:
     return F.date_format(F.col(col), "yyyy-MM")
 
 
-def export_report(report: DataFrame, columns: Sequence[tuple[str, str]], order_by: Sequence[str], path: str, fmt: str = "csv") -> None:
+def export_report(report: DataFrame, columns: Sequence[tuple[str, str]], order_by: Sequence[str | F.Column], path: str, fmt: str = "csv") -> None:
     """Write a labelled, ordered extract: ``columns`` are (label, column) pairs; missing text
     is written as '' and missing amounts as 0. The sort is a distributed range sort, so part
     files come out in order."""

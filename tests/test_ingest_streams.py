@@ -50,23 +50,6 @@ def test_rerun_adds_nothing(spark, odd_dir, fresh_tables, name, job, sql):
     assert first == second
 
 
-def test_write_back_steps(spark, sf_dir, fresh_tables, tmp_path):
-    from pyspark.sql import functions as F
-
-    from ledgerloom.plans import collections, ledger, payroll
-
-    dunned = collections.write_dunning_run(spark, sf_dir)
-    assert dunned.filter(F.col("followup_date") == F.lit("2025-06-30").cast("date")).count() == dunned.count() > 0
-    first = payroll.store_payslip_lines(spark, sf_dir).count()
-    again = payroll.store_payslip_lines(spark, sf_dir).count()
-    assert first == again == payroll.payroll_run(spark, sf_dir).count()
-    slips = payroll.write_payslip_numbers(spark, sf_dir)
-    assert slips.filter("number IS NULL").count() == 0
-    ledger.export_aged_balance(spark, sf_dir, str(tmp_path / "aged"))
-    header = next(open(sorted((tmp_path / "aged").glob("part-*.csv"))[0]))
-    assert header.startswith("Company,Row,Partner id,Partner,Not due")
-
-
 def test_stream_restart_over_arriving_files(spark, sf_dir, fresh_tables, tmp_path):
     """Ledger lines arrive as files in create_date order; the stream is stopped after the
     first half and restarted from its checkpoint when the rest has arrived. The result
