@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .graph import ancestor_closure
+from .graph import circle_members
 
 
 def _rule(df: DataFrame, table: str, cond, rule: str) -> DataFrame:
@@ -73,9 +73,7 @@ def audit_hr(
     """Reversed slip and leave dates, missing or late joining dates and manager cycles; with
     the optional tables also a second live resignation of one employee, documents expired
     at ``as_of`` and approved loans without instalments."""
-    closure = ancestor_closure(employees)
-    own_manager = employees.filter(F.col("parent_id") == F.col("id")).select("id")
-    cycles = closure.filter("in_cycle").select(F.col("node_id").alias("id")).unionByName(own_manager).distinct()
+    cycles = circle_members(employees)
     extra = []
     if resignations is not None:
         live = resignations.filter(F.col("state").isin("draft", "confirm", "approved"))

@@ -8,7 +8,9 @@ executor only repeats the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import money_sum
@@ -116,21 +118,83 @@ def manager_closure(employees: DataFrame) -> DataFrame:
     return closure.select(F.col("node_id").alias("employee_id"), "ancestor_id", "depth", "in_cycle")
 
 
+def _upward(rows: DataFrame, id_col: str, parent_col: str, **columns: Column) -> DataFrame:
+    """``node``, its parent as ``jump`` (NULL at the top or if there is no such row) and ``columns``."""
+    known = rows.select(F.col(id_col).alias("jump"))
+    nodes = rows.select(F.col(id_col).alias("node"), F.col(parent_col).alias("_parent"), *(value.alias(name) for name, value in columns.items()))
+    found = nodes.join(known.distinct(), F.col("_parent") == F.col("jump"), "left")
+    return found.select("node", "jump", *columns)
+
+
+def to_the_top(state: DataFrame, merge: dict[str, Callable[[Column, Column], Column]], below: str | None = None) -> DataFrame:
+    """Follow ``jump`` from every ``node`` to the top, in steps that double each round, so rounds
+    grow with the logarithm of the depth.
+
+    ``merge`` says for each column how a node's own value, gathered so far, takes in that of the
+    node it has reached. ``below`` names a column whose values are summed over all nodes below
+    instead. Nodes that never reach a top, as they are in or below a circle, keep a ``jump``."""
+    checkpoint_root(state.sparkSession)
+    state, before = state.checkpoint(), None
+    while True:
+        left = state.filter("jump IS NOT NULL").count()
+        if left in (0, before):  # each round some node arrives, as long as any can
+            return state
+        reached = state.select(F.col("node").alias("jump"), F.col("jump").alias("_next"), *(F.col(c).alias(f"_{c}") for c in merge))
+        values = (F.when(F.col("jump").isNotNull(), f(F.col(c), F.col(f"_{c}"))).otherwise(F.col(c)).alias(c) for c, f in merge.items())
+        further = state.join(reached, "jump", "left").select("node", F.col("_next").alias("jump"), *values, *([below] if below else []))
+        if below:
+            more = state.filter("jump IS NOT NULL").groupBy(F.col("jump").alias("node")).agg(F.sum(below).alias("_more"))
+            further = further.join(more, "node", "left").withColumn(below, F.col(below) + F.coalesce("_more", F.lit(0))).drop("_more")
+        state, before = further.checkpoint(), left
+
+
+def circle_members(rows: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
+    """Ids of rows that come back to themselves when parents are followed."""
+    caught = to_the_top(_upward(rows, id_col, parent_col), {}).filter("jump IS NOT NULL")
+    before = None
+    while True:
+        # What is reached shrinks to the circles themselves, and then no further.
+        members = caught.select(F.col("jump").alias("node")).distinct()
+        size = members.count()
+        if size in (0, before):
+            return members.select(F.col("node").alias(id_col))
+        reached = caught.select(F.col("node").alias("jump"), F.col("jump").alias("_next"))
+        caught, before = caught.join(reached, "jump").select("node", F.col("_next").alias("jump")).checkpoint(), size
+
+
 def top_ancestors(rows: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
     """(node_id, top_id) for every row: the topmost existing ancestor reached by following
     parents; NULL when the walk ends at a missing parent or in a cycle. Top-level rows map
     to themselves."""
-    closure = ancestor_closure(rows, id_col, parent_col)
-    ids = rows.select(F.col(id_col).alias("ancestor_id"), F.col(parent_col).alias("_pp"), F.lit(True).alias("_exists"))
-    deepest = (
-        closure.filter(~F.col("in_cycle"))
-        .join(ids, "ancestor_id", "left")
-        .groupBy("node_id")
-        .agg(F.max_by(F.struct("ancestor_id", "_pp", "_exists"), F.col("depth")).alias("t"))
-    )
-    tops = deepest.select(
-        "node_id", F.when(F.col("t._exists") & F.col("t._pp").isNull(), F.col("t.ancestor_id")).alias("top_id")
+    reached = lambda own, above: above
+    start = _upward(rows.dropDuplicates([id_col]), id_col, parent_col, top=F.col(id_col), whole=F.col(parent_col).isNull())
+    found = to_the_top(start, {"top": reached, "whole": reached})
+    return found.select(F.col("node").alias("node_id"), F.when(F.col("jump").isNull() & F.col("whole"), F.col("top")).alias("top_id"))
+
+
+def org_chart(employees: DataFrame, block_bits: int = 16) -> DataFrame:
+    """The company tree in print order: level, position, number of people below, and the path of
+    names from the top. Employees in or below a circle of managers have none of them.
+
+    An employee stands behind the manager and behind everyone below the manager's other people
+    with smaller ids. These distances, summed on the way to the top, give the position. People of
+    one manager are counted in blocks of ids, so a large team is spread over tasks."""
+    people = employees.dropDuplicates(["id"])
+    start = _upward(people, "id", "parent_id", manager=F.col("parent_id"), level=F.lit(0).cast("int"), size=F.lit(1).cast("bigint"))
+    parents = start.select("node", F.col("jump").alias("manager")).checkpoint()
+    start = start.drop("manager").withColumn("level", F.col("jump").isNotNull().cast("int"))
+    sized = to_the_top(start, {"level": lambda own, above: own + above}, below="size")
+    tree = sized.filter("jump IS NULL").select("node", "level", "size").join(parents, "node")
+
+    tree = tree.withColumn("block", F.shiftright("node", block_bits)).checkpoint()
+    blocks = tree.groupBy("manager", "block").agg(F.sum("size").alias("_size"))
+    earlier = lambda *group: Window.partitionBy("manager", *group).orderBy("block" if not group else "node").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = blocks.select("manager", "block", (F.sum("_size").over(earlier()) - F.col("_size")).alias("_before"))
+    placed = tree.withColumn("_own", F.sum("size").over(earlier("block")) - F.col("size")).alias("t").join(
+        blocks.alias("b"), F.expr("t.manager <=> b.manager AND t.block = b.block")
     )
-    roots = rows.filter(F.col(parent_col).isNull()).select(F.col(id_col).alias("node_id"), F.col(id_col).alias("top_id"))
-    everyone = rows.select(F.col(id_col).alias("node_id")).distinct()
-    return everyone.join(roots.unionByName(tops), "node_id", "left")
+    steps = placed.select("node", F.col("t.manager").alias("jump"), (F.col("_before") + F.col("_own") + 1).alias("position"))
+    steps = steps.join(people.select(F.col("id").alias("node"), F.coalesce("name", F.lit("")).alias("path")), "node")
+    chart = to_the_top(steps, {"position": lambda own, above: own + above, "path": lambda own, above: F.concat_ws(" / ", above, own)})
+    found = chart.join(tree.select("node", "level", (F.col("size") - 1).alias("reports")), "node")
+    return people.select(F.col("id").alias("node")).join(found, "node", "left").select(F.col("node").alias("employee_id"), "level", "position", "reports", "path")

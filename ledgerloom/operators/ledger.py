@@ -47,28 +47,38 @@ def trial_balance(move_lines: DataFrame, accounts: DataFrame, date_from: dt.date
     )
 
 
-def running_sum(lines: DataFrame, group: str, order: list[str], value: str = "balance", out: str = "cumulated", daily: DataFrame | None = None) -> DataFrame:
-    """Running sum of ``value`` per ``group`` in ``order`` (the first order column is the day).
-
-    Two levels: a running sum of daily totals per group, plus a running sum within
-    each (group, day). A group holding a third of all rows is thereby split into
-    one task per day instead of one task for the whole group. ``lines`` should be
-    clustered by (group, day) so that both levels reuse that partitioning; ``daily``
-    may give the daily totals (``_day_total``) when they cover more days than ``lines``.
+#: Entries of one day whose lines on one account or partner are summed in one task, in bits of the entry id.
+RANGE_BITS = 20
+
+
+def with_ranges(move_lines: DataFrame) -> DataFrame:
+    """Adds ``_range``, which parts the entries of a day by their ids."""
+    return move_lines.withColumn("_range", F.shiftright("move_id", RANGE_BITS))
+
+
+def running_sum(lines: DataFrame, group: str, order: list[str], value: str = "balance", out: str = "cumulated", totals: DataFrame | None = None) -> DataFrame:
+    """Running sum of ``value`` per ``group`` in ``order``, whose first two columns are the day and
+    the ``_range`` of entries within it.
+
+    Two levels: a running sum of the totals of ranges per group, plus a running sum within
+    each range. A group holding a third of all rows, or most rows of one day, is thereby
+    spread over tasks. ``lines`` should be clustered by group, day and range so that both
+    levels reuse that partitioning; ``totals`` may give the ranges' totals (``_total``) when
+    they cover more days than ``lines``.
     """
-    day = order[0]
-    if daily is None:
-        daily = lines.groupBy(group, day).agg(F.sum(value).alias("_day_total"))
-    w_days = Window.partitionBy(group).orderBy(F.col(day).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    before = daily.select(group, day, F.coalesce(F.sum("_day_total").over(w_days), F.lit(0)).alias("_before"))
-    w_in_day = (
-        Window.partitionBy(group, day)
-        .orderBy(*[F.col(c).asc_nulls_last() for c in order[1:]])
+    ranges = order[:2]
+    if totals is None:
+        totals = lines.groupBy(group, *ranges).agg(F.sum(value).alias("_total"))
+    w_ranges = Window.partitionBy(group).orderBy(*[F.col(c).asc_nulls_last() for c in ranges]).rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(group, *ranges, F.coalesce(F.sum("_total").over(w_ranges), F.lit(0)).alias("_before"))
+    w_within = (
+        Window.partitionBy(group, *ranges)
+        .orderBy(*[F.col(c).asc_nulls_last() for c in order[2:]])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within = lines.withColumn("_within", F.sum(value).over(w_in_day))
+    within = lines.withColumn("_within", F.sum(value).over(w_within))
     return (
-        within.join(before, [group, day], "left")
+        within.join(before, [group, *ranges], "left")
         .withColumn(out, money(F.col("_before") + F.col("_within")))
         .drop("_before", "_within")
     )
@@ -84,22 +94,22 @@ def general_ledger(
     """Per account: an opening row (lines before ``date_from``), then every line of the range
     with a running balance that starts from the opening.
 
-    The lines up to ``date_to`` are shuffled once, by (account, day): repeated rows are
-    removed, daily totals formed and the within-day running sums taken inside that
-    partitioning. Daily totals over all history give both the opening rows and the
-    balance carried into each day of the range."""
-    cols = ["account_id", "date", "move_id", "move_name", "partner_id", "debit", "credit"]
-    lines = ledger_lines(move_lines, cols, date_to=date_to, cluster=["account_id", "date"])
+    The lines up to ``date_to`` are shuffled once, by account, day and range of entries: repeated
+    rows are removed, totals formed and the running sums within a range taken inside that
+    partitioning. Totals over all history give both the opening rows and the balance carried
+    into each range."""
+    cols = ["account_id", "date", "_range", "move_id", "move_name", "partner_id", "debit", "credit"]
+    lines = ledger_lines(with_ranges(move_lines), cols, date_to=date_to, cluster=["account_id", "date", "_range"])
     known = accounts.select(F.col("id").alias("account_id"))
     lines = on_accounts(lines, known if account_ids is None else account_ids)
-    daily = lines.groupBy("account_id", "date").agg(
-        F.sum("debit").alias("_d"), F.sum("credit").alias("_c"), F.sum("balance").alias("_day_total")
+    totals = lines.groupBy("account_id", "date", "_range").agg(
+        F.sum("debit").alias("_d"), F.sum("credit").alias("_c"), F.sum("balance").alias("_total")
     )
-    # Conditional sums (not a filter) keep the daily totals' plan identical to the one the
+    # Conditional sums (not a filter) keep the totals' plan identical to the one the
     # running sum uses, so both read the same shuffle.
     before_start = F.col("date") < F.lit(date_from)
     opening = (
-        daily.groupBy("account_id")
+        totals.groupBy("account_id")
         .agg(
             money_sum(F.when(before_start, F.col("_d"))).alias("debit"),
             money_sum(F.when(before_start, F.col("_c"))).alias("credit"),
@@ -110,7 +120,7 @@ def general_ledger(
         .drop("_days")
     )
     period = lines.filter(F.col("date") >= F.lit(date_from))
-    ran = running_sum(period, "account_id", ["date", "move_id", "id"], daily=daily)
+    ran = running_sum(period, "account_id", ["date", "_range", "move_id", "id"], totals=totals)
     line_rows = ran.select(
         "account_id",
         F.lit("line").alias("row_type"),
@@ -191,10 +201,9 @@ def partner_lines(
 
 def partner_ledger(move_lines: DataFrame, accounts: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
     """Receivable and payable lines per partner with a running total, no opening row."""
-    lines = partner_lines(
-        move_lines, accounts, date_from, date_to, ["date", "move_id", "move_name", "ref", "name", "journal_code"], cluster=["partner_id", "date"]
-    )
-    ran = running_sum(lines, "partner_id", ["date", "move_id", "id"], out="progress")
+    cols = ["date", "_range", "move_id", "move_name", "ref", "name", "journal_code"]
+    lines = partner_lines(with_ranges(move_lines), accounts, date_from, date_to, cols, cluster=["partner_id", "date", "_range"])
+    ran = running_sum(lines, "partner_id", ["date", "_range", "move_id", "id"], out="progress")
     return ran.select(
         "partner_id",
         F.col("id").alias("line_id"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audits, graph, stats
+from ..sources.sinks import table_dir
 from ..sources.tables import Tables
 
 
@@ -25,6 +26,27 @@ def reconciliation_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.reconciliation_groups(Tables(spark, base_dir).partial_reconciles)
 
 
+def org_chart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Level, position, people below and path of every employee in the company tree. Employees in
+    circles of managers are written to the table ``manager_circles``."""
+    employees, path = Tables(spark, base_dir).employees, table_dir(spark, "manager_circles", base_dir)
+    graph.circle_members(employees).write.mode("overwrite").parquet(path)
+    return graph.org_chart(employees)
+
+
+ORG_CHART_SQL = """
+WITH RECURSIVE t AS (
+    SELECT e.id, 0 AS level, CAST(e.name AS VARCHAR) AS path, [e.id] AS ids FROM employees e
+    WHERE e.parent_id IS NULL OR e.parent_id NOT IN (SELECT id FROM employees)
+    UNION ALL SELECT e.id, t.level + 1, t.path || ' / ' || e.name, list_append(t.ids, e.id) FROM t JOIN employees e ON e.parent_id = t.id
+),
+b AS (SELECT x, count(*) - 1 AS reports FROM (SELECT unnest(ids) AS x FROM t) GROUP BY x)
+SELECT e.id AS employee_id, t.level, p.position, b.reports, t.path
+FROM employees e LEFT JOIN t ON t.id = e.id LEFT JOIN b ON b.x = e.id
+LEFT JOIN (SELECT id, row_number() OVER (ORDER BY ids) AS position FROM t) p ON p.id = e.id
+"""
+
+
 def manager_closure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every manager above each employee with its depth."""
     return graph.manager_closure(Tables(spark, base_dir).employees)
