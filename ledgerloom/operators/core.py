@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import signed_balance
@@ -20,8 +20,9 @@ from ..functions.money import signed_balance
 RECEIVABLE = "asset_receivable"
 PAYABLE = "liability_payable"
 
-# Currency of each company's books (company id -> currency id).
-COMPANY_CURRENCIES = {1: 1, 2: 2, 3: 1}
+# Currency of the books: of companies that have their own (company id -> currency id), and of all others.
+COMPANY_CURRENCIES = {2: 2}
+DEFAULT_CURRENCY = 1
 
 
 def not_section() -> Column:
@@ -118,21 +119,21 @@ def distinct_settlements(partial_reconciles: DataFrame, cols: Sequence[str] | No
     return df.dropDuplicates(["id"])
 
 
-def company_currencies(spark: SparkSession, mapping: dict[int, int] | None = None) -> DataFrame:
-    """Small table (company_id, company_currency_id)."""
-    rows = sorted((mapping or COMPANY_CURRENCIES).items())
-    return spark.createDataFrame(rows, "company_id bigint, company_currency_id bigint")
+def company_currencies(accounts: DataFrame, mapping: dict[int, int] = COMPANY_CURRENCIES) -> DataFrame:
+    """Small table (company_id, company_currency_id) of every company with a chart of accounts."""
+    currency = F.lit(DEFAULT_CURRENCY).cast("bigint")
+    for company, other in mapping.items():
+        currency = F.when(F.col("company_id") == company, F.lit(other).cast("bigint")).otherwise(currency)
+    return accounts.select("company_id").distinct().withColumn("company_currency_id", currency)
 
 
-def dunning_levels(spark: SparkSession, companies: Iterable[int] = (1, 2, 3), delays: Sequence[int] = (15, 30, 40)) -> DataFrame:
-    """The dunning plan of each company: level ids ``10 * company + rank`` with their delays,
-    ranked by delay, and each level's successor."""
-    rows = []
-    for c in companies:
-        for rank, delay in enumerate(sorted(delays), start=1):
-            nxt = 10 * c + rank + 1 if rank < len(delays) else None
-            rows.append((10 * c + rank, c, rank, int(delay), nxt))
-    return spark.createDataFrame(rows, "level_id bigint, company_id bigint, level_rank int, delay int, next_level_id bigint")
+def dunning_levels(companies: DataFrame, delays: Sequence[int] = (15, 30, 40)) -> DataFrame:
+    """The dunning plan of each company in ``companies`` (company_id): level ids ``10 * company +
+    rank`` with their delays, ranked by delay, and each level's successor."""
+    levels = F.array(*(F.struct(F.lit(rank).alias("level_rank"), F.lit(int(delay)).alias("delay")) for rank, delay in enumerate(sorted(delays), 1)))
+    plan = companies.select("company_id").distinct().select("company_id", F.inline(levels))
+    level_id = F.col("company_id") * 10 + F.col("level_rank")
+    return plan.select(level_id.alias("level_id"), "company_id", "level_rank", "delay", F.when(F.col("level_rank") < len(delays), level_id + 1).alias("next_level_id"))
 
 
 def sequence_numbers(rows: DataFrame, order: Sequence[str], out: str = "seq") -> DataFrame:

@@ -1,24 +1,18 @@
 """Currency conversion at the latest rate on or before each row's date.
 
 Rates are a small table (currency, base currency, date, rate: units of base per unit
-of currency). The as-of lookup expands each rate's validity into days, which bounds
-the rate table by currencies x days, and then joins on (currency pair, day) - an
-equality join the planner can broadcast, with no range condition and no skew on a
-currency holding most rows.
+of currency).
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import money
-from .core import ledger_lines
+from .core import join_small, ledger_lines
 
 RATE = "decimal(24,10)"
-OPEN_END = dt.date(2100, 1, 1)  # the last rate of a pair is valid up to here
 
 
 def implied_rates(move_lines: DataFrame, company_currencies: DataFrame) -> DataFrame:
@@ -38,39 +32,33 @@ def implied_rates(move_lines: DataFrame, company_currencies: DataFrame) -> DataF
     return per_day.select("currency_id", "base_currency_id", "date", (F.col("_b") / F.col("_a")).cast(RATE).alias("rate"))
 
 
-def daily_rates(rates: DataFrame, last_day: dt.date = OPEN_END) -> DataFrame:
-    """Every day from each rate's date until the next rate of its pair; the last rate stays valid."""
-    w = Window.partitionBy("currency_id", "base_currency_id").orderBy("date")
-    nxt = F.lead("date").over(w)
-    ranged = rates.select("currency_id", "base_currency_id", "date", "rate", F.coalesce(F.date_sub(nxt, 1), F.lit(last_day)).alias("_until"))
-    return ranged.filter(F.col("_until") >= F.col("date")).select(
-        "currency_id", "base_currency_id", F.col("date").alias("rate_date"), "rate",
-        F.explode(F.sequence("date", "_until")).alias("day"),
-    )
+def latest_rates(rows: DataFrame, rates: DataFrame, currency: str, date: str, out: str) -> DataFrame:
+    """Adds ``out``, the latest of ``rates`` (currency_id, date, rate) on or before each row's
+    ``date``, with its date; NULL before the first.
 
+    Each month of a currency has its own rates and the last one before it, which is carried over
+    months without any. Rows find their month by equality, and their rate in that short list."""
+    keyed = rows.withColumns({"_currency": F.col(currency), "_month": F.trunc(date, "month")})
+    listed = rates.groupBy(F.col("currency_id").alias("_currency"), F.trunc("date", "month").alias("_month"))
+    listed = listed.agg(F.sort_array(F.collect_list(F.struct("date", "rate"))).alias("_rates"))
+    months = keyed.select("_currency", "_month").unionByName(listed.select("_currency", "_month")).distinct().join(listed, ["_currency", "_month"], "left")
+    earlier = Window.partitionBy("_currency").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.last(F.try_element_at("_rates", F.lit(-1)), ignorenulls=True).over(earlier)
+    months = months.select("_currency", "_month", F.array_compact(F.concat(F.array(carried), F.coalesce("_rates", F.array()))).alias("_rates"))
+    found = join_small(keyed, months, ["_currency", "_month"], "left")
+    latest = F.try_element_at(F.filter("_rates", lambda r: r["date"] <= F.col(date)), F.lit(-1))
+    return found.withColumn(out, latest).drop("_currency", "_month", "_rates")
 
-def convert_currency(rows: DataFrame, rates: DataFrame, target_currency: int, amount: str, currency: str, date: str, last_day: dt.date = OPEN_END) -> DataFrame:
+
+def convert_currency(rows: DataFrame, rates: DataFrame, target_currency: int, amount: str, currency: str, date: str) -> DataFrame:
     """Adds ``converted`` (``amount`` in ``target_currency``), ``rate`` and ``rate_date``. A row
     already in the target currency keeps its amount; a rate quoted either way round is used;
-    rows dated before the first rate get NULL."""
-    days = daily_rates(rates, last_day)
-    direct = days.filter(F.col("base_currency_id") == target_currency).select(
-        F.col("currency_id").alias("_cur"), F.col("day").alias("_day"), F.col("rate").alias("_mul"), F.col("rate_date").alias("_d1")
-    )
-    inverse = days.filter(F.col("currency_id") == target_currency).select(
-        F.col("base_currency_id").alias("_cur"), F.col("day").alias("_day"), F.col("rate").alias("_div"), F.col("rate_date").alias("_d2")
-    )
-    keyed = rows.withColumn("_cur", F.col(currency)).withColumn("_day", F.col(date))
-    joined = keyed.join(direct, ["_cur", "_day"], "left").join(inverse, ["_cur", "_day"], "left")
-    same = F.col(currency) == F.lit(target_currency)
-    value = (
-        F.when(same, F.col(amount))
-        .when(F.col("_mul").isNotNull(), F.col(amount) * F.col("_mul"))
-        .when(F.col("_div").isNotNull(), F.col(amount) / F.col("_div"))
-    )
-    rate = F.when(same, F.lit(1).cast(RATE)).when(F.col("_mul").isNotNull(), F.col("_mul")).when(
-        F.col("_div").isNotNull(), (F.lit(1) / F.col("_div")).cast(RATE)
-    )
-    return joined.withColumn("converted", money(F.round(value, 2))).withColumn("rate", rate).withColumn(
-        "rate_date", F.when(same, F.col(date)).otherwise(F.coalesce("_d1", "_d2"))
-    ).drop("_cur", "_day", "_mul", "_div", "_d1", "_d2")
+    rows dated before the first rate get NULL, and the last rate stays valid."""
+    direct = rates.filter(F.col("base_currency_id") == target_currency)
+    inverse = rates.filter(F.col("currency_id") == target_currency).select(F.col("base_currency_id").alias("currency_id"), "date", "rate")
+    joined = latest_rates(latest_rates(rows, direct, currency, date, "_direct"), inverse, currency, date, "_inverse")
+    same, mul, div = F.col(currency) == F.lit(target_currency), F.col("_direct.rate"), F.col("_inverse.rate")
+    value = F.when(same, F.col(amount)).when(mul.isNotNull(), F.col(amount) * mul).when(div.isNotNull(), F.col(amount) / div)
+    rate = F.when(same, F.lit(1).cast(RATE)).when(mul.isNotNull(), mul).when(div.isNotNull(), (F.lit(1) / div).cast(RATE))
+    rate_date = F.when(same, F.col(date)).otherwise(F.coalesce("_direct.date", "_inverse.date"))
+    return joined.withColumns({"converted": money(F.round(value, 2)), "rate": rate, "rate_date": rate_date}).drop("_direct", "_inverse")

@@ -16,12 +16,8 @@ from ..sources.sinks import table_dir
 from ..sources.tables import Tables
 from .common import AS_OF, OPEN_RECEIVABLES_SQL
 
-# Company display names used in reminder letters.
-COMPANY_NAMES = {1: "Company 1", 2: "Company 2", 3: "Company 3"}
-
-
-def _levels(spark: SparkSession) -> DataFrame:
-    return dunning_levels(spark)
+def _levels(t: Tables) -> DataFrame:
+    return dunning_levels(t.accounts)
 
 
 RUN_DDL = "line_id bigint, partner_id bigint, company_id bigint, level_id bigint, level_delay int, followup_date date, moved boolean, debit decimal(18,2)"
@@ -37,7 +33,7 @@ def run_collections(spark: SparkSession, base_dir: str, root: str, as_of: dt.dat
     def tables() -> dict[str, DataFrame]:
         checkpoint_root(spark)
         earlier = read_runs(spark, root, "levels", RUN_DDL).filter(F.col("run") < name)
-        run = ops.dunning_run(t.move_lines, t.accounts, _levels(spark), as_of, earlier, also=["debit"])
+        run = ops.dunning_run(t.move_lines, t.accounts, _levels(t), as_of, earlier, also=["debit"])
         return {"levels": run, "cleared_actions": ops.dunning_cleared(t.move_lines, t.accounts, t.partners).select("partner_id")}
 
     write_run(spark, root, name, tables)
@@ -53,10 +49,10 @@ def dunning_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def collections_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three collection runs in a row, each from the levels that the last one wrote, with what each
     partner gets."""
-    root, found = table_dir(spark, "collections_cycle", base_dir), []
+    t, root, found = Tables(spark, base_dir), table_dir(spark, "collections_cycle", base_dir), []
     for day in CYCLE:
         run = run_collections(spark, base_dir, root, day)
-        found.append(ops.partners_to_remind(run, _levels(spark)).select(F.lit(day).alias("run_date"), "*"))
+        found.append(ops.partners_to_remind(run, _levels(t)).select(F.lit(day).alias("run_date"), "*"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -121,7 +117,7 @@ FROM g WHERE lines_moved > 0
 def dunning_partner_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open line dates, last reminder, top level and balance per partner and company."""
     t = Tables(spark, base_dir)
-    return ops.dunning_partner_stats(t.move_lines, t.accounts, _levels(spark))
+    return ops.dunning_partner_stats(t.move_lines, t.accounts, _levels(t))
 
 
 DUNNING_PARTNER_STATS_SQL = f"""
@@ -183,7 +179,7 @@ WHERE coalesce(e.amount_overdue, 0) > 1000
 def partner_latest_level(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest dunning level and latest reminder date per partner."""
     t = Tables(spark, base_dir)
-    return ops.partner_latest_level(t.move_lines, t.accounts, _levels(spark))
+    return ops.partner_latest_level(t.move_lines, t.accounts, _levels(t))
 
 
 PARTNER_LATEST_LEVEL_SQL = f"""
@@ -200,7 +196,7 @@ FROM o LEFT JOIN lv ON lv.level_id = o.followup_line_id GROUP BY o.partner_id
 def overdue_statement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open customer lines due by the snapshot date per partner and currency."""
     t = Tables(spark, base_dir)
-    return ops.overdue_statement(t.move_lines, t.accounts, company_currencies(spark), AS_OF)
+    return ops.overdue_statement(t.move_lines, t.accounts, company_currencies(t.accounts), AS_OF)
 
 
 OVERDUE_STATEMENT_SQL = f"""
@@ -256,7 +252,7 @@ WHERE (payment_next_action IS NOT NULL OR payment_next_action_date IS NOT NULL)
 def dunning_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channels, next action and collector per partner from the top level reached in a run."""
     t = Tables(spark, base_dir)
-    levels = _levels(spark)
+    levels = _levels(t)
     run = ops.dunning_run(t.move_lines, t.accounts, levels, AS_OF)
     return ops.dunning_actions(run, levels, t.partners, AS_OF)
 
@@ -264,7 +260,7 @@ def dunning_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 def dunning_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reminder letter text per partner and company."""
     t = Tables(spark, base_dir)
-    levels = _levels(spark)
+    levels = _levels(t)
     run = ops.dunning_run(t.move_lines, t.accounts, levels, AS_OF)
-    names = spark.createDataFrame(sorted(COMPANY_NAMES.items()), "company_id bigint, company_name string")
+    names = t.accounts.select("company_id", F.concat(F.lit("Company "), "company_id").alias("company_name")).distinct()
     return ops.dunning_letters(run, levels, t.partners, names, AS_OF)

@@ -17,7 +17,7 @@ def currency_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every posted ledger line's balance in the reporting currency, at the latest rate on or
     before the line's date; rates are those the ledger itself records for foreign lines."""
     t = Tables(spark, base_dir)
-    cc = company_currencies(spark)
+    cc = company_currencies(t.accounts)
     rates = ops.implied_rates(t.move_lines, cc)
     lines = ledger_lines(t.move_lines, ["company_id", "date", "debit", "credit"]).join(F.broadcast(cc), "company_id")
     converted = ops.convert_currency(lines, rates, REPORTING_CURRENCY, "balance", "company_currency_id", "date")

@@ -188,11 +188,11 @@ def test_conversion_uses_latest_rate_on_or_before(spark):
         "currency_id bigint, base_currency_id bigint, date date, rate decimal(24,10)",
     )
     rows = spark.createDataFrame(
-        [(1, 1, D(2024, 12, 31), Decimal("8.00")), (2, 1, D(2025, 1, 9), Decimal("8.00")), (3, 1, D(2025, 1, 10), Decimal("8.00")), (4, 2, D(2025, 1, 5), Decimal("8.00"))],
+        [(1, 1, D(2024, 12, 31), Decimal("8.00")), (2, 1, D(2025, 1, 9), Decimal("8.00")), (3, 1, D(2025, 1, 10), Decimal("8.00")), (4, 2, D(2025, 1, 5), Decimal("8.00")), (5, 1, D(2101, 3, 1), Decimal("8.00"))],
         "k bigint, cur bigint, d date, amount decimal(18,2)",
     )
-    out = {r.k: (None if r.converted is None else float(r.converted)) for r in currency.convert_currency(rows, rates, 2, "amount", "cur", "d", D(2025, 12, 31)).collect()}
-    assert out == {1: None, 2: 4.0, 3: 2.0, 4: 8.0}
+    out = {r.k: (None if r.converted is None else float(r.converted)) for r in currency.convert_currency(rows, rates, 2, "amount", "cur", "d").collect()}
+    assert out == {1: None, 2: 4.0, 3: 2.0, 4: 8.0, 5: 2.0}
 
 
 def test_year_containing_another_overlaps(spark):
@@ -235,7 +235,7 @@ def test_optional_audit_rules(spark):
     assets = spark.createDataFrame([], SCHEMAS["assets"])
     years = spark.createDataFrame([(1, 1, D(2025, 12, 31), D(2025, 1, 1))], "id bigint, company_id bigint, date_from date, date_to date")
     plans = spark.createDataFrame([(1, Decimal("0.00")), (2, Decimal("5.00"))], "id bigint, amount decimal(18,2)")
-    levels = dunning_levels(spark, companies=(1,), delays=(15, 15, 40))
+    levels = dunning_levels(spark.createDataFrame([(1,)], "company_id bigint"), delays=(15, 15, 40))
     got = sorted((r.table, r.record_id, r.rule) for r in audits.audit_finance(budget_lines, assets, years, plans, levels).collect())
     assert got == [("dunning_levels", 11, "delay_repeated"), ("dunning_levels", 12, "delay_repeated"),
                    ("fiscal_years", 1, "dates_reversed"), ("recurring_plans", 1, "amount_not_positive")]
@@ -258,7 +258,7 @@ def test_letter_uses_greatest_level_reached(spark):
     from ledgerloom.operators import dunning
     from ledgerloom.operators.core import dunning_levels
 
-    levels = dunning_levels(spark, companies=(1,))
+    levels = dunning_levels(spark.createDataFrame([(1,)], "company_id bigint"))
     run = spark.createDataFrame(
         [(1, 5, 1, 11, 15, D(2025, 6, 30), True), (2, 5, 1, 12, 30, D(2025, 6, 30), True), (3, 6, 1, 11, 15, D(2025, 6, 30), True)],
         "line_id bigint, partner_id bigint, company_id bigint, level_id bigint, level_delay int, followup_date date, moved boolean",
@@ -279,3 +279,12 @@ def test_asset_analysis_groupings_agree(spark, sf_dir):
         r = asset_ops.asset_analysis(assets, by).agg(F.sum("gross_value"), F.sum("posted_amount"), F.sum("unposted_count")).first()
         totals.add(tuple(r))
     assert len(totals) == 1
+
+
+def test_fourth_company_has_levels_and_a_currency(spark):
+    from ledgerloom.operators.core import company_currencies, dunning_levels
+
+    accounts = spark.createDataFrame([(1,), (2,), (4,), (4,)], "company_id bigint")
+    assert {tuple(r) for r in company_currencies(accounts).collect()} == {(1, 1), (2, 2), (4, 1)}
+    levels = sorted(tuple(r) for r in dunning_levels(accounts).filter("company_id = 4").collect())
+    assert levels == [(41, 4, 1, 15, 42), (42, 4, 2, 30, 43), (43, 4, 3, 40, None)]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import dunning
+from ledgerloom.operators.core import dunning_levels
 from ledgerloom.plans import assets, closing, collections, ledger, payroll
 from ledgerloom.sources.runs import read_runs
 from ledgerloom.sources.sinks import read_stored, table_dir
@@ -67,10 +68,10 @@ def test_later_collection_run_starts_from_the_earlier_one(spark, sf_dir):
     root, t = table_dir(spark, "later_runs", sf_dir), Tables(spark, sf_dir)
     first = {r.line_id: r for r in collections.run_collections(spark, sf_dir, root, dt.date(2025, 6, 30)).collect()}
     second = collections.run_collections(spark, sf_dir, root, dt.date(2025, 7, 31)).collect()
-    order = {r.level_id: r.level_rank for r in dunning.level_actions(collections._levels(spark)).collect()} | {None: 0}
+    order = {r.level_id: r.level_rank for r in dunning.level_actions(dunning_levels(t.accounts)).collect()} | {None: 0}
     assert any(r.moved and first[r.line_id].moved for r in second)
     assert all(order[r.level_id] - order[first[r.line_id].level_id] == r.moved for r in second)
-    assert len(second) == len(first) == dunning.dunning_run(t.move_lines, t.accounts, collections._levels(spark), dt.date(2025, 7, 31)).count()
+    assert len(second) == len(first) == dunning.dunning_run(t.move_lines, t.accounts, dunning_levels(t.accounts), dt.date(2025, 7, 31)).count()
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
