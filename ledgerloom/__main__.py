@@ -14,11 +14,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import assets, budget, closing, collections, contacts, ingest, ledger, payroll, quality, statements, treasury, workforce
+from .plans import assets, budget, closing, collections, contacts, ingest, ledger, payroll, quality, reports, statements, treasury, workforce
 from .streaming import ledger as ledger_stream
 from .streaming import mail as mail_stream
 
-MODULES = (ledger, statements, closing, collections, assets, budget, payroll, workforce, contacts, quality, treasury, ingest, ledger_stream, mail_stream)
+MODULES = (ledger, statements, closing, collections, assets, budget, payroll, workforce, contacts, quality, treasury, reports, ingest, ledger_stream, mail_stream)
 
 
 def jobs() -> dict:

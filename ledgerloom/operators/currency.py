@@ -6,6 +6,8 @@ of currency).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,3 +64,44 @@ def convert_currency(rows: DataFrame, rates: DataFrame, target_currency: int, am
     rate = F.when(same, F.lit(1).cast(RATE)).when(mul.isNotNull(), mul).when(div.isNotNull(), (F.lit(1) / div).cast(RATE))
     rate_date = F.when(same, F.col(date)).otherwise(F.coalesce("_direct.date", "_inverse.date"))
     return joined.withColumns({"converted": money(F.round(value, 2)), "rate": rate, "rate_date": rate_date}).drop("_direct", "_inverse")
+
+
+def closing_rates(currency_rates: DataFrame, as_of: dt.date, base_currency: int = 1) -> DataFrame:
+    """The rate of each currency that holds at ``as_of``: the latest one by then, of two on one day the
+    later correction. Rates are units for one unit of ``base_currency``, whose own rate is 1."""
+    known = currency_rates.filter((F.col("date") <= F.lit(as_of)) & F.col("rate").isNotNull() & (F.col("currency_id") != base_currency))
+    latest = known.groupBy("currency_id").agg(F.max_by("rate", F.struct("date", "id")).alias("rate"))
+    base = currency_rates.sparkSession.range(base_currency, base_currency + 1).select(F.col("id").alias("currency_id"), F.lit(1).cast("decimal(9,4)").alias("rate"))
+    return latest.unionByName(base)
+
+
+def revalued_lines(lines: DataFrame, company_currencies: DataFrame, rates: DataFrame) -> DataFrame:
+    """Open foreign-currency lines (``amount_currency``, ``balance``, ``residual``) at their closing rates:
+    ``revalued``, the open part of the foreign amount in the company's currency, and the ``gain``.
+    Both are NULL where a rate is missing.
+
+    Quotients are rounded once, from whole cents, so no digits are lost on the way."""
+    foreign = lines.filter("currency_id IS NOT NULL AND amount_currency IS NOT NULL").join(F.broadcast(company_currencies), "company_id")
+    foreign = foreign.filter(F.col("currency_id") != F.col("company_currency_id"))
+    own = rates.select(F.col("currency_id").alias("company_currency_id"), F.col("rate").alias("_own"))
+    rated = join_small(join_small(foreign, rates.withColumnRenamed("rate", "_foreign"), "currency_id", "left"), own, "company_currency_id", "left")
+    whole = lambda column, scale, digits: (F.col(column) * scale).cast(f"decimal({digits},0)")
+    above = whole("amount_currency", 100, 15) * whole("residual", 100, 15) * whole("_own", 10_000, 7)
+    below = whole("balance", 100, 15) * whole("_foreign", 10_000, 7)
+    sizes = {"_above": F.abs(above), "_below": F.abs(below), "_sign": F.signum(above) * F.signum(below)}
+    cents = F.expr("CAST((2 * _above + _below) div (2 * _below) AS DECIMAL(18, 0)) * CAST(_sign AS INT)")
+    found = rated.withColumns(sizes).withColumn("revalued", money(cents / 100))
+    return found.withColumn("gain", money(F.col("revalued") - F.col("residual"))).drop("_own", "_foreign", *sizes)
+
+
+def revaluation_entries(revalued: DataFrame, result_accounts: DataFrame, as_of: dt.date) -> DataFrame:
+    """One balanced entry per company that brings its accounts to the closing rate, and its reversal on
+    the next day. ``result_accounts`` (company_id, account_id) take the other side."""
+    gains = revalued.groupBy("company_id", "account_id").agg(F.sum("gain").alias("amount"))
+    result = revalued.groupBy("company_id").agg((-F.sum("gain")).alias("amount")).join(result_accounts, "company_id", "left")
+    legs = gains.unionByName(result.select(*gains.columns)).filter("amount <> 0")
+    days = F.array(F.struct(F.lit(as_of).alias("date"), F.lit(1).alias("_side")), F.struct(F.date_add(F.lit(as_of), 1).alias("date"), F.lit(-1).alias("_side")))
+    amount = F.col("amount") * F.col("_side")
+    return legs.select("*", F.inline(days)).select(
+        "company_id", "date", "account_id", money(F.greatest(amount, F.lit(0))).alias("debit"), money(F.greatest(-amount, F.lit(0))).alias("credit")
+    )

@@ -9,6 +9,7 @@ daily totals are small and get a running sum per account; the lines of each
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -265,35 +266,35 @@ def settlement_effects(partial_reconciles: DataFrame, as_of: dt.date) -> DataFra
     )
 
 
-def aged_items(
-    move_lines: DataFrame, partial_reconciles: DataFrame, accounts: DataFrame, as_of: dt.date, period: int = 30, account_types=(RECEIVABLE,)
+def lines_with_residual(
+    move_lines: DataFrame, partial_reconciles: DataFrame, accounts: DataFrame, as_of: dt.date, account_types: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Open receivable (or, with ``account_types``, payable) lines at ``as_of`` with their
-    residual amount and overdue bucket."""
-    receivable = accounts_of_types(accounts, list(account_types))
-    lines = ledger_lines(
-        move_lines,
-        ["account_id", "company_id", "partner_id", "date", "date_maturity", "debit", "credit", "full_reconcile_id"],
-        date_to=as_of,
-        where=F.col("debit") != F.col("credit"),
-    )
-    lines = on_accounts(lines, receivable)
+    """Lines on accounts of ``account_types`` that are open at ``as_of``: ``columns``, ``balance`` and
+    ``residual``, the part of the balance that is not settled by then."""
+    needed = ["account_id", "debit", "credit", "full_reconcile_id", *columns]
+    lines = ledger_lines(move_lines, needed, date_to=as_of, where=F.col("debit") != F.col("credit"))
+    lines = on_accounts(lines, accounts_of_types(accounts, list(account_types)))
     effects = settlement_effects(partial_reconciles, as_of).withColumnRenamed("line_id", "id")
     joined = lines.join(effects, "id", "left").filter(
         F.col("full_reconcile_id").isNull() | F.coalesce(F.col("settled_later"), F.lit(False))
     )
+    return joined.withColumn("residual", money(F.col("balance") + F.coalesce(F.col("settled"), F.lit(0)))).filter(F.col("residual") != 0)
+
+
+def aged_items(
+    move_lines: DataFrame, partial_reconciles: DataFrame, accounts: DataFrame, as_of: dt.date, period: int = 30, account_types=(RECEIVABLE,)
+) -> DataFrame:
+    """Open receivable (or, with ``account_types``, payable) lines at ``as_of`` with their
+    residual amount and overdue bucket."""
+    columns = ["company_id", "partner_id", "date", "date_maturity"]
     days = F.datediff(F.lit(as_of), F.coalesce("date_maturity", "date"))
-    return (
-        joined.withColumn("residual", money(F.col("balance") + F.coalesce(F.col("settled"), F.lit(0))))
-        .filter(F.col("residual") != 0)
-        .select(
-            F.col("id").alias("line_id"),
-            "company_id",
-            "partner_id",
-            "residual",
-            days.cast("int").alias("days"),
-            age_bucket(days, period).alias("bucket"),
-        )
+    return lines_with_residual(move_lines, partial_reconciles, accounts, as_of, account_types, columns).select(
+        F.col("id").alias("line_id"),
+        "company_id",
+        "partner_id",
+        "residual",
+        days.cast("int").alias("days"),
+        age_bucket(days, period).alias("bucket"),
     )
 
 

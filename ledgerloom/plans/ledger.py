@@ -151,37 +151,38 @@ def aged_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.aged_items(t.move_lines, t.partial_reconciles, t.accounts, AS_OF, AGEING_PERIOD_DAYS)
 
 
-def _aged_items_sql(types: str) -> str:
+def aged_items_sql(types: str, as_of: str = "2025-06-30", columns: str = "") -> str:
+    """Open lines on accounts of ``types`` at ``as_of``, with more ``columns`` of the line."""
     return f"""
 WITH l AS (
     SELECT l.* FROM ({POSTED_LINES_SQL}) l JOIN accounts a ON a.id = l.account_id
-    WHERE a.account_type IN ({types}) AND l.date <= DATE '2025-06-30' AND l.balance <> 0
+    WHERE a.account_type IN ({types}) AND l.date <= DATE '{as_of}' AND l.balance <> 0
 ),
 s AS (SELECT DISTINCT ON (id) * FROM partial_reconciles),
 x AS (
     SELECT l.id,
-           coalesce((SELECT sum(amount) FROM s WHERE s.credit_move_id = l.id AND s.max_date <= DATE '2025-06-30'), 0)
-         - coalesce((SELECT sum(amount) FROM s WHERE s.debit_move_id = l.id AND s.max_date <= DATE '2025-06-30'), 0) AS adj,
+           coalesce((SELECT sum(amount) FROM s WHERE s.credit_move_id = l.id AND s.max_date <= DATE '{as_of}'), 0)
+         - coalesce((SELECT sum(amount) FROM s WHERE s.debit_move_id = l.id AND s.max_date <= DATE '{as_of}'), 0) AS adj,
            EXISTS (SELECT 1 FROM s WHERE (s.debit_move_id = l.id OR s.credit_move_id = l.id)
-                   AND s.max_date > DATE '2025-06-30') AS later
+                   AND s.max_date > DATE '{as_of}') AS later
     FROM l
 ),
 r AS (
     SELECT l.id AS line_id, l.company_id, l.partner_id, l.balance + x.adj AS residual,
-           CAST(DATE '2025-06-30' - coalesce(l.date_maturity, l.date) AS INTEGER) AS days
+           CAST(DATE '{as_of}' - coalesce(l.date_maturity, l.date) AS INTEGER) AS days{columns}
     FROM l JOIN x ON x.id = l.id
     WHERE l.full_reconcile_id IS NULL OR x.later
 )
-SELECT line_id, company_id, partner_id, residual, days,
+SELECT * EXCLUDE (days), days,
        CASE WHEN days <= 0 THEN 'not_due' WHEN days <= 30 THEN '1-30' WHEN days <= 60 THEN '31-60'
             WHEN days <= 90 THEN '61-90' WHEN days <= 120 THEN '91-120' ELSE 'older' END AS bucket
 FROM r WHERE residual <> 0
 """
 
 
-AGED_ITEMS_SQL = _aged_items_sql("'asset_receivable'")
+AGED_ITEMS_SQL = aged_items_sql("'asset_receivable'")
 OPEN_ITEMS_SQL = f"""
-SELECT line_id, company_id, partner_id, residual, days FROM ({_aged_items_sql("'asset_receivable', 'liability_payable'")})
+SELECT line_id, company_id, partner_id, residual, days FROM ({aged_items_sql("'asset_receivable', 'liability_payable'")})
 """
 
 
@@ -266,7 +267,7 @@ FROM pp GROUP BY company_id
 
 
 AGED_BALANCE_SQL = _aged_balance_sql(AGED_ITEMS_SQL)
-AGED_PAYABLES_SQL = _aged_balance_sql(_aged_items_sql("'liability_payable'"))
+AGED_PAYABLES_SQL = _aged_balance_sql(aged_items_sql("'liability_payable'"))
 
 
 def day_book(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each attempt writes its rows to folders of its own. They count from the moment the run's marker
 names that attempt; it is written last, once, and for all tables at the same time. A stopped run
-is simply started again, what it left behind is never read, and a finished run is not repeated.
+is simply started again, what it left behind is never read, and a finished run is not repeated
+unless the job asks for it; its rows then give way to the new ones, again all together.
 """
 
 from __future__ import annotations
@@ -23,17 +24,26 @@ def is_finished(spark: SparkSession, root: str, run: str) -> bool:
     return _file_system(spark, root).exists(_hadoop_path(spark, f"{root}/{MARKERS}/{run}"))
 
 
-def write_run(spark: SparkSession, root: str, run: str, tables: Callable[[], dict[str, DataFrame]]) -> bool:
-    """Write the rows that ``tables`` gives for each table name, unless ``run`` is finished.
+def _turns(spark: SparkSession, root: str, run: str) -> int:
+    """How often ``run`` has been finished."""
+    fs, folder = _file_system(spark, root), _hadoop_path(spark, f"{root}/{MARKERS}")
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sum(name == run or name.startswith(f"{run}@") for name in names)
+
+
+def write_run(spark: SparkSession, root: str, run: str, tables: Callable[[], dict[str, DataFrame]], replace: bool = False) -> bool:
+    """Write the rows that ``tables`` gives for each table name, unless ``run`` is finished; with
+    ``replace``, put them in the place of those that it wrote before.
 
     ``tables`` is called only if there is something to do. Should two attempts run at once, the
     first to end counts. Returns whether this one does."""
-    if is_finished(spark, root, run):
+    if not replace and is_finished(spark, root, run):
         return False
-    attempt = uuid.uuid4().hex
+    turn = _turns(spark, root, run)
+    attempt = f"{turn:08d}-{uuid.uuid4().hex}"
     for name, rows in tables().items():
         rows.write.parquet(f"{root}/{name}/attempt={attempt}")
-    return _mark(spark, f"{root}/{MARKERS}/{run}", f"{attempt} {run}")
+    return _mark(spark, f"{root}/{MARKERS}/{run}" + (f"@{turn}" if turn else ""), f"{attempt} {run}")
 
 
 def read_runs(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
@@ -42,7 +52,7 @@ def read_runs(spark: SparkSession, root: str, name: str, schema: str) -> DataFra
     if not all(fs.exists(_hadoop_path(spark, f"{root}/{part}")) for part in (name, MARKERS)):
         return spark.createDataFrame([], f"{schema}, run string")
     marks = spark.read.text(f"{root}/{MARKERS}").select(F.split("value", " ", 2).alias("mark"))
-    marks = marks.select(F.col("mark")[0].alias("attempt"), F.col("mark")[1].alias("run"))
+    marks = marks.groupBy(F.col("mark")[1].alias("run")).agg(F.max(F.col("mark")[0]).alias("attempt"))
     return spark.read.schema(f"{schema}, attempt string").parquet(f"{root}/{name}").join(marks, "attempt").drop("attempt")
 
 

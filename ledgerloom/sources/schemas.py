@@ -97,6 +97,7 @@ SCHEMAS: dict[str, str] = {
         "id bigint, company_id bigint, journal_id bigint, move_id bigint, date date, amount decimal(18,2), "
         "payment_ref string, is_reconciled boolean"
     ),
+    "currency_rates": _schema("id bigint, currency_id bigint, date date, rate decimal(9,4)"),
     "employee_loans": _schema(
         "id bigint, kind string, name string, employee_id bigint, company_id bigint, date date, amount decimal(18,2), "
         "state string, installment int, payment_date date, "
