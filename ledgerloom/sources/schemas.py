@@ -97,6 +97,12 @@ SCHEMAS: dict[str, str] = {
         "id bigint, company_id bigint, journal_id bigint, move_id bigint, date date, amount decimal(18,2), "
         "payment_ref string, is_reconciled boolean"
     ),
+    "salary_structures": _schema("code string, parent_code string, rule_ids array<bigint>"),
+    "salary_rules": _schema(
+        "id bigint, code string, name string, sequence int, category string, parent_rule_id bigint, condition_type string, "
+        "condition string, range_min decimal(18,2), range_max decimal(18,2), amount_type string, amount decimal(18,4), base string, quantity string"
+    ),
+    "salary_categories": _schema("code string, parent_code string"),
     "currency_rates": _schema("id bigint, currency_id bigint, date date, rate decimal(9,4)"),
     "employee_loans": _schema(
         "id bigint, kind string, name string, employee_id bigint, company_id bigint, date date, amount decimal(18,2), "
