@@ -136,41 +136,44 @@ def prorata_fraction() -> Column:
     return F.when(F.col("method_period") == 12, year_left / year_days).otherwise(month_left / month_days)
 
 
-def prorata_board(assets: DataFrame) -> DataFrame:
-    """Full schedules of running prorata assets: method_number + 1 rows; the first is scaled by
-    the day fraction of the first period, the extra last row takes what is left. Linear assets
-    use (value - salvage) / method_number per period; degressive ones the remaining value times
-    the factor. Rows already posted are kept as posted."""
-    a = with_posted_summary(
-        assets.filter(F.col("active") & (F.col("state") == "open") & F.col("prorata") & (F.col("method_number") > 0))
-    )
-    total_rows = F.col("method_number") + 1
-    a = a.withColumn("_n", total_rows).withColumn("_f", prorata_fraction().cast("decimal(20,10)"))
+def posted_rows(assets: DataFrame) -> DataFrame:
+    """The board rows that are posted, with what each leaves to depreciate."""
+    rows = F.array_sort(F.transform("posted_lines", lambda r: F.struct(r["depreciation_date"].alias("d"), r["sequence"].alias("k"), r["amount"].alias("a"))))
     base = (F.col("value") - F.col("salvage_value")).cast(MONEY)
-    linear_step = F.col("value") - F.col("salvage_value")
-    init = F.struct(F.array().cast("array<struct<a:decimal(18,2),r:decimal(18,2)>>").alias("rows"), base.alias("rem"))
+    upto = lambda at: F.aggregate(F.slice("_rows", 1, at), F.lit(0).cast(MONEY), lambda sum_, r: (sum_ + F.coalesce(r["a"], F.lit(0))).cast(MONEY))
+    left = F.transform("_rows", lambda r, at: F.struct(r["k"].alias("sequence"), r["d"].alias("depreciation_date"), r["a"].alias("amount"), (base - upto(at + 1)).cast(MONEY).alias("remaining_value")))
+    return assets.withColumn("_rows", rows).select(F.col("id").alias("asset_id"), F.inline(left)).withColumn("posted", F.lit(True))
+
+
+def prorata_board(assets: DataFrame) -> DataFrame:
+    """Full schedules of running prorata assets: the rows already posted, then the others up to
+    method_number + 1. A linear period takes what posted rows leave / method_number, a degressive one
+    the remaining value times the factor; the first row of all is scaled by the day fraction of the
+    first period, and the last takes what is left. Rows of nothing are left out."""
+    running = assets.filter(F.col("active") & (F.col("state") == "open") & F.col("prorata") & (F.col("method_number") > 0))
+    a = with_posted_summary(running).withColumn("_n", F.col("method_number") + 1 - F.col("posted_count")).filter("_n > 0")
+    a = a.withColumn("_f", prorata_fraction().cast("decimal(20,10)"))
+    init = F.struct(F.array().cast("array<struct<a:decimal(18,2),r:decimal(18,2)>>").alias("rows"), F.col("residual0").alias("rem"))
 
     def step(acc: Column, k: Column) -> Column:
-        per_period = F.when(
-            F.col("method") == "degressive", acc["rem"] * F.col("method_progress_factor")
-        ).otherwise(linear_step / F.col("method_number"))
-        scaled = F.when(k == 1, per_period * F.col("_f")).otherwise(per_period)
-        amount = F.when(k == F.col("_n"), acc["rem"]).otherwise(F.least(round_money(scaled), acc["rem"])).cast(MONEY)
+        degressive = F.col("method") == "degressive"
+        per_period = F.when(degressive, acc["rem"] * F.col("method_progress_factor")).otherwise(F.col("residual0") / F.col("method_number"))
+        scaled = round_money(F.when(k + F.col("posted_count") == 1, per_period * F.col("_f")).otherwise(per_period))
+        amount = F.when((k == F.col("_n")) | (F.abs(scaled) > F.abs(acc["rem"])), acc["rem"]).otherwise(scaled).cast(MONEY)
         rem = (acc["rem"] - amount).cast(MONEY)
         return F.struct(F.concat(acc["rows"], F.array(F.struct(amount.alias("a"), rem.alias("r")))).alias("rows"), rem.alias("rem"))
 
     folded = F.aggregate(F.sequence(F.lit(1), F.col("_n")), init, step)["rows"]
-    start = F.when(F.col("method_period") == 12, F.make_date(F.year("date"), F.lit(12), F.lit(31))).otherwise(F.last_day("date"))
-    dates = board_dates(start, F.col("method_period"), F.col("_n"))
-    zipped = F.arrays_zip(dates.alias("d"), folded.alias("x"))
-    return a.select("*", F.posexplode(zipped).alias("_k", "_r")).select(
+    dates = board_dates(first_new_date(F.col("method_period")), F.col("method_period"), F.col("_n"))
+    planned = a.select("*", F.posexplode(F.arrays_zip(dates.alias("d"), folded.alias("x"))).alias("_k", "_r")).select(
         F.col("id").alias("asset_id"),
-        (F.col("_k") + 1).cast("int").alias("sequence"),
+        (F.col("posted_count") + F.col("_k") + 1).cast("int").alias("sequence"),
         F.col("_r.d").alias("depreciation_date"),
         F.col("_r.x.a").alias("amount"),
         F.col("_r.x.r").alias("remaining_value"),
-        (F.col("_k") < F.col("posted_count")).alias("posted"),
+        F.lit(False).alias("posted"),
     )
+    return posted_rows(running).unionByName(planned.filter("amount <> 0"))
 
 
 def asset_residual(assets: DataFrame) -> DataFrame:
@@ -247,8 +250,9 @@ def asset_analysis(assets: DataFrame, by: str = "category_id") -> DataFrame:
 
 
 def asset_reschedule(assets: DataFrame, changes: DataFrame) -> DataFrame:
-    """Unposted rows rebuilt from changed terms (``asset_id, method_number, method_period``).
-    Posted rows stay; a change whose count does not exceed the posted count is rejected."""
+    """Whole schedules of running assets under changed terms (``asset_id, method_number, method_period``):
+    posted rows stay, the others are built anew. A change whose count does not exceed the posted
+    count is rejected."""
     terms = changes.select(
         F.col("asset_id").alias("id"), F.col("method_number").alias("_new_number"), F.col("method_period").alias("_new_period")
     )
@@ -259,9 +263,12 @@ def asset_reschedule(assets: DataFrame, changes: DataFrame) -> DataFrame:
         .withColumn("method_period", F.coalesce("_new_period", "method_period"))
         .drop("_new_number", "_new_period")
     )
-    lin = linear_board(changed).select("asset_id", "sequence", "depreciation_date", "amount", "remaining_value")
-    deg = degressive_board(changed).select("asset_id", "sequence", "depreciation_date", "amount", "remaining_value")
-    return lin.unionByName(deg)
+    columns = ["asset_id", "sequence", "depreciation_date", "amount", "remaining_value"]
+    found = prorata_board(changed)
+    for method, board in (("linear", linear_board), ("degressive", degressive_board)):
+        planned = board(changed).select(*columns, F.lit(False).alias("posted"))
+        found = found.unionByName(posted_rows(running_assets(changed, method))).unionByName(planned)
+    return found
 
 
 def recurring_revenue(invoice_lines: DataFrame) -> DataFrame:

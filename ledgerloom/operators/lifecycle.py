@@ -36,22 +36,24 @@ def resignation_outcomes(requests: DataFrame, contracts: DataFrame, as_of: dt.da
 
 def employee_transfers(employees: DataFrame, transfers: DataFrame) -> DataFrame:
     """Employee history after transfers: the old row closes on the transfer date and a new row
-    opens in the target company; a transfer to the same company is rejected."""
+    opens in the target company, with the same name, address, department and job; a transfer to the
+    same company is rejected."""
+    person = ["name", "work_email", "department_id", "job_id"]
     e = employees.select(F.col("id").alias("employee_id"), "name", "company_id", "department_id", "job_id", "work_email", "joining_date")
     t = transfers.select(F.col("id").alias("transfer_id"), "employee_id", "target_company_id", "transfer_date")
     j = e.join(t, "employee_id")
     ok = F.col("target_company_id") != F.col("company_id")
     closed = j.filter(ok).select(
         "employee_id", "transfer_id", "company_id", F.col("joining_date").alias("valid_from"), F.date_sub("transfer_date", 1).alias("valid_to"),
-        F.lit(False).alias("active"), F.lit(None).cast("string").alias("rejected"),
+        F.lit(False).alias("active"), F.lit(None).cast("string").alias("rejected"), *person,
     )
     opened = j.filter(ok).select(
         "employee_id", "transfer_id", F.col("target_company_id").alias("company_id"), F.col("transfer_date").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("active"), F.lit(None).cast("string").alias("rejected"),
+        F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("active"), F.lit(None).cast("string").alias("rejected"), *person,
     )
     rejected = j.filter(~ok).select(
         "employee_id", "transfer_id", "company_id", F.lit(None).cast("date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
-        F.lit(True).alias("active"), F.lit("same_company").alias("rejected"),
+        F.lit(True).alias("active"), F.lit("same_company").alias("rejected"), *person,
     )
     return closed.unionByName(opened).unionByName(rejected)
 

@@ -286,10 +286,12 @@ def employee_skills(skills: DataFrame) -> DataFrame:
 
 
 def employee_tasks(tasks: DataFrame, employees: DataFrame) -> DataFrame:
-    """Active tasks per assignee by deadline, with default project and stage labels."""
+    """Active tasks per assignee in order of deadline, those without one last, with default project
+    and stage labels."""
     t = tasks.filter(F.col("active")).select(
         "id", F.explode("user_ids").alias("user_id"), "name", "date_deadline",
         F.coalesce("project_name", F.lit("No project")).alias("project"), F.coalesce("stage_name", F.lit("New")).alias("stage"),
     )
     e = employees.filter(F.col("user_id").isNotNull()).select(F.col("id").alias("employee_id"), "user_id")
-    return t.join(e, "user_id").select("employee_id", F.col("id").alias("task_id"), "name", "project", "stage", "date_deadline")
+    found = t.join(e, "user_id").select("employee_id", F.col("id").alias("task_id"), "name", "project", "stage", "date_deadline")
+    return found.orderBy("employee_id", F.asc_nulls_last("date_deadline"), "task_id")

@@ -24,6 +24,13 @@ def is_finished(spark: SparkSession, root: str, run: str) -> bool:
     return _file_system(spark, root).exists(_hadoop_path(spark, f"{root}/{MARKERS}/{run}"))
 
 
+def finished_runs(spark: SparkSession, root: str) -> list[str]:
+    """Names of the runs whose rows the tables under ``root`` hold, in order of their names."""
+    fs, folder = _file_system(spark, root), _hadoop_path(spark, f"{root}/{MARKERS}")
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted({name.split("@")[0] for name in names if not name.startswith(".")})
+
+
 def _turns(spark: SparkSession, root: str, run: str) -> int:
     """How often ``run`` has been finished."""
     fs, folder = _file_system(spark, root), _hadoop_path(spark, f"{root}/{MARKERS}")
@@ -46,13 +53,18 @@ def write_run(spark: SparkSession, root: str, run: str, tables: Callable[[], dic
     return _mark(spark, f"{root}/{MARKERS}/{run}" + (f"@{turn}" if turn else ""), f"{attempt} {run}")
 
 
-def read_runs(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """The table's rows from all finished runs, with the name of the ``run`` that wrote them."""
+def read_runs(spark: SparkSession, root: str, name: str, schema: str, only: str | None = None) -> DataFrame:
+    """The table's rows from all finished runs, with the name of the ``run`` that wrote them. With
+    ``only``, the rows of that run; files of others are not opened."""
     fs = _file_system(spark, root)
     if not all(fs.exists(_hadoop_path(spark, f"{root}/{part}")) for part in (name, MARKERS)):
         return spark.createDataFrame([], f"{schema}, run string")
     marks = spark.read.text(f"{root}/{MARKERS}").select(F.split("value", " ", 2).alias("mark"))
     marks = marks.groupBy(F.col("mark")[1].alias("run")).agg(F.max(F.col("mark")[0]).alias("attempt"))
+    if only is not None:
+        attempt = marks.filter(F.col("run") == only).select("attempt").first()
+        rows = spark.read.schema(f"{schema}, attempt string").parquet(f"{root}/{name}")
+        return rows.filter(F.col("attempt") == (attempt[0] if attempt else "")).drop("attempt").withColumn("run", F.lit(only))
     return spark.read.schema(f"{schema}, attempt string").parquet(f"{root}/{name}").join(marks, "attempt").drop("attempt")
 
 

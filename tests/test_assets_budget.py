@@ -12,7 +12,10 @@ from ledgerloom.operators import assets as asset_ops
 from ledgerloom.operators import budget as budget_ops
 from ledgerloom.plans import assets as aj
 from ledgerloom.plans import budget as bj
+from ledgerloom.sources.runs import read_runs
 from ledgerloom.sources.schemas import SCHEMAS
+from ledgerloom.sources.tables import Tables
+from ledgerloom.streaming import postings
 
 from .conftest import assert_matches_sql
 
@@ -99,3 +102,35 @@ def test_entries_sum_to_actuals(spark, sf_dir):
     actuals = bj.budget_actuals(spark, sf_dir)
     diff = actuals.join(entries, "budget_line_id", "left").filter(F.coalesce("s", F.lit(0)) != F.col("practical_amount"))
     assert diff.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_schedules_resume_from_posted_rows(spark, request, folder):
+    """Posted rows stay as they are, before and after new terms, and a schedule adds up to the asset's base."""
+    assets = Tables(spark, request.getfixturevalue(folder)).assets.dropDuplicates(["id"])
+    changes = assets.select(F.col("id").alias("asset_id"), (F.col("method_number") + 6).alias("method_number"), F.lit(2).alias("method_period"))
+    posted = {(a.id, r.sequence, r.depreciation_date, r.amount) for a in assets.collect() for r in a.posted_lines or ()}
+    base = {a.id: (a.value - a.salvage_value, len(a.posted_lines or ())) for a in assets.collect() if a.value is not None and a.salvage_value is not None}
+    for board in (asset_ops.prorata_board(assets), asset_ops.asset_reschedule(assets, changes)):
+        rows, sums = board.collect(), {}
+        kept = {(r.asset_id, r.sequence, r.depreciation_date, r.amount) for r in rows if r.posted}
+        assert kept == {row for row in posted if row[0] in {r.asset_id for r in rows}}
+        for r in rows:
+            sums[r.asset_id] = sums.get(r.asset_id, 0) + (r.amount or 0)
+        planned = {r.asset_id for r in rows if not r.posted}
+        assert planned and all(sums[key] == base[key][0] for key in planned if key in base)
+    assert not asset_ops.asset_reschedule(assets, changes.withColumn("method_number", F.lit(0))).collect()
+
+
+def test_due_rows_are_posted_once_from_the_state_of_each_asset(spark, tmp_path):
+    board = lambda keys: spark.createDataFrame(
+        [(a, k, dt.date(2025, k, 28), 1, 7, 8, Decimal(a)) for a in keys for k in (1, 2, 3)],
+        "asset_id long, sequence int, depreciation_date date, partner_id long, expense_account_id long, depreciation_account_id long, amount decimal(18,2)",
+    )
+    root = str(tmp_path / "posted")
+    posted = lambda: sorted({(r.asset_id, r.sequence, r.run) for r in read_runs(spark, root, "legs", postings.LEGS_DDL).collect()})
+    runs = [(1, "01-31", True), (1, "01-31", False), (2, "01-30", False), (2, "02-28", True), (2, "03-31", True)]
+    for upto, day, ran in runs:
+        assert postings.post_due_rows(board(range(1, upto + 1)), dt.date.fromisoformat(f"2025-{day}"), root) == ran
+    assert posted() == [(1, 1, "2025-01-31"), (1, 2, "2025-02-28"), (1, 3, "2025-03-31"), (2, 1, "2025-02-28"), (2, 2, "2025-02-28"), (2, 3, "2025-03-31")]
+    assert read_runs(spark, root, "legs", postings.LEGS_DDL).count() == 12
