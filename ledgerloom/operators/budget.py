@@ -19,11 +19,14 @@ from .core import ledger_lines
 DISTRIBUTION_TYPE = "map<string, decimal(9,4)>"
 
 
-def budget_ledger_lines(move_lines: DataFrame) -> DataFrame:
-    """Distinct lines of entries that are not cancelled (drafts count), no section lines."""
-    return ledger_lines(
-        move_lines, ["account_id", "date", "debit", "credit", "analytic_distribution"], states=None, exclude_states=["cancel"]
-    )
+def budget_ledger_lines(move_lines: DataFrame, budget_lines: DataFrame) -> DataFrame:
+    """Distinct lines of entries that are not cancelled (drafts count), no section lines, of the days
+    that budgets cover. The first and last day are looked up in the budget settings, so the ledger
+    scan can skip all others."""
+    first, last = budget_lines.agg(F.min("date_from"), F.max("date_to")).first()
+    columns = ["account_id", "date", "debit", "credit", "analytic_distribution"]
+    covered = F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return ledger_lines(move_lines, columns, states=None, exclude_states=["cancel"], where=covered)
 
 
 def analytic_amounts(lines: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def _in_range() -> Column:
 
 def budget_entries(budget_lines: DataFrame, move_lines: DataFrame) -> DataFrame:
     """The ledger lines behind each budget line's actual amount with their contribution."""
-    lines = budget_ledger_lines(move_lines)
+    lines = budget_ledger_lines(move_lines, budget_lines)
     analytic = analytic_amounts(lines)
     analytic_acc, analytic_only, accounts_only = _budget_keys(budget_lines)
     parts = [
@@ -78,7 +81,7 @@ def budget_entries(budget_lines: DataFrame, move_lines: DataFrame) -> DataFrame:
 def budget_actuals(budget_lines: DataFrame, move_lines: DataFrame) -> DataFrame:
     """Actual amount of every budget line (0 when nothing matches). The ledger is reduced to
     daily totals per (analytic account, account) and per account before the range join."""
-    lines = budget_ledger_lines(move_lines)
+    lines = budget_ledger_lines(move_lines, budget_lines)
     analytic = analytic_amounts(lines)
     daily_analytic = analytic.groupBy("analytic_account_id", "account_id", "date").agg(F.sum("amount").alias("amount"))
     daily_analytic_any = analytic.groupBy("analytic_account_id", "date").agg(F.sum("amount").alias("amount"))
