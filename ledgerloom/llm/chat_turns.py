@@ -15,7 +15,7 @@ MARKERS = {"system": "system", "instruction": "system", "user": "user", "human":
 MARKER = re.compile(r"[ \t]*(?:#+[ \t]*|<\|?|\[)?(" + "|".join(sorted(MARKERS, key=len, reverse=True)) + r")(?:\|?>|\])?[ \t]*:[ \t]*", re.I | re.A)
 SIZES = np.array([20, 60, 120, 200, 320, 500, 1000])  # bounds of the classes of a message's length
 FEATURES = (len(SIZES) + 1) * 4
-STRETCH = 5000  # messages of one conversation that are written at a time
+STRETCH = 10_000  # messages of one conversation after which those whose role is settled are written
 MARKED = 0.98  # chance that a line with a speaker's marker is that speaker's
 
 
@@ -48,13 +48,19 @@ class Speakers:
             best = best + np.where(np.arange(3) == marked, np.log(MARKED), np.log((1 - MARKED) / 2))
         return best - best.max(), before
 
-    def roles(self, kinds: list[int], marked: list[int | None], previous: int | None = None) -> list[int]:
-        """The likeliest roles of a transcript's messages (Viterbi), after ``previous`` if given."""
+    def roles(self, kinds: list[int], marked: list[int | None], previous: int | None = None, ended: bool = True) -> list[int]:
+        """The likeliest roles of a transcript's messages (Viterbi), after ``previous`` if given. If the
+        transcript has not ``ended``, those of the first messages that no later one can change: where
+        the best ways to each last role have come together."""
         score, back = None if previous is None else np.where(np.arange(3) == previous, 0.0, -np.inf), np.empty((len(kinds), 3), np.int8)
         for at, (kind, mark) in enumerate(zip(kinds, marked)):
             score, back[at] = self.step(score, kind, mark)
-        out = [int(score.argmax())] if kinds else []
-        for at in range(len(kinds) - 1, 0, -1):
+        ends, last = np.arange(3), len(kinds)
+        while not ended and last and len(set(ends)) > 1:
+            last -= 1
+            ends = back[last, ends]
+        out = [int(score.argmax() if last == len(kinds) else ends[0])] if last else []
+        for at in range(last - 1, 0, -1):
             out.append(int(back[at, out[-1]]))
         return out[::-1]
 
@@ -96,18 +102,19 @@ def chat_turns(turns: DataFrame, trust_roles: bool = True, model: Speakers | Non
     Returns conv_id, position (from 0), turn, role, text (without marker) and rendered: the
     message between <|role|> and <|end|>. NULL texts are empty messages; a NULL turn comes first;
     rows without conv_id are one conversation each; turns of one number follow by their text.
-    Other columns are not read. A conversation is read as a stream; one of over 10,000 messages is
-    written in stretches of 5,000, each decided with as many messages after it.
+    Other columns are not read. A conversation is read as a stream, and messages are written once no
+    later one can change their roles.
     """
     model = model or learn(turns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conv, held, start, previous = None, [], 0, None
+        conv, held, start, previous, full = None, [], 0, None, STRETCH
 
-        def written(count: int) -> pa.RecordBatch:
+        def written(ended: bool = True) -> pa.RecordBatch:
             nonlocal previous
-            roles = model.roles([feature(text) for _, _, text in held], [mark for _, mark, _ in held], previous)[:count]
-            previous, some = roles[-1], held[:count]
+            roles = model.roles([feature(text) for _, _, text in held], [mark for _, mark, _ in held], previous, ended)
+            count = len(roles)
+            previous, some = roles[-1] if roles else previous, held[:count]
             names = [ROLES[role] for role in roles]
             columns = [[conv[0]] * count, range(start, start + count), [turn for turn, _, _ in some], names, [text for _, _, text in some], [f"<|{name}|>\n{text}\n<|end|>" for name, (_, _, text) in zip(names, some)]]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()))], ["conv_id", "position", "turn", "role", "text", "rendered"])
@@ -116,17 +123,19 @@ def chat_turns(turns: DataFrame, trust_roles: bool = True, model: Speakers | Non
             for row in batch.to_pylist():
                 if (row["conv_id"], row["own"]) != conv:
                     if held:
-                        yield written(len(held))
-                    conv, held, start, previous = (row["conv_id"], row["own"]), [], 0, None
+                        yield written()
+                    conv, held, start, previous, full = (row["conv_id"], row["own"]), [], 0, None, STRETCH
                 parts = messages(row["text"] or "")
                 if trust_roles and row["role"] in ROLES and parts[0][0] is None:
                     parts[0] = (ROLES.index(row["role"]), parts[0][1])
                 held += [(row["turn"], mark, text) for mark, text in parts]
-                while len(held) > 2 * STRETCH:
-                    yield written(STRETCH)
-                    held, start = held[STRETCH:], start + STRETCH
+                if len(held) > full:
+                    settled = written(ended=False)
+                    yield settled
+                    held, start = held[settled.num_rows :], start + settled.num_rows
+                    full = max(STRETCH, 2 * len(held))
         if held:
-            yield written(len(held))
+            yield written()
 
     own = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
     ordered = turns.select("conv_id", own.alias("own"), "turn", "role", "text").repartition("conv_id", "own").sortWithinPartitions("conv_id", "own", "turn", "text", "role")

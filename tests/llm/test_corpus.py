@@ -195,6 +195,26 @@ def test_chat_roles_are_recovered(spark):
     assert [(r.role, r.text) for r in found.filter("conv_id = 99").orderBy("position").collect()] == [("user", "hi"), ("assistant", "hello\nthere")]
 
 
+def test_settled_roles_are_those_of_the_whole_conversation(spark):
+    """Roles decided before a conversation's end equal those decided over all of it, at any length."""
+    rng = np.random.default_rng(5)
+    model = chat_turns.Speakers({(p, r, k): int(rng.integers(0, 9)) for p in (-1, 0, 1, 2) for r in range(3) for k in range(chat_turns.FEATURES)})
+    for size in (0, 1, 2, 40, 400):
+        kinds = rng.integers(0, chat_turns.FEATURES, size).tolist()
+        marked = [int(m) if m < 3 else None for m in rng.integers(0, 30, size)]
+        whole = model.roles(kinds, marked)
+        for cut in {size // 3, size // 2, size}:
+            first = model.roles(kinds[:cut], marked[:cut], ended=False)
+            assert first == whole[: len(first)] and (cut < 40 or first)
+            assert first + model.roles(kinds[len(first) :], marked[len(first) :], first[-1] if first else None) == whole
+    # Made-up chat turns.
+    texts = ["x" * int(n) + "?" * int(n % 2) for n in rng.integers(0, 600, 25_000)]
+    table = spark.createDataFrame([(1, turn, None, text) for turn, text in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    found = chat_turns.chat_turns(table, model=model).orderBy("position").collect()
+    assert [r.position for r in found] == list(range(25_000)) and [r.text for r in found] == texts
+    assert [chat_turns.ROLES.index(r.role) for r in found] == model.roles([chat_turns.feature(text) for text in texts], [None] * 25_000)
+
+
 def test_odd_and_empty_tables(spark, odd):
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     labels = odd.select("doc_id", "label")
