@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import MONEY, money, money_sum, round_money
-from .calendars import day_slots, sixteenths
+from .calendars import day_slots, sixteenths, week_hours
 
 WORK_TOTAL = "decimal(28,6)"
 FAR_FUTURE = dt.date(9999, 12, 31)
@@ -202,23 +202,28 @@ def payroll_history(slips: DataFrame, lines: DataFrame, date_from: dt.date, date
 def worked_day_lines(slip_contracts_df: DataFrame, leaves: DataFrame, slots: DataFrame) -> DataFrame:
     """WORK100 and one row per leave type with days and hours, per slip and contract.
 
-    Slip days are joined to their calendar slots; validated leaves of the employee are
-    clipped to each slot. Where leaves overlap inside a slot, each moment counts once,
-    for the lowest leave id, by splitting the slot at every leave boundary.
+    Scheduled days and hours follow from a slip's dates and its calendar within one row; only
+    days that a validated leave touches become rows of their own. These leaves are clipped to
+    each slot. Where leaves overlap inside a slot, each moment counts once, for the lowest
+    leave id, by splitting the slot at every leave boundary. Leave time is then taken off the
+    scheduled time.
     """
-    sc = slip_contracts_df.filter(F.col("calendar_id").isNotNull() & (F.col("date_from") <= F.col("date_to"))).select(
-        "slip_id", "contract_id", "employee_id", "calendar_id", F.explode(F.sequence("date_from", "date_to")).alias("day")
+    keys = ["slip_id", "contract_id"]
+    sc = slip_contracts_df.filter(F.col("calendar_id").isNotNull())
+    periods = sc.join(F.broadcast(week_hours(slots)), "calendar_id", "left").groupBy(*keys).agg(
+        F.collect_list(F.struct("date_from", "date_to", "week")).alias("periods")
     )
-    sl = day_slots(sc, slots)
-    scheduled = sl.groupBy("slip_id", "contract_id", "day").agg(F.sum("slot_hours").alias("sched"))
-    lv = leaves.filter(F.col("state") == "validate").select(
+    lv = leaves.filter((F.col("state") == "validate") & (F.col("date_from") < F.col("date_to"))).select(
         F.col("id").alias("leave_id"), F.col("employee_id").alias("l_employee_id"), "type_code",
         F.col("date_from").alias("l_from"), F.col("date_to").alias("l_to"),
     ).dropDuplicates(["leave_id"])
-    touching = sl.join(
+    shared_days = F.sequence(F.greatest("date_from", F.to_date("l_from")), F.least("date_to", F.to_date("l_to")))
+    leave_days = sc.filter(F.col("date_from") <= F.col("date_to")).join(
         lv,
-        (F.col("employee_id") == F.col("l_employee_id")) & (F.col("l_from") < F.col("slot_end")) & (F.col("l_to") > F.col("slot_start")),
-    ).select(
+        (F.col("employee_id") == F.col("l_employee_id"))
+        & (F.to_date("l_from") <= F.col("date_to")) & (F.to_date("l_to") >= F.col("date_from")),
+    ).select(*keys, "calendar_id", "leave_id", "type_code", "l_from", "l_to", F.explode(shared_days).alias("day"))
+    touching = day_slots(leave_days, slots).filter((F.col("l_from") < F.col("slot_end")) & (F.col("l_to") > F.col("slot_start"))).select(
         "slip_id", "contract_id", "day", "slot_start", "slot_end",
         F.struct(
             F.col("leave_id").alias("id"),
@@ -251,27 +256,41 @@ def worked_day_lines(slip_contracts_df: DataFrame, leaves: DataFrame, slots: Dat
     leave_day = pieces.filter(F.col("type_code").isNotNull()).groupBy("slip_id", "contract_id", "day", "type_code").agg(
         F.sum("hours").alias("hours")
     )
-    leave_rows = (
-        leave_day.join(scheduled, ["slip_id", "contract_id", "day"])
-        .groupBy("slip_id", "contract_id", F.col("type_code").alias("code"))
-        .agg(F.sum(sixteenths(F.col("hours"), F.col("sched"))).alias("number_of_days"), F.sum("hours").alias("number_of_hours"))
+    taken = leave_day.groupBy(*keys, "day").agg(
+        F.collect_list(F.struct("type_code", "hours")).alias("types"), F.sum("hours").alias("leave_hours")
+    ).join(periods, keys).withColumn("sched", _hours_on(F.col("periods"), F.col("day")))
+    row = lambda code, days, hours: F.struct(code.alias("code"), days.alias("number_of_days"), hours.alias("number_of_hours"))
+    worked = F.lit("WORK100")
+    not_worked = sixteenths(F.col("sched") - F.col("leave_hours"), F.col("sched")) - sixteenths(F.col("sched"), F.col("sched"))
+    changes = F.concat(
+        F.array(row(worked, not_worked, -F.col("leave_hours"))),
+        F.transform("types", lambda x: row(x["type_code"], sixteenths(x["hours"], F.col("sched")), x["hours"])),
     )
-    leave_total = leave_day.groupBy("slip_id", "contract_id", "day").agg(F.sum("hours").alias("leave_hours"))
-    work_day = scheduled.join(leave_total, ["slip_id", "contract_id", "day"], "left").withColumn(
-        "work", F.col("sched") - F.coalesce("leave_hours", F.lit(0.0))
+    days = _scheduled_days(F.col("periods"))
+    scheduled = periods.select(*keys, days.alias("days")).select(
+        *keys,
+        worked.alias("code"),
+        F.size(F.array_distinct(F.transform("days", lambda x: x["day"]))).cast("double").alias("number_of_days"),
+        F.aggregate("days", F.lit(0.0), lambda total, x: total + x["hours"]).alias("number_of_hours"),
     )
-    work_rows = work_day.groupBy("slip_id", "contract_id").agg(
-        F.sum(sixteenths(F.col("work"), F.col("sched"))).alias("number_of_days"), F.sum("work").alias("number_of_hours")
+    return scheduled.unionByName(taken.select(*keys, F.inline(changes))).groupBy(*keys, "code").agg(
+        F.sum("number_of_days").alias("number_of_days"), F.sum("number_of_hours").alias("number_of_hours")
     )
-    every = slip_contracts_df.filter(F.col("calendar_id").isNotNull()).select("slip_id", "contract_id").distinct()
-    work_rows = every.join(work_rows, ["slip_id", "contract_id"], "left").select(
-        "slip_id",
-        "contract_id",
-        F.lit("WORK100").alias("code"),
-        F.coalesce("number_of_days", F.lit(0.0)).alias("number_of_days"),
-        F.coalesce("number_of_hours", F.lit(0.0)).alias("number_of_hours"),
-    )
-    return work_rows.unionByName(leave_rows.select("slip_id", "contract_id", "code", "number_of_days", "number_of_hours"))
+
+
+def _scheduled_days(periods: Column) -> Column:
+    """The working days of each period (date_from, date_to, week) with their hours."""
+    def days(p: Column) -> Column:
+        dates = F.when(p["date_from"] <= p["date_to"], F.sequence(p["date_from"], p["date_to"])).otherwise(F.array().cast("array<date>"))
+        return F.transform(dates, lambda d: F.struct(d.alias("day"), F.try_element_at(p["week"], F.weekday(d)).alias("hours")))
+
+    return F.filter(F.flatten(F.transform(periods, days)), lambda x: x["hours"] > 0)
+
+
+def _hours_on(periods: Column, day: Column) -> Column:
+    """Scheduled hours of one day over the periods that hold it."""
+    held = F.filter(periods, lambda p: day.between(p["date_from"], p["date_to"]))
+    return F.aggregate(held, F.lit(0.0), lambda total, p: total + F.coalesce(F.try_element_at(p["week"], F.weekday(day)), F.lit(0.0)))
 
 
 def payslip_details(lines: DataFrame, parents: dict[str, str | None] | None = None) -> DataFrame:

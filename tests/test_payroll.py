@@ -134,3 +134,10 @@ def test_totals_of_one_slip_add_up_to_the_cent(spark, sf_dir):
     lines = ops.payslip_lines(ops.slip_contracts(slips, contracts)).collect()
     net = next(r.total for r in lines if r.code == "NET")
     assert net == sum(r.total for r in lines if r.category in ("BASIC", "ALW", "DED"))
+
+
+def test_only_days_on_leave_become_rows(spark, sf_dir):
+    """Slips of whole months stay one row each; days are listed as rows only after the join with leaves."""
+    plan = pj.payslip_worked_days(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode(sequence(greatest(" in plan
+    assert "explode(sequence(date_from" not in plan
