@@ -100,3 +100,15 @@ def test_upsert_moves_rows_between_partitions(spark, tmp_path):
         upsert(spark.createDataFrame(rows, "id long, month string, value int"), path, ["id"], ["month"])
     stored = read_stored(spark, path, "id long, month string, value int").collect()
     assert sorted((r.id, r.month, r.value) for r in stored) == [(1, "a", 1), (2, "c", 2), (3, None, 1), (4, "c", 3), (5, None, 2)]
+
+
+def test_waiting_files_share_a_batch(spark, tmp_path):
+    """A backlog of small files is taken in one batch, not in one batch per file."""
+    rows = spark.createDataFrame([(i,) for i in range(6)], "id long").repartition(6, "id")
+    for _ in range(3):
+        rows.write.mode("append").parquet(str(tmp_path / "move_lines.parquet"))
+    sizes = []
+    stream = sl.table_stream(spark, str(tmp_path), "move_lines")
+    query = stream.writeStream.foreachBatch(lambda df, _epoch: sizes.append(df.count())).option("checkpointLocation", str(tmp_path / "progress"))
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [18]
