@@ -112,3 +112,16 @@ def test_waiting_files_share_a_batch(spark, tmp_path):
     query = stream.writeStream.foreachBatch(lambda df, _epoch: sizes.append(df.count())).option("checkpointLocation", str(tmp_path / "progress"))
     query.trigger(availableNow=True).start().awaitTermination()
     assert sizes == [18]
+
+
+def test_seen_ids_are_kept_on_disk(spark, sf_dir, fresh_tables):
+    """The ids seen by the balance stream can outgrow memory; the session's own setting comes back."""
+    import glob
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    sl.stream_account_balances(spark, sf_dir)
+    offsets = glob.glob(f"{spark.conf.get('spark.ledgerloom.tables.dir')}/*/_checkpoints/stream_account_balances/offsets/0")
+    with open(offsets[0]) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert spark.conf.get(key, None) == before
