@@ -1,8 +1,9 @@
 """Leave requests from mail as messages arrive (Structured Streaming).
 
-Redelivered and repeated messages are dropped by message id in streaming state; the
-employee directory is a static table joined to the stream; accepted requests and
-rejects are upserted by message id, so replays and restarts add nothing.
+Streaming state keeps the earliest delivery of each message id, so redelivered and
+repeated messages count once, also within one batch; the employee directory is a static
+table joined to the stream; accepted requests and rejects are upserted by message id, so
+replays and restarts add nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def stream_leave_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     type_code = mail.no_allocation_type(read_table(spark, base_dir, "leaves"))
     accepted_path = table_dir(spark, "leave_requests_stream", base_dir)
     rejects_path = table_dir(spark, "leave_mail_stream_rejects", base_dir)
-    messages = table_stream(spark, base_dir, "leave_mail").dropDuplicates(["message_id"])
+    messages = mail.first_delivery(table_stream(spark, base_dir, "leave_mail"))
     parsed = mail.parse_requests(messages, employees)
 
     def write(df: DataFrame, _epoch: int) -> None:
@@ -33,7 +34,8 @@ def stream_leave_requests(spark: SparkSession, base_dir: str) -> DataFrame:
         upsert(rejected.withColumn("bucket", F.pmod(F.xxhash64("message_id"), F.lit(64))), rejects_path, ["message_id"], ["bucket"], by_key=True)
 
     query = (
-        parsed.writeStream.foreachBatch(write)
+        parsed.writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", table_dir(spark, "_checkpoints/stream_leave_requests", base_dir))
         .trigger(availableNow=True)
         .start()

@@ -125,3 +125,20 @@ def test_seen_ids_are_kept_on_disk(spark, sf_dir, fresh_tables):
     with open(offsets[0]) as f:
         assert "RocksDBStateStoreProvider" in f.read()
     assert spark.conf.get(key, None) == before
+
+
+def test_earliest_delivery_counts_within_a_batch(spark, odd_dir, fresh_tables, tmp_path):
+    """Two deliveries of one message in one batch: the one received first is the request."""
+    import shutil
+
+    for name in ("employees", "leaves"):
+        shutil.copy(f"{odd_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    staff = spark.read.parquet(f"{odd_dir}/employees.parquet").filter("work_email LIKE '%@staff.example'").first()["work_email"]
+    # Messages made up for the test; the later delivery stands first in the file.
+    rows = [
+        (2, "<a@mx.example>", staff, "Leave", "From 05/06/2025", "2025-05-02 08:00:00"),
+        (1, "<a@mx.example>", staff, "Leave", "From 03/06/2025", "2025-05-01 08:00:00"),
+    ]
+    mails = spark.createDataFrame(rows, "id long, message_id string, email_from string, subject string, body string, received string")
+    mails.withColumn("received_at", mails["received"].cast("timestamp")).drop("received").coalesce(1).write.parquet(str(tmp_path / "leave_mail.parquet"))
+    assert [str(r.date_from) for r in sm.stream_leave_requests(spark, str(tmp_path)).collect()] == ["2025-06-03"]
